@@ -1,0 +1,47 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``hot_keys`` finds keys whose row count passes a threshold with a partial
+aggregate (combined before the shuffle) and keeps at most ``max_keys`` of
+them, so the list has a proven size bound before it is broadcast.
+``salted_join`` spreads the rows of those keys over ``salts`` tasks and
+copies the matching rows of the other side to each of them; other keys join
+as usual. AQE's skew-join split remains on as a second line of defence.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The keys with more than ``threshold`` rows (at most ``max_keys``, largest first)."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") > threshold).orderBy(F.desc("_rows")).limit(max_keys)
+            .select(*keys).withColumn("_hot", F.lit(True)))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_keys: Sequence[str], small_keys: Sequence[str],
+                how: str = "inner", threshold: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
+    """Join ``big`` to ``small`` on equal key lists, salting the hot keys of ``big``.
+
+    ``how`` is ``inner`` or ``left`` (every ``big`` row kept). The result has
+    the columns of both sides; key columns of both sides are kept.
+    """
+    hot = F.broadcast(hot_keys(big, big_keys, threshold))
+    b = big.join(hot, list(big_keys), "left")
+    b = b.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]),
+                                                            F.lit(salts))).otherwise(F.lit(0))).drop("_hot")
+    hot_small = hot.select(*[F.col(k).alias(s) for k, s in zip(big_keys, small_keys)], "_hot")
+    s = small.join(hot_small, list(small_keys), "left")
+    s = s.withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                        .otherwise(F.array(F.lit(0))))).drop("_hot")
+    cond = [b[bk] == s[sk] for bk, sk in zip(big_keys, small_keys)] + [b["_salt"] == s["_salt"]]
+    return b.join(s, cond, how).drop(b["_salt"]).drop(s["_salt"])
