@@ -66,6 +66,11 @@ def _iso_sql(t: str) -> str:
     return f"CASE WHEN {t} RLIKE r'{ISO_RE}' THEN try_cast({zoned} AS TIMESTAMP) END"
 
 
+def iso_sql(x: str) -> str:
+    """SQL for ISO-8601 text as a UTC timestamp (null when it is not ISO or not a real instant)."""
+    return _iso_sql(trim_sql(x))
+
+
 def _pattern_sql(t: str, regex: str, *formats: str) -> str:
     parses = ", ".join(f"try_to_timestamp({t} || ' +0000', '{f} XX')" for f in formats)
     return f"CASE WHEN {t} RLIKE r'{regex}' THEN coalesce({parses}) END"

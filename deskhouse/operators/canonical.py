@@ -24,6 +24,8 @@ from deskhouse.plans.mappings import TableSpec
 # Lineage kept beside canonical rows for loading: when the row landed and its batch.
 LANDED_AT = "landed_at"
 BATCH_ID = "batch_id"
+# The source text of the update time, kept to tell unparseable dates from missing ones.
+RAW_LAST_UPDATED = "last_updated_raw"
 
 
 def _struct_path(schema: T.StructType, path: str) -> tuple[Column, str, T.DataType] | None:
@@ -106,8 +108,10 @@ def map_landed(df: DataFrame, spec: TableSpec, service: str, endpoint: str) -> D
         resolved = _struct_path(df.schema, paths[name]) if name in paths else None
         value = _null(target) if resolved is None else _typed_from_struct(*resolved, target)
         cols.append(value.alias(name))
+    lu = _struct_path(df.schema, paths["last_updated"]) if "last_updated" in paths else None
+    raw_lu = F.lit(None).cast("string") if lu is None else lu[0].cast("string")
     return df.select(*cols, F.col("tenant_id"), F.lit(service).alias("source_system"),
-                     F.lit(endpoint).alias("source_table"),
+                     F.lit(endpoint).alias("source_table"), raw_lu.alias(RAW_LAST_UPDATED),
                      F.col("landed_at").alias(LANDED_AT), F.col("batch_id").alias(BATCH_ID))
 
 
@@ -147,8 +151,9 @@ def map_json_records(records: DataFrame, spec: TableSpec, service: str, endpoint
         depth += 1
     df = df.select(*base, *[F.col(prefixes[tuple(steps[n])]).alias(f"_t_{n}") for n in paths])
     typed = [(_typed_from_text(f"`_t_{n}`", t) if n in paths else _null(t)).alias(n) for n, t in spec.columns]
+    raw_lu = F.col("_t_last_updated") if "last_updated" in paths else F.lit(None).cast("string")
     return df.select(*typed, F.col("tenant_id"), F.lit(service).alias("source_system"),
-                     F.lit(endpoint).alias("source_table"),
+                     F.lit(endpoint).alias("source_table"), raw_lu.alias(RAW_LAST_UPDATED),
                      F.col("fetched_at").alias(LANDED_AT), F.col("_batch").alias(BATCH_ID))
 
 
