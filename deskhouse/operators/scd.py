@@ -234,3 +234,55 @@ def history_fingerprint(history: DataFrame, keys: Sequence[str] = KEY) -> DataFr
         F.count(F.lit(1)).alias("_versions"),
         F.sum(F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))).alias("_h1"),
         F.sum(F.pmod(F.xxhash64(F.lit("salt"), *cols), F.lit(2_147_483_647))).alias("_h2"))
+
+
+def upsert_type1(target: DataFrame, batch: DataFrame, landed_col: str = "landed_at") -> tuple[DataFrame, DataFrame]:
+    """Apply a batch onto a type 1 table: insert new keys, update on a strictly newer
+    ``last_updated``, skip the rest (a batch row without ``last_updated`` skips).
+
+    The batch is first reduced to its newest row per key (ties: earliest
+    landed). Returns ``(actions, table)``: one row per batch key with its
+    action, and the table after the upsert. Both sides have one row per key
+    when they meet, so the join is balanced however skewed the raw batch is.
+    """
+    newest = pick_max(batch, KEY, [F.col("last_updated"), -F.unix_micros(F.col(landed_col)), F.col("record_hash")])
+    t = target.select(*KEY, F.col("last_updated").alias("_t_lu"), F.lit(True).alias("_present"))
+    joined = newest.join(t, KEY, "left")
+    action = (F.when(F.col("last_updated").isNull(), "skip")
+              .when(F.col("_present").isNull(), "insert")
+              .when(F.col("last_updated") > F.col("_t_lu"), "update")
+              .otherwise("skip"))
+    acted = joined.withColumn("action", action)
+    actions = acted.select(*KEY, "action", "last_updated")
+    changed = acted.filter(F.col("action").isin("insert", "update")).select(*target.columns)
+    table = target.join(changed.select(*KEY), KEY, "left_anti").unionByName(changed)
+    return actions, table
+
+
+def merge_type2(target: DataFrame, changelog: DataFrame, batch: DataFrame, compare: Sequence[str],
+                broadcast_max: int = 1_000_000, slice_rows: int = SLICE_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of canonical rows into a type 2 table.
+
+    Keys touched by the batch are re-versioned from their whole change log
+    plus the batch, so late rows split intervals exactly as a full rebuild
+    would; untouched keys keep their rows. Returns ``(actions, table)``:
+    per batch key ``inserted`` (new key), ``versioned`` (its history
+    changed) or ``skipped``, with its version count, and the merged table.
+    The touched-key set is broadcast only when it is at most
+    ``broadcast_max`` keys; larger sets use a shuffled semi join.
+    """
+    keys = batch.select(*KEY).distinct()
+    keyset = F.broadcast(keys) if keys.count() <= broadcast_max else keys
+    log = changelog.join(keyset, KEY, "left_semi").unionByName(batch.select(*changelog.columns))
+    rebuilt = version_history(dedup_replays_latest_landed(log), compare, slice_rows=slice_rows) \
+        .select(*target.columns)
+    table = target.join(keyset, KEY, "left_anti").unionByName(rebuilt)
+    before = history_fingerprint(target.join(keyset, KEY, "left_semi")).withColumn("_present", F.lit(True))
+    after = history_fingerprint(rebuilt).withColumnRenamed("_versions", "versions") \
+        .withColumnRenamed("_h1", "_a1").withColumnRenamed("_h2", "_a2")
+    joined = keys.join(after, KEY, "left").join(before, KEY, "left")
+    same = (F.col("_versions") == F.col("versions")) & (F.col("_h1") == F.col("_a1")) & (F.col("_h2") == F.col("_a2"))
+    action = (F.when(F.col("_present").isNull(), "inserted")
+              .when(F.coalesce(same, F.lit(False)), "skipped").otherwise("versioned"))
+    actions = joined.select(*KEY, action.alias("action"), F.coalesce("versions", F.lit(0)).cast("int").alias("versions"))
+    return actions, table
