@@ -403,3 +403,44 @@ def backfill_gaps(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
     gaps = enabled.join(flight, ["tenant_id", "service"], "left_anti")
     recent = (F.col("created_at") >= ts_lit(as_of - timedelta(hours=24))) & (F.col("created_at") < ts_lit(as_of))
     return gaps.groupBy("tenant_id", "service").agg(F.bool_or(recent).alias("recent"))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what some jobs return.
+LAKE_MANIFEST_SQL = """
+WITH r AS (SELECT 'tickets' AS table_name, tenant_id, source_file, landed_at FROM cw_ticket_records
+           UNION ALL SELECT 'time_entries', tenant_id, source_file, landed_at FROM cw_time_records)
+SELECT table_name, tenant_id, count(DISTINCT source_file) AS files,
+       arg_max(source_file, (landed_at, source_file)) AS newest_file, count(*) AS rows, max(landed_at) AS last_landed
+FROM r GROUP BY 1, 2
+"""
+
+LATEST_BATCH_SCAN_SQL = """
+WITH r AS (SELECT 'tickets' AS table_name, tenant_id, batch_id, source_file, id FROM cw_ticket_records
+           UNION ALL SELECT 'time_entries', tenant_id, batch_id, source_file, id FROM cw_time_records)
+SELECT tenant_id, table_name, batch_id, source_file, id FROM r
+WHERE (table_name, tenant_id, batch_id) IN (SELECT table_name, tenant_id, max(batch_id) FROM r GROUP BY 1, 2)
+"""
+
+RAW_SCAN_RECENT_SQL = """
+WITH r AS (SELECT tenant_id, 'tickets' AS table_name, source_file, id, _info.lastUpdated AS last_updated_text,
+                  landed_at FROM cw_ticket_records
+           UNION ALL SELECT tenant_id, 'time_entries', source_file, id, _info.lastUpdated, landed_at FROM cw_time_records)
+SELECT tenant_id, table_name, source_file, id, last_updated_text FROM r
+WHERE landed_at > TIMESTAMPTZ '2025-06-28 00:00:00+00' AND landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
+"""
+
+ENABLED_TENANT_ROWS_SQL = """
+SELECT p.tenant_id, p.service, p.endpoint, p.page_number, p.fetched_at FROM api_pages p
+WHERE EXISTS (SELECT 1 FROM tenant_services s WHERE s.tenant_id = p.tenant_id AND s.service = p.service
+              AND s.enabled)
+"""
+
+BACKFILL_GAPS_SQL = """
+SELECT tenant_id, service,
+       bool_or(created_at >= TIMESTAMPTZ '2025-06-30 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-07-01 00:00:00+00')
+         AS recent
+FROM tenant_services s
+WHERE enabled AND NOT EXISTS (SELECT 1 FROM backfill_jobs b WHERE b.tenant_id = s.tenant_id
+                              AND b.service_name = s.service AND b.job_status IN ('pending', 'in_progress'))
+GROUP BY 1, 2
+"""

@@ -131,3 +131,76 @@ def dq_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def health_loading(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loading health of the type 2 table: duplicated current keys per 100 current rows."""
     return profile.loading_health(_versions(spark, source_dir))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what some jobs return.
+SCD2_STATS_SQL = """
+SELECT tenant_id, count(*) AS total, count(*) FILTER (WHERE is_current) AS current,
+       count(*) FILTER (WHERE NOT is_current OR is_current IS NULL) AS historical
+FROM ticket_versions GROUP BY ROLLUP (tenant_id)
+"""
+
+SCD2_VALIDATE_SQL = """
+WITH k AS (SELECT tenant_id, id FROM ticket_versions WHERE is_current GROUP BY 1, 2 HAVING count(*) > 1),
+     c AS (SELECT
+        (SELECT count(*) FROM k) AS multiple_current,
+        count(*) FILTER (WHERE NOT is_current AND effective_end_date IS NULL) AS missing_end,
+        count(*) FILTER (WHERE effective_start_date > TIMESTAMPTZ '2025-07-01 00:00:00+00') AS future_start,
+        count(*) FILTER (WHERE effective_end_date <= effective_start_date) AS bad_interval
+      FROM ticket_versions)
+SELECT *, multiple_current + missing_end + future_start + bad_interval AS total_issues,
+       CASE WHEN multiple_current + missing_end + future_start + bad_interval = 0 THEN 'healthy'
+            ELSE 'issues_found' END AS status
+FROM c
+"""
+
+DQ_DUPLICATE_KEYS_SQL = """
+SELECT tenant_id, id, count(*) AS current_rows FROM ticket_versions WHERE is_current
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DQ_SCD_STRUCTURE_SQL = """
+SELECT tenant_id, count(*) AS rows,
+       count(*) FILTER (WHERE effective_start_date IS NULL OR is_current IS NULL) AS missing_scd,
+       count(*) FILTER (WHERE is_current = false AND effective_end_date IS NULL) AS closed_without_end,
+       count(*) FILTER (WHERE effective_start_date IS NULL OR is_current IS NULL) = 0
+         AND count(*) FILTER (WHERE is_current = false AND effective_end_date IS NULL) = 0 AS ok
+FROM ticket_versions GROUP BY 1
+"""
+
+SCD2_VERSION_DISTRIBUTION_SQL = """
+SELECT record_version, count(*) AS current_rows FROM ticket_versions WHERE is_current GROUP BY 1
+"""
+
+SCD2_RETENTION_SQL = """
+SELECT * FROM ticket_versions
+WHERE NOT coalesce(NOT is_current AND effective_end_date < TIMESTAMPTZ '2018-07-01 00:00:00+00', false)
+"""
+
+SCD2_FIX_ORPHANS_SQL = """
+SELECT * REPLACE (CASE WHEN NOT is_current AND effective_end_date IS NULL
+                       THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' ELSE effective_end_date END AS effective_end_date)
+FROM ticket_versions
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT * FROM ticket_versions
+QUALIFY row_number() OVER (PARTITION BY tenant_id, id
+                           ORDER BY last_updated DESC, ingestion_timestamp DESC, record_hash DESC) = 1
+"""
+
+REPLAY_DEDUP_SQL = """
+SELECT * FROM ticket_versions
+QUALIFY row_number() OVER (PARTITION BY tenant_id, id, last_updated
+                           ORDER BY ingestion_timestamp DESC, record_hash DESC) = 1
+"""
+
+HEALTH_LOADING_SQL = """
+WITH k AS (SELECT tenant_id, id, count(*) AS n FROM ticket_versions WHERE is_current GROUP BY 1, 2),
+     a AS (SELECT coalesce(sum(n), 0) AS current_rows, count(*) FILTER (WHERE n > 1) AS duplicate_keys FROM k)
+SELECT 'tickets' AS table_name, current_rows, duplicate_keys, duplicate_keys AS scd_violations,
+       CASE WHEN current_rows > 0 THEN 100.0 * duplicate_keys / current_rows ELSE 0.0 END AS dup_pct,
+       greatest(0.0, 100.0 - CASE WHEN current_rows > 0 THEN 100.0 * duplicate_keys / current_rows ELSE 0.0 END)
+         AS score
+FROM a
+"""

@@ -201,3 +201,50 @@ def with_success_rate(stats: DataFrame) -> DataFrame:
 def metric_windows_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The metric window statistics computed over the whole table at once."""
     return metric_window_stats(Lake(spark, source_dir).table("metric_points"))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what some jobs return.
+JOB_ROLLUP_SQL = """
+WITH j AS (SELECT DISTINCT * FROM pipeline_jobs),
+     t AS (SELECT job_id, tenant_id,
+                  sum(CASE WHEN status = 'completed' THEN coalesce(records_processed, 0) END) AS rec,
+                  bool_and(coalesce(status = 'completed', false)) AS ok
+           FROM j GROUP BY 1, 2)
+SELECT job_id, coalesce(sum(rec), 0) AS completed_records, count(*) FILTER (WHERE ok) AS completed_tenants,
+       count(*) FILTER (WHERE NOT ok) AS failed_tenants,
+       CASE WHEN count(*) FILTER (WHERE ok) = 0 THEN 'failed'
+            WHEN count(*) FILTER (WHERE NOT ok) > 0 THEN 'partial_success' ELSE 'completed' END AS status
+FROM t GROUP BY 1
+"""
+
+THROUGHPUT_SUMMARY_SQL = """
+WITH a AS (SELECT tenant_id, table_name, coalesce(sum(records_processed), 0) AS records,
+                  coalesce(sum(processing_time_seconds), 0.0) AS seconds,
+                  coalesce(sum(api_calls), 0) AS calls, coalesce(sum(api_errors), 0) AS errors
+           FROM chunk_results GROUP BY 1, 2)
+SELECT tenant_id, table_name, records, seconds,
+       CASE WHEN seconds <> 0 THEN records / seconds END AS records_per_second,
+       CASE WHEN calls <> 0 THEN 100.0 * (calls - errors) / calls END AS api_efficiency,
+       CASE WHEN calls <> 0 THEN records / calls END AS records_per_call
+FROM a
+"""
+
+LOG_MEMORY_BY_FUNCTION_SQL = """
+WITH r AS (SELECT log_group, CAST(regexp_extract(line, 'Max Memory Used: (\\d+) MB', 1) AS BIGINT) AS mb
+           FROM log_events
+           WHERE starts_with(line, 'REPORT RequestId:') AND regexp_matches(line, 'Max Memory Used: (\\d+) MB'))
+SELECT log_group, count(*) AS reports, max(mb) AS max_memory_mb, avg(mb) AS avg_memory_mb FROM r GROUP BY 1
+"""
+
+FRESHNESS_SLA_SQL = """
+WITH t AS (SELECT DISTINCT tenant_id FROM tenant_services),
+     g AS (SELECT tenant_id, unnest(['companies', 'contacts', 'tickets', 'time_entries']) AS table_name FROM t),
+     l AS (SELECT tenant_id, table_name, max(completed_at) AS last_success FROM pipeline_jobs
+           WHERE status = 'completed' GROUP BY 1, 2)
+SELECT g.tenant_id, g.table_name, l.last_success,
+       CAST(trunc(date_diff('microsecond', l.last_success, TIMESTAMPTZ '2025-07-01 00:00:00+00') / 60000000.0) AS BIGINT)
+         AS minutes,
+       CASE WHEN g.table_name IN ('tickets', 'time_entries') THEN 15 ELSE 60 END AS limit_minutes,
+       minutes IS NULL OR minutes > limit_minutes AS breached
+FROM g LEFT JOIN l USING (tenant_id, table_name)
+"""
