@@ -14,31 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pick_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def pick_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column], whole_row_ties: bool = False) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    Nulls in an order column rank lowest. Rows equal in every order column
-    should be identical; which of them is kept is then immaterial.
+    Nulls in an order column rank lowest. With ``whole_row_ties`` rows still
+    tied are ordered by all their columns in table order (nulls lowest), so
+    the pick is deterministic even when tied rows differ.
     """
     others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(*order)).alias("_best")
+    row = F.struct(*[F.col(f"`{c}`") for c in others])
+    order = list(order) + ([row] if whole_row_ties else [])
+    best = F.max_by(row, F.struct(*order)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
 def replay_dedup(versions: DataFrame) -> DataFrame:
-    """One row per ``(tenant_id, id, last_updated)``: newest ingestion, then greatest hash.
-
-    Reloading the same rows changes nothing.
+    """One row per ``(tenant_id, id, last_updated)``: newest ingestion, then greatest hash,
+    then the greatest whole row. Reloading the same rows changes nothing.
     """
     return pick_max(versions, ["tenant_id", "id", "last_updated"],
-                    [F.col("ingestion_timestamp"), F.col("record_hash")])
+                    [F.col("ingestion_timestamp"), F.col("record_hash")], whole_row_ties=True)
 
 
 def latest_per_key(versions: DataFrame) -> DataFrame:
     """The newest version of each ``(tenant_id, id)``: greatest last_updated,
     then ingestion time, then hash."""
     return pick_max(versions, ["tenant_id", "id"],
-                    [F.col("last_updated"), F.col("ingestion_timestamp"), F.col("record_hash")])
+                    [F.col("last_updated"), F.col("ingestion_timestamp"), F.col("record_hash")], whole_row_ties=True)
 
 
 def newest_per_key_type1(rows: DataFrame, landed_col: str = "landed_at") -> DataFrame:
@@ -51,4 +53,5 @@ def newest_per_key_type1(rows: DataFrame, landed_col: str = "landed_at") -> Data
     """
     dated = rows.filter(F.col("last_updated").isNotNull())
     return pick_max(dated, ["tenant_id", "id"],
-                    [F.col("last_updated"), -F.unix_micros(F.col(landed_col)), F.col("record_hash")])
+                    [F.col("last_updated"), -F.unix_micros(F.col(landed_col)), F.col("record_hash")],
+                    whole_row_ties=True)

@@ -113,7 +113,7 @@ def version_history(rows: DataFrame, compare: Sequence[str], keys: Sequence[str]
 def dedup_replays_latest_landed(rows: DataFrame, landed_col: str = "landed_at") -> DataFrame:
     """One row per ``(tenant_id, id, last_updated)``, the latest landed (hash breaks ties)."""
     return pick_max(rows.filter(F.col("last_updated").isNotNull()), ["tenant_id", "id", "last_updated"],
-                    [F.col(landed_col), F.col("record_hash")])
+                    [F.col(landed_col), F.col("record_hash")], whole_row_ties=True)
 
 
 def validate(table: DataFrame, as_of: datetime | str) -> DataFrame:

@@ -186,13 +186,23 @@ FROM ticket_versions
 LATEST_PER_KEY_SQL = """
 SELECT * FROM ticket_versions
 QUALIFY row_number() OVER (PARTITION BY tenant_id, id
-                           ORDER BY last_updated DESC, ingestion_timestamp DESC, record_hash DESC) = 1
+                           ORDER BY last_updated DESC, ingestion_timestamp DESC, record_hash DESC,
+                           ticket_number DESC NULLS LAST, summary DESC NULLS LAST,
+                           status DESC NULLS LAST, priority DESC NULLS LAST, company_id DESC NULLS LAST,
+                           company_name DESC NULLS LAST, owner_id DESC NULLS LAST, owner_name DESC NULLS LAST,
+                           board_name DESC NULLS LAST, created_date DESC NULLS LAST, closed_date DESC NULLS LAST,
+                           budget_hours DESC NULLS LAST, actual_hours DESC NULLS LAST) = 1
 """
 
 REPLAY_DEDUP_SQL = """
 SELECT * FROM ticket_versions
 QUALIFY row_number() OVER (PARTITION BY tenant_id, id, last_updated
-                           ORDER BY ingestion_timestamp DESC, record_hash DESC) = 1
+                           ORDER BY ingestion_timestamp DESC, record_hash DESC,
+                           ticket_number DESC NULLS LAST, summary DESC NULLS LAST,
+                           status DESC NULLS LAST, priority DESC NULLS LAST, company_id DESC NULLS LAST,
+                           company_name DESC NULLS LAST, owner_id DESC NULLS LAST, owner_name DESC NULLS LAST,
+                           board_name DESC NULLS LAST, created_date DESC NULLS LAST, closed_date DESC NULLS LAST,
+                           budget_hours DESC NULLS LAST, actual_hours DESC NULLS LAST) = 1
 """
 
 HEALTH_LOADING_SQL = """
