@@ -232,3 +232,18 @@ def first_n_per_group(rows: DataFrame, groups: list[str], order: list[Column], n
     """
     w = Window.partitionBy(*groups).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+
+
+def top_companies(current_tickets: DataFrame, metric: str = "tickets", k: int = 10,
+                  as_of: datetime | str | None = None, period: str = "all") -> DataFrame:
+    """The top ``k`` companies of each tenant by ``tickets`` or ``hours``, with ticket
+    count, total and average hours of their current tickets (created in the period)."""
+    rows = current_tickets.filter(F.col("company_id").isNotNull())
+    if as_of is not None:
+        rows = rows.filter(F.coalesce(in_period(F.col("created_date"), as_of, period), F.lit(False)))
+    per = rows.groupBy("tenant_id", "company_id").agg(
+        F.max("company_name").alias("company_name"), F.count(F.lit(1)).alias("tickets"),
+        F.coalesce(F.sum("actual_hours"), F.lit(0.0)).alias("total_hours"), F.avg("actual_hours").alias("avg_hours"))
+    key = F.col("tickets") if metric == "tickets" else F.col("total_hours")
+    ranked = first_n_per_group(per, ["tenant_id"], [key.desc(), F.col("company_id").asc()], k)
+    return ranked.select("tenant_id", "rank", "company_id", "company_name", "tickets", "total_hours", "avg_hours")

@@ -405,6 +405,36 @@ def backfill_gaps(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
     return gaps.groupBy("tenant_id", "service").agg(F.bool_or(recent).alias("recent"))
 
 
+def full_ingest_run(spark: SparkSession, source_dir: str, run_root: str | None = None) -> DataFrame:
+    """Run the whole ingest for enabled tenant services and return its job records.
+
+    Pages are landed in the raw layer, every entity is mapped into the
+    canonical layer (with its quarantine) and loaded into its serving
+    table, all under ``run_root``. The result has one job record per tenant
+    and table, in the shape of the job log: records loaded into serving,
+    quarantined rows as errors, and the run's start and end.
+    """
+    root = run_root or new_workspace(spark, "ingest-run")
+    started = datetime.now().astimezone()
+    wh = Warehouse(spark, source_dir, workspace=root, run_time=started, enabled_only=True)
+    P.write_raw_layer(wh.page_records().select("tenant_id", "service", "endpoint", "canonical_table", "fetched_at",
+                                               "page_number", "position", "record"), f"{root}/raw")
+    parts = []
+    for t in TABLE_NAMES:
+        served = wh.serving(t).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("records_processed"))
+        failed = wh.quarantine(t).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("error_count"))
+        parts.append(served.join(failed, "tenant_id", "full").withColumn("table_name", F.lit(t)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    finished = datetime.now().astimezone()
+    return out.select(F.expr("uuid()").alias("job_id"), "tenant_id", "table_name", F.lit("regular").alias("job_type"),
+                      F.lit("completed").alias("status"),
+                      F.coalesce("records_processed", F.lit(0)).cast("bigint").alias("records_processed"),
+                      F.coalesce("error_count", F.lit(0)).cast("bigint").alias("error_count"),
+                      ts_lit(started).alias("created_at"), ts_lit(finished).alias("completed_at"))
+
+
 # Reference SQL (DuckDB, tables as views of the same names) stating what some jobs return.
 LAKE_MANIFEST_SQL = """
 WITH r AS (SELECT 'tickets' AS table_name, tenant_id, source_file, landed_at FROM cw_ticket_records

@@ -169,3 +169,8 @@ def entity_lookup(spark: SparkSession, source_dir: str, keys: DataFrame) -> Data
     """The current ticket for each requested ``(tenant_id, id)`` key."""
     return S.lookup(_wh(spark, source_dir).current("tickets"), keys) \
         .select("tenant_id", "id", "summary", "status", "last_updated")
+
+
+def top_companies(spark: SparkSession, source_dir: str, metric: str = "tickets", k: int = 10) -> DataFrame:
+    """The top companies of each tenant by current tickets (or hours)."""
+    return A.top_companies(_wh(spark, source_dir).current("tickets"), metric, k)

@@ -64,8 +64,9 @@ class Warehouse:
     """Canonical and serving tables of every tenant, built from one source folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, workspace: str | None = None,
-                 run_time: datetime | None = None, slice_rows: int = SLICE_ROWS):
+                 run_time: datetime | None = None, slice_rows: int = SLICE_ROWS, enabled_only: bool = False):
         self.spark = spark
+        self.enabled_only = enabled_only
         self.source_dir = source_dir
         self.lake = Lake(spark, source_dir)
         self.workspace = workspace or new_workspace(spark, "warehouse")
@@ -91,12 +92,20 @@ class Warehouse:
 
     # Raw layer -------------------------------------------------------------
 
+    def _enabled(self, df: DataFrame) -> DataFrame:
+        """Rows of enabled tenant and service pairs (a small table, broadcast to a semi join)."""
+        if not self.enabled_only:
+            return df
+        enabled = self.lake.table("tenant_services").filter(F.coalesce(F.col("enabled"), F.lit(False))) \
+            .select("tenant_id", "service").distinct()
+        return df.join(F.broadcast(enabled), ["tenant_id", "service"], "left_semi")
+
     def page_records(self) -> DataFrame:
-        """Records of all successful recorded pages, parsed once (variant ``record``)."""
-        return self._once("page_records", lambda: unwrap_pages(self.lake.table("api_pages")))
+        """Records of all successful recorded pages, parsed once (``record`` text and ``record_map``)."""
+        return self._once("page_records", lambda: unwrap_pages(self._enabled(self.lake.table("api_pages"))))
 
     def landed(self, table: str) -> DataFrame:
-        return self.lake.table(LANDED_TABLES[table])
+        return self._enabled(self.lake.table(LANDED_TABLES[table]))
 
     # Canonical layer -------------------------------------------------------
 
