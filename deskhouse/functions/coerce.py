@@ -1,7 +1,8 @@
 """Typed conversion of dirty raw values, as compact Spark SQL expressions.
 
 Every function takes a SQL expression (usually a column name such as
-``"`_info`.lastUpdated"``) and returns a ``Column``; a failed conversion is
+``"`_info`.lastUpdated"``) and returns a ``Column``; ``trimmed=True`` says the
+input was already trimmed (stage ``trim_sql`` once when several parsers read it); a failed conversion is
 null, never text in a typed column. ``*_failed`` companions tell a failed
 conversion apart from a blank value. Each conversion is one ``CASE``
 expression that stays inside whole-stage code generation.
@@ -81,8 +82,8 @@ def _in_years_sql(p: str) -> str:
             f"BETWEEN {YEAR_MIN} AND {YEAR_MAX} THEN {p} END")
 
 
-def timestamp_sql(x: str) -> str:
-    t = trim_sql(x)
+def timestamp_sql(x: str, trimmed: bool = False) -> str:
+    t = x if trimmed else trim_sql(x)
     parsed = (f"coalesce({_epoch_sql(t)}, {_iso_sql(t)}, "
               f"{_pattern_sql(t, MDY_HMS_RE, 'M/d/yyyy H:m:s', 'd/M/yyyy H:m:s')}, "
               f"{_pattern_sql(t, MDY_RE, 'M/d/yyyy', 'd/M/yyyy')}, "
@@ -94,8 +95,8 @@ def utc_date_sql(ts: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_micros({ts}) / {_MICROS_PER_DAY}) AS INT))"
 
 
-def date_sql(x: str) -> str:
-    t = trim_sql(x)
+def date_sql(x: str, trimmed: bool = False) -> str:
+    t = x if trimmed else trim_sql(x)
     lead = f"CASE WHEN {t} RLIKE r'{LEADING_DATE_RE}' THEN regexp_extract({t}, r'{LEADING_DATE_RE}', 1) ELSE {t} END"
     parsed = (f"coalesce({_epoch_sql(t)}, {_pattern_sql(t, YMD_RE, 'yyyy-MM-dd')}, "
               f"{_pattern_sql(lead, MDY_RE, 'M/d/yyyy', 'd/M/yyyy')}, {_iso_sql(t)}, "
@@ -104,22 +105,22 @@ def date_sql(x: str) -> str:
             f"ELSE {utc_date_sql(_in_years_sql(parsed))} END")
 
 
-def double_sql(x: str) -> str:
-    d = f"try_cast({trim_sql(x)} AS DOUBLE)"
+def double_sql(x: str, trimmed: bool = False) -> str:
+    d = f"try_cast({x if trimmed else trim_sql(x)} AS DOUBLE)"
     return f"CASE WHEN isnan({d}) THEN CAST(NULL AS DOUBLE) ELSE {d} END"
 
 
-def bigint_sql(x: str) -> str:
-    return f"try_cast({double_sql(x)} AS BIGINT)"
+def bigint_sql(x: str, trimmed: bool = False) -> str:
+    return f"try_cast({double_sql(x, trimmed)} AS BIGINT)"
 
 
-def flag_sql(x: str) -> str:
-    t = f"lower({trim_sql(x)})"
+def flag_sql(x: str, trimmed: bool = False) -> str:
+    t = f"lower({x if trimmed else trim_sql(x)})"
     return (f"CASE WHEN {t} IN ({_words(TRUE_WORDS)}) THEN true "
             f"WHEN {t} IN ({_words(FALSE_WORDS)}) THEN false ELSE CAST(NULL AS BOOLEAN) END")
 
 
-def coerce_timestamp(x: str) -> Column:
+def coerce_timestamp(x: str, trimmed: bool = False) -> Column:
     """Raw text to a UTC timestamp (microseconds kept), or null.
 
     Accepts, after trimming: ISO-8601 with ``T`` or a space, optional
@@ -129,32 +130,32 @@ def coerce_timestamp(x: str) -> Column:
     milliseconds. Blank and null words give null; years outside 1900–2100
     give null.
     """
-    return F.expr(timestamp_sql(x))
+    return F.expr(timestamp_sql(x, trimmed))
 
 
-def coerce_date(x: str) -> Column:
+def coerce_date(x: str, trimmed: bool = False) -> Column:
     """Raw text to a UTC calendar date, or null.
 
     Forms in order: yyyy-MM-dd, M/d/yyyy, d/M/yyyy, ISO date-times (their
     UTC date), yyyy/M/d, d-M-yyyy; only the leading date part is read when a
     time follows. All-digit text is epoch seconds or milliseconds.
     """
-    return F.expr(date_sql(x))
+    return F.expr(date_sql(x, trimmed))
 
 
-def coerce_double(x: str) -> Column:
+def coerce_double(x: str, trimmed: bool = False) -> Column:
     """Raw text or number to double; blank, NaN and unparseable give null."""
-    return F.expr(double_sql(x))
+    return F.expr(double_sql(x, trimmed))
 
 
-def coerce_bigint(x: str) -> Column:
+def coerce_bigint(x: str, trimmed: bool = False) -> Column:
     """Raw text or number to bigint through a double, truncating toward zero."""
-    return F.expr(bigint_sql(x))
+    return F.expr(bigint_sql(x, trimmed))
 
 
-def coerce_flag(x: str) -> Column:
+def coerce_flag(x: str, trimmed: bool = False) -> Column:
     """Raw flag to boolean by the true/false words, ignoring case and spaces."""
-    return F.expr(flag_sql(x))
+    return F.expr(flag_sql(x, trimmed))
 
 
 def conversion_failed(x: str, value_sql: str) -> Column:

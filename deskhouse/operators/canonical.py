@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskhouse.functions.coerce import (clean_double, coerce_bigint, coerce_double, coerce_flag,
-                                        coerce_timestamp)
+                                        coerce_timestamp, trim_sql)
 from deskhouse.functions.hashing import content_hash
 from deskhouse.functions.json_values import get_key, parse_object, split_path, whole_number_text
 from deskhouse.plans.mappings import TableSpec
@@ -78,18 +78,18 @@ def _typed_from_struct(col: Column, sql: str, src: T.DataType, target: str) -> C
     raise ValueError(f"unsupported column type {target}")
 
 
-def _typed_from_text(text: str, target: str) -> Column:
+def _typed_from_text(text: str, target: str, trimmed: bool = False) -> Column:
     """Type a text column (given as a SQL name) by the declared column type."""
     if target == "string":
         return whole_number_text(F.col(text.strip("`")))
     if target == "timestamp":
-        return coerce_timestamp(text)
+        return coerce_timestamp(text, trimmed)
     if target == "double":
-        return coerce_double(text)
+        return coerce_double(text, trimmed)
     if target == "bigint":
-        return coerce_bigint(text)
+        return coerce_bigint(text, trimmed)
     if target == "boolean":
-        return coerce_flag(text)
+        return coerce_flag(text, trimmed)
     raise ValueError(f"unsupported column type {target}")
 
 
@@ -150,7 +150,11 @@ def map_json_records(records: DataFrame, spec: TableSpec, service: str, endpoint
         df = df.select("*", *cols)
         depth += 1
     df = df.select(*base, *[F.col(prefixes[tuple(steps[n])]).alias(f"_t_{n}") for n in paths])
-    typed = [(_typed_from_text(f"`_t_{n}`", t) if n in paths else _null(t)).alias(n) for n, t in spec.columns]
+    # Non-text targets parse the trimmed text; trim once here rather than in every parser branch.
+    df = df.select("*", *[F.expr(trim_sql(f"`_t_{n}`")).alias(f"_x_{n}") for n, t in spec.columns
+                          if n in paths and t != "string"])
+    typed = [(_typed_from_text(f"`_t_{n}`" if t == "string" else f"`_x_{n}`", t, trimmed=t != "string")
+              if n in paths else _null(t)).alias(n) for n, t in spec.columns]
     raw_lu = F.col("_t_last_updated") if "last_updated" in paths else F.lit(None).cast("string")
     return df.select(*typed, F.col("tenant_id"), F.lit(service).alias("source_system"),
                      F.lit(endpoint).alias("source_table"), raw_lu.alias(RAW_LAST_UPDATED),

@@ -171,16 +171,18 @@ def _ticket_date_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coerce_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket date text converted to dates by the loader's rules, with failures flagged."""
-    rows = _ticket_date_texts(spark, source_dir)
-    return rows.select("tenant_id", "id", "field", "raw", C.coerce_date("raw").alias("value"),
-                       C.conversion_failed("raw", C.date_sql("raw")).alias("failed"))
+    rows = _ticket_date_texts(spark, source_dir).withColumn("_t", F.expr(C.trim_sql("raw")))
+    rows = rows.withColumn("value", C.coerce_date("_t", trimmed=True))
+    return rows.select("tenant_id", "id", "field", "raw", "value",
+                       C.conversion_failed("raw", "value").alias("failed"))
 
 
 def coerce_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket date text converted to UTC timestamps, with failures flagged."""
-    rows = _ticket_date_texts(spark, source_dir)
-    return rows.select("tenant_id", "id", "field", "raw", C.coerce_timestamp("raw").alias("value"),
-                       C.conversion_failed("raw", C.timestamp_sql("raw")).alias("failed"))
+    rows = _ticket_date_texts(spark, source_dir).withColumn("_t", F.expr(C.trim_sql("raw")))
+    rows = rows.withColumn("value", C.coerce_timestamp("_t", trimmed=True))
+    return rows.select("tenant_id", "id", "field", "raw", "value",
+                       C.conversion_failed("raw", "value").alias("failed"))
 
 
 def normalize_datetimes(spark: SparkSession, source_dir: str) -> DataFrame:

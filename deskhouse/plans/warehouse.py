@@ -169,6 +169,17 @@ class Warehouse:
         return version_history(rows, change_columns(spec), slice_rows=self.slice_rows) \
             .select(*[c for c, _ in spec.serving_columns])
 
+    def build(self, tables: list[str] | None = None, threads: int = 4) -> None:
+        """Write the canonical and serving tables of ``tables`` as concurrent Spark jobs.
+
+        The tables are independent, so their jobs share the cluster's slots
+        instead of queueing one after another.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        names = tables or TABLE_NAMES
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(self.serving, names))
+
     def current(self, table: str) -> DataFrame:
         """Current rows: all rows of a type 1 table, ``is_current`` rows of a type 2 table."""
         df = self.serving(table)
