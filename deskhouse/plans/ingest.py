@@ -419,6 +419,7 @@ def full_ingest_run(spark: SparkSession, source_dir: str, run_root: str | None =
     root = run_root or new_workspace(spark, "ingest-run")
     started = datetime.now().astimezone()
     wh = Warehouse(spark, source_dir, workspace=root, run_time=started, enabled_only=True)
+    wh.build()
     P.write_raw_layer(wh.page_records().select("tenant_id", "service", "endpoint", "canonical_table", "fetched_at",
                                                "page_number", "position", "record"), f"{root}/raw")
     parts = []

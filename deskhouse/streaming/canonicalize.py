@@ -66,9 +66,13 @@ def read_output(spark: SparkSession, output: str, table: str) -> DataFrame:
 
 def run_to_end(spark: SparkSession, landing: dict[str, str], output: str, checkpoint_root: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything landed so far for each table and return the combined canonical rows."""
-    for table, landing_dir in landing.items():
-        q = start(spark, landing_dir, table, output, f"{checkpoint_root}/{table}", max_files_per_trigger)
+    """Process everything landed so far for each table and return the combined canonical rows.
+
+    The tables' streams run side by side, each with its own checkpoint.
+    """
+    queries = [start(spark, landing_dir, table, output, f"{checkpoint_root}/{table}", max_files_per_trigger)
+               for table, landing_dir in landing.items()]
+    for q in queries:
         q.awaitTermination()
     parts = [read_output(spark, output, t).select(F.lit(t).alias("canonical_table"), "tenant_id", "id",
                                                   "last_updated", "source_system", "source_table", "record_hash")
