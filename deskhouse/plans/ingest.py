@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskhouse.functions import coerce as C
 from deskhouse.functions.json_values import get_key
 from deskhouse.operators import schema as schema_ops
+from deskhouse.operators.analytics import first_n_per_group
 from deskhouse.operators.scd import ts_lit
 from deskhouse.plans.mappings import LANDED_TABLES, SPECS, TABLE_NAMES
 from deskhouse.plans.warehouse import DEFAULT_AS_OF, Warehouse, write_canonical
@@ -70,6 +71,19 @@ def enabled_tenant_rows(spark: SparkSession, source_dir: str, tenant: str | None
     return kept.select("tenant_id", "service", "endpoint", "page_number", "fetched_at")
 
 
+def record_limit(spark: SparkSession, source_dir: str, n: int = 1000) -> DataFrame:
+    """At most ``n`` landed records per tenant and endpoint, in source order, with their rank.
+
+    Source order is fetch time, then page number, then position in the page.
+    The ``rank <= n`` filter over a per-group row number lets Spark cut each
+    group to ``n`` rows before the shuffle.
+    """
+    records = _wh(spark, source_dir).page_records()
+    order = [F.col("fetched_at"), F.col("page_number"), F.col("position")]
+    return first_n_per_group(records, ["tenant_id", "endpoint"], order, n) \
+        .select("tenant_id", "endpoint", "rank", "fetched_at", "page_number", "position")
+
+
 # Canonical tables ---------------------------------------------------------------
 
 def _canonical(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
