@@ -95,9 +95,14 @@ def utc_date_sql(ts: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_micros({ts}) / {_MICROS_PER_DAY}) AS INT))"
 
 
-def date_sql(x: str, trimmed: bool = False) -> str:
+def leading_date_sql(t: str) -> str:
+    """The leading date part of trimmed text when a time follows it, else the text itself."""
+    return f"CASE WHEN {t} RLIKE r'{LEADING_DATE_RE}' THEN regexp_extract({t}, r'{LEADING_DATE_RE}', 1) ELSE {t} END"
+
+
+def date_sql(x: str, trimmed: bool = False, lead: str | None = None) -> str:
     t = x if trimmed else trim_sql(x)
-    lead = f"CASE WHEN {t} RLIKE r'{LEADING_DATE_RE}' THEN regexp_extract({t}, r'{LEADING_DATE_RE}', 1) ELSE {t} END"
+    lead = lead or leading_date_sql(t)
     parsed = (f"coalesce({_epoch_sql(t)}, {_pattern_sql(t, YMD_RE, 'yyyy-MM-dd')}, "
               f"{_pattern_sql(lead, MDY_RE, 'M/d/yyyy', 'd/M/yyyy')}, {_iso_sql(t)}, "
               f"{_pattern_sql(lead, YMD_SLASH_RE, 'yyyy/M/d')}, {_pattern_sql(lead, DMY_DASH_RE, 'd-M-yyyy')})")
@@ -133,14 +138,14 @@ def coerce_timestamp(x: str, trimmed: bool = False) -> Column:
     return F.expr(timestamp_sql(x, trimmed))
 
 
-def coerce_date(x: str, trimmed: bool = False) -> Column:
+def coerce_date(x: str, trimmed: bool = False, lead: str | None = None) -> Column:
     """Raw text to a UTC calendar date, or null.
 
     Forms in order: yyyy-MM-dd, M/d/yyyy, d/M/yyyy, ISO date-times (their
     UTC date), yyyy/M/d, d-M-yyyy; only the leading date part is read when a
     time follows. All-digit text is epoch seconds or milliseconds.
     """
-    return F.expr(date_sql(x, trimmed))
+    return F.expr(date_sql(x, trimmed, lead))
 
 
 def coerce_double(x: str, trimmed: bool = False) -> Column:

@@ -186,7 +186,8 @@ def _ticket_date_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def coerce_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket date text converted to dates by the loader's rules, with failures flagged."""
     rows = _ticket_date_texts(spark, source_dir).withColumn("_t", F.expr(C.trim_sql("raw")))
-    rows = rows.withColumn("value", C.coerce_date("_t", trimmed=True))
+    rows = rows.withColumn("_lead", F.expr(C.leading_date_sql("_t")))
+    rows = rows.withColumn("value", C.coerce_date("_t", trimmed=True, lead="_lead"))
     return rows.select("tenant_id", "id", "field", "raw", "value",
                        C.conversion_failed("raw", "value").alias("failed"))
 
