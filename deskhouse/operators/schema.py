@@ -74,3 +74,19 @@ def evolve(table: DataFrame, spec: TableSpec) -> DataFrame:
     ordered = [c for c, _ in business] + old_only + [c for c, _ in tail] + [c for c, _ in scd]
     cols = [F.col(f"`{c}`") if c in table.columns else F.lit(None).cast(declared[c]).alias(c) for c in ordered]
     return table.select(*cols)
+
+
+def align(df: DataFrame, target: T.StructType, tenant_id: str | None = None) -> DataFrame:
+    """Shape rows for a target table: drop columns it lacks, add missing ones as typed nulls.
+
+    ``tenant_id`` fills the tenant column only when the rows have none.
+    """
+    cols = []
+    for f in target.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+        elif f.name == "tenant_id" and tenant_id is not None:
+            cols.append(F.lit(tenant_id).alias("tenant_id"))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

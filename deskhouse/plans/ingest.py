@@ -23,6 +23,7 @@ from deskhouse.session import new_workspace
 from deskhouse.sources import pages as P
 from deskhouse.sources.lake import Lake
 
+BROADCAST_REQUESTS_MAX = 100_000
 _LANDING_COLUMNS = ["tenant_id", "service", "endpoint", "batch_id", "landed_at", "source_file", "page_number"]
 
 
@@ -400,7 +401,9 @@ def backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
     reqs = windows.select("job_id", "tenant_id", "table_name", "start_date", "end_date", "_size").distinct()
     raw = _landed_union(spark, source_dir).select(
         "table_name", "tenant_id", "id", C.coerce_timestamp("last_updated_text").alias("ts"))
-    matched = raw.join(F.broadcast(reqs), ["tenant_id", "table_name"]) \
+    # Requests are broadcast only while few; beyond that the join shuffles (AQE splits a hot tenant).
+    side = F.broadcast(reqs) if reqs.count() <= BROADCAST_REQUESTS_MAX else reqs
+    matched = raw.join(side, ["tenant_id", "table_name"]) \
         .filter((F.col("ts") >= F.col("start_date")) & (F.col("ts") < F.col("end_date")))
     idx = F.floor((F.unix_micros("ts") - F.unix_micros("start_date")) / (F.col("_size") * F.lit(86_400_000_000)))
     counts = matched.groupBy("job_id", idx.cast("int").alias("window_index")).agg(

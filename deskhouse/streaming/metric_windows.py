@@ -21,10 +21,10 @@ WINDOW = "5 minutes"
 LATENESS = "1 hour"
 
 
-def windowed(points: DataFrame) -> DataFrame:
-    """Streaming aggregate of points per window, metric, tenant and table."""
+def windowed(points: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Streaming aggregate of points per window (1, 5 or 60 minutes), metric, tenant and table."""
     p = points.filter(F.col("value").isNotNull()).withWatermark("ts", LATENESS) \
-        .withColumn("w", F.window("ts", WINDOW))
+        .withColumn("w", F.window("ts", window))
     p = p.filter(F.col("received_at") < F.col("w.end") + F.expr(f"INTERVAL {LATENESS}"))
     return p.groupBy("w", "name", F.col("dimensions.tenant_id").alias("tenant_id"),
                      F.col("dimensions.table_name").alias("table_name")).agg(
@@ -53,12 +53,12 @@ def _upsert(root: str):
 
 
 def run_to_end(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, window: str = WINDOW) -> DataFrame:
     """Process every landed metric file and return the window statistics."""
     reader = spark.readStream.schema(SCHEMAS["metric_points"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (windowed(reader.parquet(landing_dir)).writeStream.outputMode("update").foreachBatch(_upsert(root))
+    q = (windowed(reader.parquet(landing_dir), window).writeStream.outputMode("update").foreachBatch(_upsert(root))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{root}/results")
