@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskhouse.functions.coerce import utc_hour
@@ -110,9 +110,9 @@ def freshness_sla(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
     last = lake.table("pipeline_jobs").filter(F.col("status") == "completed") \
         .groupBy("tenant_id", "table_name").agg(F.max("completed_at").alias("last_success"))
     out = grid.join(last, ["tenant_id", "table_name"], "left")
-    minutes = F.expr(f"(unix_micros(timestamp_micros({int(as_of.timestamp() * 1_000_000)})) "
-                     "- unix_micros(last_success)) div 60000000")
-    return out.select("tenant_id", "table_name", "last_success", minutes.cast("bigint").alias("minutes"),
+    micros = F.unix_micros(ts_lit(as_of)) - F.unix_micros(F.col("last_success"))
+    out = out.withColumn("_us", micros)
+    return out.select("tenant_id", "table_name", "last_success", F.expr("_us div 60000000").alias("minutes"),
                       F.element_at(limits, F.col("table_name")).cast("int").alias("limit_minutes")) \
         .withColumn("breached", F.col("minutes").isNull() | (F.col("minutes") > F.col("limit_minutes")))
 
