@@ -495,3 +495,17 @@ WHERE enabled AND NOT EXISTS (SELECT 1 FROM backfill_jobs b WHERE b.tenant_id =
                               AND b.service_name = s.service AND b.job_status IN ('pending', 'in_progress'))
 GROUP BY 1, 2
 """
+
+
+def paged_source(spark: SparkSession, source_dir: str, parallelism: int = 2) -> DataFrame:
+    """Page every recorded tenant endpoint through the paged API source, replaying recorded responses.
+
+    The targets are the distinct (tenant, service, endpoint) triples of the
+    recorded pages; each is read by ``parallelism`` tasks until an empty page.
+    """
+    from deskhouse.sources import paged_api
+    pages = Lake(spark, source_dir)
+    triples = pages.table("api_pages").select("tenant_id", "service", "endpoint").distinct().collect()
+    targets = [r.asDict() for r in triples]
+    return paged_api.read_targets(spark, targets, "deskhouse.sources.paged_api:recorded_pages",
+                                  parallelism=parallelism, recorded_path=pages.path("api_pages"))

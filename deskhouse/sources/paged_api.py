@@ -1,0 +1,158 @@
+"""A Spark data source that pages records out of service-desk REST APIs.
+
+``spark.read.format("paged_api")`` reads every target (tenant, service,
+endpoint) page by page until a page comes back empty; a short page does not
+end a read. Each target is split into ``parallelism`` partitions that read
+interleaved pages (partition ``i`` reads pages ``i+1, i+1+k, ...``), so one
+large endpoint is fetched by several tasks at once and each stops at its
+first empty page.
+
+The HTTP transport is pluggable: option ``transport`` names a callable
+``module:function`` taking ``(options, target, query_string)`` and returning
+``(status, body)``. Failed responses are retried ``retries`` times and then
+fail the task, so an error page is never read as the end of the data.
+``RecordedPages`` replays pages recorded earlier, so jobs and tests run
+without a network.
+"""
+
+from __future__ import annotations
+
+import importlib
+import json
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SCHEMA = "tenant_id string, service string, endpoint string, page_number int, position int, record string"
+
+# Query strings of each service's paging dialect, for a 1-based page and a page size.
+DIALECTS = {
+    "connectwise": lambda page, size: f"page={page}&pageSize={size}&orderBy=id%20asc",
+    "salesforce": lambda page, size: f"limit={size}&offset={(page - 1) * size}",
+    "servicenow": lambda page, size: f"sysparm_limit={size}&sysparm_offset={(page - 1) * size}",
+}
+# Page size of each service's reads.
+PAGE_SIZES = {"connectwise": 1000, "salesforce": 1000, "servicenow": 200}
+
+
+def query_string(service: str, page: int, size: int | None = None) -> str:
+    dialect = DIALECTS.get(service, DIALECTS["connectwise"])
+    return dialect(page, size or PAGE_SIZES.get(service, 1000))
+
+
+def records_of(body: str) -> list:
+    """Records of a response body: a JSON array, or the array under ``data``; else none."""
+    try:
+        doc = json.loads(body)
+    except (TypeError, ValueError):
+        return []
+    if isinstance(doc, list):
+        return doc
+    if isinstance(doc, dict) and isinstance(doc.get("data"), list):
+        return doc["data"]
+    return []
+
+
+class PagedApiError(RuntimeError):
+    """A page kept failing after all retries."""
+
+
+class PagePartition(InputPartition):
+    def __init__(self, target: dict, offset: int, stride: int):
+        self.target, self.offset, self.stride = target, offset, stride
+
+
+class PagedApiReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = dict(options)
+        self.targets = json.loads(self.options["targets"])
+        self.parallelism = int(self.options.get("parallelism", "1"))
+        self.retries = int(self.options.get("retries", "3"))
+
+    def partitions(self):
+        return [PagePartition(t, i, self.parallelism) for t in self.targets for i in range(self.parallelism)]
+
+    def _transport(self):
+        module, name = self.options["transport"].split(":")
+        return getattr(importlib.import_module(module), name)
+
+    def read(self, partition: PagePartition) -> Iterator[tuple]:
+        fetch = self._transport()
+        t = partition.target
+        size = int(self.options["page_size"]) if "page_size" in self.options else None
+        page = partition.offset + 1
+        while True:
+            qs = query_string(t["service"], page, size)
+            for _attempt in range(self.retries + 1):
+                status, body = fetch(self.options, t, qs)
+                if status == 200:
+                    break
+            else:
+                raise PagedApiError(f"{t['tenant_id']} {t['endpoint']} {qs}: status {status}")
+            recs = records_of(body)
+            if not recs:
+                return
+            for pos, rec in enumerate(recs, start=1):
+                if isinstance(rec, dict):
+                    yield (t["tenant_id"], t["service"], t["endpoint"], page, pos, json.dumps(rec))
+            page += partition.stride
+
+
+class PagedApiSource(DataSource):
+    """Options: ``targets`` (JSON list of {tenant_id, service, endpoint}), ``transport``,
+    and optionally ``parallelism``, ``retries``, ``page_size`` and transport settings."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "paged_api"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return PagedApiReader(self.options)
+
+
+_RECORDED_CACHE: dict = {}
+
+
+def recorded_pages(options: dict, target: dict, qs: str) -> tuple[int, str]:
+    """Replay transport: the newest successful recorded response to the same request.
+
+    Option ``recorded_path`` names a Parquet table of recorded pages
+    (tenant_id, service, endpoint, request, fetched_at, http_status, body);
+    only the requested target's pages are read, once per task. A request
+    that was never recorded answers with an empty page.
+    """
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    key = (options["recorded_path"], target["tenant_id"], target["service"], target["endpoint"])
+    if key not in _RECORDED_CACHE:
+        table = pq.read_table(options["recorded_path"],
+                              columns=["tenant_id", "service", "endpoint", "request", "fetched_at", "http_status",
+                                       "body"],
+                              filters=[("tenant_id", "=", key[1]), ("service", "=", key[2]),
+                                       ("endpoint", "=", key[3]), ("http_status", "=", 200)])
+        table = table.sort_by([("fetched_at", "ascending")])
+        answers = {}
+        for req, body in zip(pc.cast(table["request"], "string").to_pylist(), table["body"].to_pylist()):
+            answers[req] = body
+        _RECORDED_CACHE[key] = answers
+    body = _RECORDED_CACHE[key].get(qs)
+    return 200, body if body is not None else "[]"
+
+
+def register(spark) -> None:
+    """Make ``spark.read.format("paged_api")`` available in this session."""
+    spark.dataSource.register(PagedApiSource)
+
+
+def read_targets(spark, targets: list[dict], transport: str, parallelism: int = 1, **options):
+    """Read every target through the paged source; returns one row per record."""
+    register(spark)
+    reader = spark.read.format("paged_api").option("targets", json.dumps(targets)) \
+        .option("transport", transport).option("parallelism", str(parallelism))
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()

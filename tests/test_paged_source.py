@@ -1,0 +1,36 @@
+"""The paged API source over made-up recorded pages."""
+
+import json
+from datetime import datetime, timezone
+
+from deskhouse.sources import paged_api
+
+T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
+
+def test_reads_until_an_empty_page(spark, tmp_path):
+    # Made-up recorded responses: three pages (the middle one short) and an empty fourth page.
+    cw = [("t1", "connectwise", "company/companies", paged_api.query_string("connectwise", p), T0, 200, body)
+          for p, body in [(1, json.dumps([{"id": 1}, {"id": 2}])), (2, json.dumps([{"id": 3}])),
+                          (3, json.dumps([{"id": 4}, {"id": 5}])), (4, "[]")]]
+    sn = [("t1", "servicenow", "core_company", paged_api.query_string("servicenow", 1), T0, 200,
+           json.dumps({"data": [{"sys_id": "a"}], "more": True}))]
+    rows = cw + sn
+    path = str(tmp_path / "pages.parquet")
+    spark.createDataFrame(rows, "tenant_id string, service string, endpoint string, request string, "
+                                "fetched_at timestamp, http_status int, body string").write.parquet(path)
+    targets = [{"tenant_id": "t1", "service": "connectwise", "endpoint": "company/companies"},
+               {"tenant_id": "t1", "service": "servicenow", "endpoint": "core_company"}]
+    df = paged_api.read_targets(spark, targets, "deskhouse.sources.paged_api:recorded_pages", parallelism=2,
+                                recorded_path=path)
+    got = sorted((r["endpoint"], r["page_number"], r["position"], json.loads(r["record"])) for r in df.collect())
+    assert got == [("company/companies", 1, 1, {"id": 1}), ("company/companies", 1, 2, {"id": 2}),
+                   ("company/companies", 2, 1, {"id": 3}), ("company/companies", 3, 1, {"id": 4}),
+                   ("company/companies", 3, 2, {"id": 5}), ("core_company", 1, 1, {"sys_id": "a"})]
+
+
+def test_dialects():
+    assert paged_api.query_string("connectwise", 2) == "page=2&pageSize=1000&orderBy=id%20asc"
+    assert paged_api.query_string("salesforce", 3) == "limit=1000&offset=2000"
+    assert paged_api.query_string("servicenow", 2) == "sysparm_limit=200&sysparm_offset=200"
+    assert paged_api.records_of("<html>") == [] and paged_api.records_of('{"error": 1}') == []
