@@ -28,12 +28,17 @@ EPOCH_MILLIS_MIN, EPOCH_MILLIS_MAX = 1_000_000_000_000, 2_147_483_647_000
 # Calendar years a parsed date may fall in.
 YEAR_MIN, YEAR_MAX = 1900, 2100
 
-ISO_RE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?$"
-MDY_HMS_RE = r"^\d{1,2}/\d{1,2}/\d{4}[ T]\d{1,2}:\d{1,2}:\d{1,2}$"
-MDY_RE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-YMD_SLASH_RE = r"^\d{4}/\d{1,2}/\d{1,2}$"
-DMY_DASH_RE = r"^\d{1,2}-\d{1,2}-\d{4}$"
-YMD_RE = r"^\d{4}-\d{2}-\d{2}$"
+# Four-digit years 1900 to 2100; text patterns only accept these, so a parsed value is always in range.
+YEAR_RE = r"(19\d{2}|20\d{2}|2100)"
+ISO_RE = rf"^{YEAR_RE}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?\s*(Z|[+-]\d{{2}}(:?\d{{2}})?)?)?$"
+MDY_HMS_RE = rf"^\d{{1,2}}/\d{{1,2}}/{YEAR_RE}[ T]\d{{1,2}}:\d{{1,2}}:\d{{1,2}}$"
+MDY_RE = rf"^\d{{1,2}}/\d{{1,2}}/{YEAR_RE}$"
+YMD_SLASH_RE = rf"^{YEAR_RE}/\d{{1,2}}/\d{{1,2}}$"
+DMY_DASH_RE = rf"^\d{{1,2}}-\d{{1,2}}-{YEAR_RE}$"
+YMD_RE = rf"^{YEAR_RE}-\d{{2}}-\d{{2}}$"
+# White space trimmed from raw values: ASCII and the Unicode space characters.
+WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 LEADING_DATE_RE = r"^(\S+?)[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?|[AaPp][Mm])?$"
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -45,7 +50,7 @@ def _words(words: list[str]) -> str:
 
 def trim_sql(x: str) -> str:
     """Trim white space at both ends, Unicode spaces and tabs included."""
-    return f"regexp_replace(CAST({x} AS STRING), r'(?U)^\\s+|\\s+$', '')"
+    return f"trim(BOTH '{WHITE_SPACE}' FROM CAST({x} AS STRING))"
 
 
 def _null_word_sql(t: str) -> str:
@@ -77,18 +82,13 @@ def _pattern_sql(t: str, regex: str, *formats: str) -> str:
     return f"CASE WHEN {t} RLIKE r'{regex}' THEN coalesce({parses}) END"
 
 
-def _in_years_sql(p: str) -> str:
-    return (f"CASE WHEN year(date_from_unix_date(CAST(floor(unix_micros({p}) / {_MICROS_PER_DAY}) AS INT))) "
-            f"BETWEEN {YEAR_MIN} AND {YEAR_MAX} THEN {p} END")
-
-
 def timestamp_sql(x: str, trimmed: bool = False) -> str:
     t = x if trimmed else trim_sql(x)
     parsed = (f"coalesce({_epoch_sql(t)}, {_iso_sql(t)}, "
               f"{_pattern_sql(t, MDY_HMS_RE, 'M/d/yyyy H:m:s', 'd/M/yyyy H:m:s')}, "
               f"{_pattern_sql(t, MDY_RE, 'M/d/yyyy', 'd/M/yyyy')}, "
               f"{_pattern_sql(t, YMD_SLASH_RE, 'yyyy/M/d')}, {_pattern_sql(t, DMY_DASH_RE, 'd-M-yyyy')})")
-    return f"CASE WHEN {x} IS NULL OR {_null_word_sql(t)} THEN CAST(NULL AS TIMESTAMP) ELSE {_in_years_sql(parsed)} END"
+    return f"CASE WHEN {x} IS NULL OR {_null_word_sql(t)} THEN CAST(NULL AS TIMESTAMP) ELSE {parsed} END"
 
 
 def utc_date_sql(ts: str) -> str:
@@ -107,7 +107,7 @@ def date_sql(x: str, trimmed: bool = False, lead: str | None = None) -> str:
               f"{_pattern_sql(lead, MDY_RE, 'M/d/yyyy', 'd/M/yyyy')}, {_iso_sql(t)}, "
               f"{_pattern_sql(lead, YMD_SLASH_RE, 'yyyy/M/d')}, {_pattern_sql(lead, DMY_DASH_RE, 'd-M-yyyy')})")
     return (f"CASE WHEN {x} IS NULL OR {_null_word_sql(t)} THEN CAST(NULL AS DATE) "
-            f"ELSE {utc_date_sql(_in_years_sql(parsed))} END")
+            f"ELSE {utc_date_sql(parsed)} END")
 
 
 def double_sql(x: str, trimmed: bool = False) -> str:
