@@ -33,8 +33,24 @@ def parse_object(text: Column) -> Column:
     return F.when(F.ltrim(text).startswith("{"), F.from_json(text, RECORD_MAP, {"mode": "PERMISSIVE"}))
 
 
-def get_key(obj: Column, key: str) -> Column:
-    """Value under ``key``: the exact name if present, else the first key equal ignoring case."""
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def get_key_sql(obj: str, key: str) -> str:
+    """SQL for the value under ``key`` of a map column named ``obj``: exact name, else ignoring case."""
+    k, low = _sql_text(key), _sql_text(key.lower())
+    return (f"CASE WHEN map_contains_key({obj}, {k}) THEN try_element_at({obj}, {k}) "
+            f"ELSE try_element_at(map_values(map_filter({obj}, (k, v) -> lower(k) = {low})), 1) END")
+
+
+def get_key(obj: Column | str, key: str) -> Column:
+    """Value under ``key``: the exact name if present, else the first key equal ignoring case.
+
+    ``obj`` is a map column or the SQL name of one.
+    """
+    if isinstance(obj, str):
+        return F.expr(get_key_sql(obj, key))
     lowered = key.lower()
     folded = F.try_element_at(
         F.map_values(F.map_filter(obj, lambda k, _v: F.lower(k) == F.lit(lowered))), F.lit(1))

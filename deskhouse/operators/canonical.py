@@ -143,7 +143,7 @@ def map_json_records(records: DataFrame, spec: TableSpec, service: str, endpoint
             df = df.select("*", *[parse_object(F.col(prefixes[p])).alias(a) for p, a in objects.items()])
         cols = []
         for prefix in level:
-            parent = F.col("_obj") if depth == 1 else F.col(objects[prefix[:-1]])
+            parent = "_obj" if depth == 1 else f"`{objects[prefix[:-1]]}`"
             alias = f"_p{len(prefixes)}"
             prefixes[prefix] = alias
             cols.append(get_key(parent, prefix[-1]).alias(alias))
