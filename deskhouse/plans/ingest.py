@@ -509,3 +509,16 @@ def paged_source(spark: SparkSession, source_dir: str, parallelism: int = 2) ->
     targets = [r.asDict() for r in triples]
     return paged_api.read_targets(spark, targets, "deskhouse.sources.paged_api:recorded_pages",
                                   parallelism=parallelism, recorded_path=pages.path("api_pages"))
+
+ROUTE_ENDPOINTS_SQL = """
+WITH p AS (SELECT DISTINCT service, endpoint FROM api_pages),
+     r AS (SELECT *, CASE WHEN endpoint IN ('company/companies', 'core_company', 'Account') THEN 'companies'
+                          WHEN endpoint IN ('company/contacts', 'sys_user', 'user', 'Contact') THEN 'contacts'
+                          WHEN endpoint IN ('service/tickets', 'incident', 'Case') THEN 'tickets'
+                          WHEN endpoint IN ('time/entries', 'time_card') THEN 'time_entries'
+                          ELSE endpoint END AS canonical_table FROM p)
+SELECT service, endpoint, canonical_table,
+       CASE WHEN canonical_table IN ('companies', 'contacts') THEN 'master'
+            WHEN canonical_table IN ('tickets', 'time_entries') THEN 'transactional' END AS data_class
+FROM r
+"""

@@ -248,3 +248,27 @@ SELECT g.tenant_id, g.table_name, l.last_success,
        minutes IS NULL OR minutes > limit_minutes AS breached
 FROM g LEFT JOIN l USING (tenant_id, table_name)
 """
+
+CHUNK_ROLLUP_SQL = """
+SELECT job_id, tenant_id, service, table_name, coalesce(sum(records_processed), 0) AS records,
+       count(*) FILTER (WHERE status = 'completed' AND coalesce(len(files_written), 0) > 0) AS chunks_with_files,
+       list_sort(flatten(coalesce(list(files_written) FILTER (WHERE status = 'completed'
+                                                             AND coalesce(len(files_written), 0) > 0), []))) AS files
+FROM chunk_results GROUP BY 1, 2, 3, 4
+"""
+
+LOG_ERROR_COUNTS_SQL = """
+WITH l AS (SELECT line FROM log_events WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT line ->> 'error_type' AS error_type, line ->> 'tenant_id' AS tenant_id, count(*) AS errors
+FROM l WHERE line ->> 'level' = 'ERROR' GROUP BY 1, 2
+ORDER BY errors DESC, error_type ASC NULLS LAST, tenant_id ASC NULLS LAST LIMIT 50
+"""
+
+LOG_LATENCY_STATS_SQL = """
+WITH l AS (SELECT line FROM log_events WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+     e AS (SELECT 'endpoint' AS kind, line ->> 'endpoint' AS name, CAST(line ->> 'latency_ms' AS DOUBLE) AS v FROM l),
+     o AS (SELECT 'operation' AS kind, line ->> 'operation' AS name, CAST(line ->> 'execution_time' AS DOUBLE) AS v
+           FROM l)
+SELECT kind, name, avg(v) AS avg_value, max(v) AS max_value, count(*) AS count
+FROM (SELECT * FROM e UNION ALL SELECT * FROM o) WHERE name IS NOT NULL AND v IS NOT NULL GROUP BY 1, 2
+"""

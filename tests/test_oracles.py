@@ -35,10 +35,16 @@ CASES = {
     "backfill_gaps": (ingest.backfill_gaps, ingest.BACKFILL_GAPS_SQL),
     "health_ingestion": (quality.health_ingestion, quality.HEALTH_INGESTION_SQL),
     "tenant_isolation_audit": (quality.tenant_isolation_audit, quality.TENANT_ISOLATION_AUDIT_SQL),
+    "chunk_rollup": (telemetry.chunk_rollup, telemetry.CHUNK_ROLLUP_SQL),
+    "log_error_counts": (telemetry.log_error_counts, telemetry.LOG_ERROR_COUNTS_SQL),
+    "log_latency_stats": (telemetry.log_latency_stats, telemetry.LOG_LATENCY_STATS_SQL),
+    "route_endpoints": (ingest.route_endpoints, ingest.ROUTE_ENDPOINTS_SQL),
 }
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return ("list", tuple(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
