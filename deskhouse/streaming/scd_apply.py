@@ -1,12 +1,19 @@
 """Apply each new canonical ticket batch to the type 2 serving table as a stream.
 
-State lives in tables, not in the stream: every micro-batch appends its
-canonical rows to a change log (one partition per batch id, overwritten on
-replay), rebuilds the history of the keys it touches from the whole change
-log (so late rows split intervals correctly) and publishes a complete new
-snapshot of the serving table. A snapshot is published by writing its
-entry in the publication log last, with the batch id; a batch whose id is
-already published is skipped, so retries never duplicate rows.
+State lives in tables, not in the stream. Every micro-batch:
+
+1. appends its canonical rows to a change log (one partition per batch id,
+   overwritten if the batch is replayed);
+2. rebuilds the history of the keys it touches from the whole change log,
+   so late rows split intervals exactly as a full rebuild would;
+3. writes new versions of only the table parts it touches (a part is a
+   tenant and a hash bucket of the ticket id) under its own batch folder;
+4. publishes them by appending ``(batch_id, tenant_id, bucket)`` rows to the
+   publication log, last. Readers take, per part, the newest published
+   batch. A batch id already in the log is skipped, so a retried batch
+   never duplicates rows, and a half-written batch is never read.
+
+The work per batch grows with the parts it touches, not with the table.
 """
 
 from __future__ import annotations
@@ -21,6 +28,12 @@ from deskhouse.sources.lake import SCHEMAS
 from deskhouse.streaming.canonicalize import map_batch
 
 BROADCAST_KEYS_MAX = 1_000_000
+# Hash buckets of ticket ids within a tenant: the unit a batch rewrites.
+BUCKETS = 4
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("tenant_id", "id"), F.lit(BUCKETS)).cast("int")
 
 
 def _published(spark: SparkSession, root: str) -> DataFrame | None:
@@ -30,13 +43,27 @@ def _published(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest published snapshot of the serving table, or None before the first batch."""
+def _part_paths(spark: SparkSession, root: str, parts: DataFrame | None = None) -> list[str]:
+    """Folders of the newest published version of each part (optionally only of ``parts``)."""
     log = _published(spark, root)
     if log is None:
-        return None
-    last = log.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    return spark.read.parquet(f"{root}/snapshots/batch={last}")
+        return []
+    newest = log.groupBy("tenant_id", "bucket").agg(F.max("batch_id").alias("batch_id"))
+    if parts is not None:
+        newest = newest.join(parts, ["tenant_id", "bucket"], "left_semi")
+    # One row per tenant and bucket: a bounded list of folder names.
+    rows = newest.collect()
+    return [f"{root}/snapshots/batch={r['batch_id']}/tenant_id={r['tenant_id']}/bucket={r['bucket']}" for r in rows]
+
+
+def _read_parts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    return spark.read.option("basePath", f"{root}/snapshots").parquet(*paths).drop("batch")
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The serving table as published so far, or None before the first batch."""
+    paths = _part_paths(spark, root)
+    return _read_parts(spark, root, paths).drop("bucket") if paths else None
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
@@ -46,22 +73,25 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
     spec = SPECS["tickets"]
+    cols = [c for c, _ in spec.serving_columns]
     rows = map_batch(batch, "tickets").filter(F.size("missing") == 0).drop("missing")
     (rows.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(f"{root}/changelog"))
     changelog = spark.read.parquet(f"{root}/changelog")
     keys = rows.select("tenant_id", "id").distinct()
-    n_keys = keys.count()
-    keyset = F.broadcast(keys) if n_keys <= BROADCAST_KEYS_MAX else keys
-    touched_log = changelog.join(keyset, ["tenant_id", "id"], "left_semi")
-    deduped = scd.dedup_replays_latest_landed(touched_log)
-    rebuilt = scd.version_history(deduped, change_columns(spec), slice_rows=slice_rows) \
-        .select(*[c for c, _ in spec.serving_columns])
-    previous = latest_snapshot(spark, root)
-    merged = rebuilt if previous is None else previous.join(keyset, ["tenant_id", "id"], "left_anti") \
-        .unionByName(rebuilt)
-    merged.write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/published")
+    keyset = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS_MAX else keys
+    rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog.join(keyset, ["tenant_id", "id"],
+                                                                                 "left_semi")),
+                                  change_columns(spec), slice_rows=slice_rows).select(*cols)
+    parts = keys.select("tenant_id", _bucket().alias("bucket")).distinct()
+    old_paths = _part_paths(spark, root, parts)
+    fresh = rebuilt.withColumn("bucket", _bucket())
+    if old_paths:
+        kept = _read_parts(spark, root, old_paths).join(keyset, ["tenant_id", "id"], "left_anti")
+        fresh = kept.select(*cols, "bucket").unionByName(fresh)
+    (fresh.repartition("tenant_id", "bucket").write.mode("overwrite")
+     .partitionBy("tenant_id", "bucket").parquet(f"{root}/snapshots/batch={batch_id}"))
+    parts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/published")
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
