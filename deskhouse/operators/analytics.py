@@ -41,8 +41,7 @@ def ticket_link(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("charge_to_type").endswith("Ticket") & F.col("charge_to_id").isNotNull())
 
 
-def dashboard_summary(serving: dict[str, DataFrame], current: dict[str, DataFrame],
-                      as_of: datetime | str, period: str = "30d") -> DataFrame:
+def dashboard_summary(serving: dict[str, DataFrame], as_of: datetime | str, period: str = "30d") -> DataFrame:
     """Total, current and recent rows per tenant and entity (only pairs with rows)."""
     parts = []
     for entity, table in serving.items():

@@ -31,7 +31,7 @@ def dashboard_summary(spark: SparkSession, source_dir: str, as_of: datetime = DE
                       period: str = "30d") -> DataFrame:
     """Total, current and recent rows of each entity per tenant."""
     wh = _wh(spark, source_dir)
-    return A.dashboard_summary(_serving_all(wh), {}, as_of, period)
+    return A.dashboard_summary(_serving_all(wh), as_of, period)
 
 
 def ticket_status_distribution(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
