@@ -214,3 +214,17 @@ SELECT 'tickets' AS table_name, current_rows, duplicate_keys, duplicate_keys AS
          AS score
 FROM a
 """
+
+
+def publish_merge(spark: SparkSession, actions: DataFrame, table: DataFrame, output_dir: str | None = None,
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Write a merged or upserted table as a new snapshot, never over its input.
+
+    Returns the actions per key (as given) and their counts per action, read
+    from what was written.
+    """
+    root = output_dir or new_workspace(spark, "merge-snapshot")
+    table.write.mode("errorifexists").partitionBy("tenant_id").parquet(f"{root}/table")
+    actions.write.mode("errorifexists").parquet(f"{root}/actions")
+    written = spark.read.parquet(f"{root}/actions")
+    return written, written.groupBy("action").agg(F.count(F.lit(1)).alias("keys"))
