@@ -54,14 +54,14 @@ def _whole_text(c: Column) -> Column:
                   c.cast("bigint").cast("string")).otherwise(c.cast("string"))
 
 
-def _typed_from_struct(col: Column, sql: str, src: T.DataType, target: str) -> Column:
+def _typed_from_struct(col: Column, sql: str, src: T.DataType, target: str, name: str = "") -> Column:
     numeric = isinstance(src, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
     fractional = isinstance(src, (T.DoubleType, T.FloatType, T.DecimalType))
     if target == "string":
         if isinstance(src, T.StringType):
             return col
         if fractional:
-            return _whole_text(col.cast("double"))
+            return _whole_text(col.cast("double")) if _is_id(name) else col.cast("string")
         if isinstance(src, (T.StructType, T.ArrayType, T.MapType)):
             return F.to_json(col)
         return col.cast("string")
@@ -78,10 +78,16 @@ def _typed_from_struct(col: Column, sql: str, src: T.DataType, target: str) -> C
     raise ValueError(f"unsupported column type {target}")
 
 
-def _typed_from_text(text: str, target: str, trimmed: bool = False) -> Column:
+def _is_id(name: str) -> bool:
+    """Identifier columns: their numeric values are written without a fraction."""
+    return name in ("id", "ticket_number") or name.endswith("_id")
+
+
+def _typed_from_text(text: str, target: str, trimmed: bool = False, is_id: bool = False) -> Column:
     """Type a text column (given as a SQL name) by the declared column type."""
     if target == "string":
-        return whole_number_text(F.col(text.strip("`")))
+        col = F.col(text.strip("`"))
+        return whole_number_text(col) if is_id else col
     if target == "timestamp":
         return coerce_timestamp(text, trimmed)
     if target == "double":
@@ -106,7 +112,7 @@ def map_landed(df: DataFrame, spec: TableSpec, service: str, endpoint: str) -> D
     cols = []
     for name, target in spec.columns:
         resolved = _struct_path(df.schema, paths[name]) if name in paths else None
-        value = _null(target) if resolved is None else _typed_from_struct(*resolved, target)
+        value = _null(target) if resolved is None else _typed_from_struct(*resolved, target, name)
         cols.append(value.alias(name))
     lu = _struct_path(df.schema, paths["last_updated"]) if "last_updated" in paths else None
     raw_lu = F.lit(None).cast("string") if lu is None else lu[0].cast("string")
@@ -153,7 +159,8 @@ def map_json_records(records: DataFrame, spec: TableSpec, service: str, endpoint
     # Non-text targets parse the trimmed text; trim once here rather than in every parser branch.
     df = df.select("*", *[F.expr(trim_sql(f"`_t_{n}`")).alias(f"_x_{n}") for n, t in spec.columns
                           if n in paths and t != "string"])
-    typed = [(_typed_from_text(f"`_t_{n}`" if t == "string" else f"`_x_{n}`", t, trimmed=t != "string")
+    typed = [(_typed_from_text(f"`_t_{n}`" if t == "string" else f"`_x_{n}`", t, trimmed=t != "string",
+                               is_id=_is_id(n))
               if n in paths else _null(t)).alias(n) for n, t in spec.columns]
     raw_lu = F.col("_t_last_updated") if "last_updated" in paths else F.lit(None).cast("string")
     return df.select(*typed, F.col("tenant_id"), F.lit(service).alias("source_system"),
