@@ -228,3 +228,31 @@ def publish_merge(spark: SparkSession, actions: DataFrame, table: DataFrame, out
     actions.write.mode("errorifexists").parquet(f"{root}/actions")
     written = spark.read.parquet(f"{root}/actions")
     return written, written.groupBy("action").agg(F.count(F.lit(1)).alias("keys"))
+
+
+SCD2_HISTORY_SQL = """
+WITH d AS (
+  SELECT * FROM ticket_versions
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, id, last_updated
+                             ORDER BY ingestion_timestamp DESC, record_hash DESC,
+                             ticket_number DESC NULLS LAST, summary DESC NULLS LAST,
+                             status DESC NULLS LAST, priority DESC NULLS LAST, company_id DESC NULLS LAST,
+                             company_name DESC NULLS LAST, owner_id DESC NULLS LAST, owner_name DESC NULLS LAST,
+                             board_name DESC NULLS LAST, created_date DESC NULLS LAST, closed_date DESC NULLS LAST,
+                             budget_hours DESC NULLS LAST, actual_hours DESC NULLS LAST) = 1),
+k AS (
+  SELECT *, lag(struct_pack(status, priority, summary, company_id, owner_id, board_name, closed_date,
+                            budget_hours, actual_hours))
+              OVER (PARTITION BY tenant_id, id ORDER BY last_updated) AS prev,
+            struct_pack(status, priority, summary, company_id, owner_id, board_name, closed_date,
+                        budget_hours, actual_hours) AS cur
+  FROM d),
+v AS (SELECT * FROM k WHERE prev IS NULL OR prev IS DISTINCT FROM cur)
+SELECT tenant_id, id, ticket_number, summary, status, priority, company_id, company_name, owner_id, owner_name,
+       board_name, created_date, closed_date, budget_hours, actual_hours, last_updated, last_updated_by,
+       ingestion_timestamp, record_hash, last_updated AS effective_start_date,
+       lead(last_updated) OVER (PARTITION BY tenant_id, id ORDER BY last_updated) AS effective_end_date,
+       lead(last_updated) OVER (PARTITION BY tenant_id, id ORDER BY last_updated) IS NULL AS is_current,
+       CAST(row_number() OVER (PARTITION BY tenant_id, id ORDER BY last_updated) AS INTEGER) AS record_version
+FROM v
+"""

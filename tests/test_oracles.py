@@ -39,6 +39,7 @@ CASES = {
     "log_error_counts": (telemetry.log_error_counts, telemetry.LOG_ERROR_COUNTS_SQL),
     "log_latency_stats": (telemetry.log_latency_stats, telemetry.LOG_LATENCY_STATS_SQL),
     "route_endpoints": (ingest.route_endpoints, ingest.ROUTE_ENDPOINTS_SQL),
+    "scd2_history": (maintenance.scd2_history, maintenance.SCD2_HISTORY_SQL),
 }
 
 
@@ -86,3 +87,10 @@ def test_matches_reference_sql(spark, duck, name):
     want = _rows(con.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_sliced_history_matches_reference_sql(spark, duck):
+    con, folder = duck
+    got = _rows(maintenance.scd2_history(spark, folder, slice_rows=2).collect())
+    want = _rows(con.execute(maintenance.SCD2_HISTORY_SQL).fetchall())
+    assert got == want
