@@ -151,20 +151,21 @@ def fix_overlaps(table: DataFrame, as_of: datetime | str) -> DataFrame:
     """Leave exactly one current row per key; close the others as of ``as_of``.
 
     The row kept current has the greatest start, then ingestion time, then
-    hash; of identical tied rows exactly one stays current. The winner per
-    key comes from a partial aggregate and is joined back on the winning
-    tuple, so a key with many current rows is never gathered in one task.
-    Row ids come from ``monotonically_increasing_id`` on the input, which is
-    stable when the input is a file scan.
+    hash, then the greatest whole row (nulls lowest); of identical copies
+    exactly one stays current. The winner per key comes from a partial
+    aggregate and is joined back on its row id, so a key with many current
+    rows is never gathered in one task. Row ids come from
+    ``monotonically_increasing_id`` on the input, which is stable when the
+    input is a file scan.
     """
     cols = table.columns
     ided = table.withColumn("_rid", F.monotonically_increasing_id())
-    tup = ["effective_start_date", "ingestion_timestamp", "record_hash", "_rid"]
-    best = (ided.filter(F.col("is_current")).groupBy(*KEY)
-            .agg(F.max(F.struct(*tup)).alias("_b")).select(*KEY, *[F.col(f"_b.{c}").alias(c) for c in tup])
-            .withColumn("_winner", F.lit(True)))
-    cond = [ided[c].eqNullSafe(best[c]) for c in KEY + tup]
-    marked = ided.join(best, cond, "left").select(ided["*"], best["_winner"])
+    rest = [c for c in cols if c not in KEY + ["effective_start_date", "ingestion_timestamp", "record_hash"]]
+    order = F.struct(F.col("effective_start_date"), F.col("ingestion_timestamp"), F.col("record_hash"),
+                     F.struct(*[F.col(f"`{c}`") for c in rest]), F.col("_rid"))
+    best = (ided.filter(F.col("is_current")).groupBy(*KEY).agg(F.max(order).alias("_b"))
+            .select(*KEY, F.col("_b._rid").alias("_rid"), F.lit(True).alias("_winner")))
+    marked = ided.join(best, KEY + ["_rid"], "left")
     losing = F.col("is_current") & F.col("_winner").isNull()
     return (marked.withColumn("effective_end_date",
                               F.when(losing, ts_lit(as_of)).otherwise(F.col("effective_end_date")))

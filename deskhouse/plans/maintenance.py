@@ -256,3 +256,23 @@ SELECT tenant_id, id, ticket_number, summary, status, priority, company_id, comp
        CAST(row_number() OVER (PARTITION BY tenant_id, id ORDER BY last_updated) AS INTEGER) AS record_version
 FROM v
 """
+
+
+SCD2_FIX_OVERLAPS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN is_current THEN row_number() OVER (
+              PARTITION BY tenant_id, id, is_current
+              ORDER BY effective_start_date DESC, ingestion_timestamp DESC, record_hash DESC,
+                       ticket_number DESC NULLS LAST, summary DESC NULLS LAST, status DESC NULLS LAST,
+                       priority DESC NULLS LAST, company_id DESC NULLS LAST, company_name DESC NULLS LAST,
+                       owner_id DESC NULLS LAST, owner_name DESC NULLS LAST, board_name DESC NULLS LAST,
+                       created_date DESC NULLS LAST, closed_date DESC NULLS LAST, budget_hours DESC NULLS LAST,
+                       actual_hours DESC NULLS LAST, last_updated DESC NULLS LAST, last_updated_by DESC NULLS LAST,
+                       effective_end_date DESC NULLS LAST, record_version DESC NULLS LAST) END AS rn
+  FROM ticket_versions)
+SELECT * EXCLUDE (rn) REPLACE (
+    CASE WHEN is_current AND rn > 1 THEN TIMESTAMPTZ '2025-07-01 00:00:00+00' ELSE effective_end_date END
+      AS effective_end_date,
+    CASE WHEN is_current AND rn > 1 THEN false ELSE is_current END AS is_current)
+FROM r
+"""

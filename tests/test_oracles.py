@@ -40,6 +40,7 @@ CASES = {
     "log_latency_stats": (telemetry.log_latency_stats, telemetry.LOG_LATENCY_STATS_SQL),
     "route_endpoints": (ingest.route_endpoints, ingest.ROUTE_ENDPOINTS_SQL),
     "scd2_history": (maintenance.scd2_history, maintenance.SCD2_HISTORY_SQL),
+    "scd2_fix_overlaps": (maintenance.scd2_fix_overlaps, maintenance.SCD2_FIX_OVERLAPS_SQL),
 }
 
 
