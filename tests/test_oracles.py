@@ -41,6 +41,7 @@ CASES = {
     "route_endpoints": (ingest.route_endpoints, ingest.ROUTE_ENDPOINTS_SQL),
     "scd2_history": (maintenance.scd2_history, maintenance.SCD2_HISTORY_SQL),
     "scd2_fix_overlaps": (maintenance.scd2_fix_overlaps, maintenance.SCD2_FIX_OVERLAPS_SQL),
+    "scd_maintenance": (maintenance.scd_maintenance, maintenance.SCD_MAINTENANCE_SQL),
 }
 
 
