@@ -272,3 +272,34 @@ WITH l AS (SELECT line FROM log_events WHERE json_valid(line) AND json_type(line
 SELECT kind, name, avg(v) AS avg_value, max(v) AS max_value, count(*) AS count
 FROM (SELECT * FROM e UNION ALL SELECT * FROM o) WHERE name IS NOT NULL AND v IS NOT NULL GROUP BY 1, 2
 """
+
+LOG_SLOW_OPERATIONS_SQL = """
+WITH l AS (SELECT log_group, event_ts, line FROM log_events WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT event_ts, log_group, line ->> 'request_id' AS request_id, line ->> 'operation' AS operation,
+       line ->> 'tenant_id' AS tenant_id, CAST(line ->> 'execution_time' AS DOUBLE) AS execution_time
+FROM l WHERE CAST(line ->> 'execution_time' AS DOUBLE) > 300
+ORDER BY event_ts DESC, request_id ASC NULLS FIRST, line ASC LIMIT 100
+"""
+
+SUSTAINED_ALARMS_SQL = """
+WITH p AS (SELECT name, value, dimensions, CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) AS h
+           FROM metric_points WHERE value IS NOT NULL),
+a AS (
+  SELECT 'stage_score' AS alarm, dimensions.stage AS dim, h, avg(value) < 75 AS breach, 2 AS n, 2 AS m FROM p
+  WHERE name = 'DataQualityScore' AND dimensions.stage IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'table_score', dimensions.table_name, h, avg(value) < 80, 2, 2 FROM p
+  WHERE name = 'DataQualityScore' AND dimensions.table_name IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'chunk_errors', dimensions.table_name, h, sum(value) > 5, 2, 2 FROM p
+  WHERE name = 'ChunkErrors' AND dimensions.table_name IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'throughput', dimensions.table_name, h, avg(value) < 100, 3, 2 FROM p
+  WHERE name = 'RecordsPerSecond' AND dimensions.table_name IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'data_age', dimensions.table_name, h, max(value) > 24, 1, 1 FROM p
+  WHERE name = 'DataAgeHours' AND dimensions.table_name IS NOT NULL GROUP BY 2, 3),
+s AS (SELECT alarm, dim, h + k AS e, m FROM a, LATERAL (SELECT unnest(range(n)) AS k) WHERE breach)
+SELECT alarm, dim AS dimension_value, make_timestamp(e * 3600000000) AS period_start
+FROM s GROUP BY alarm, dim, e HAVING count(*) >= max(m)
+"""

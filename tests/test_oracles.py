@@ -42,6 +42,8 @@ CASES = {
     "scd2_history": (maintenance.scd2_history, maintenance.SCD2_HISTORY_SQL),
     "scd2_fix_overlaps": (maintenance.scd2_fix_overlaps, maintenance.SCD2_FIX_OVERLAPS_SQL),
     "scd_maintenance": (maintenance.scd_maintenance, maintenance.SCD_MAINTENANCE_SQL),
+    "log_slow_operations": (telemetry.log_slow_operations, telemetry.LOG_SLOW_OPERATIONS_SQL),
+    "sustained_alarms": (telemetry.sustained_alarms, telemetry.SUSTAINED_ALARMS_SQL),
 }
 
 
