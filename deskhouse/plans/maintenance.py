@@ -302,3 +302,20 @@ f AS (
 SELECT * FROM f
 WHERE NOT coalesce(NOT is_current AND effective_end_date < TIMESTAMPTZ '2018-07-01 00:00:00+00', false)
 """
+
+
+# Columns of the ticket history table, in table order.
+TICKET_VERSION_COLUMNS = ["tenant_id", "id", "ticket_number", "summary", "status", "priority", "company_id",
+                          "company_name", "owner_id", "owner_name", "board_name", "created_date", "closed_date",
+                          "budget_hours", "actual_hours", "last_updated", "last_updated_by", "ingestion_timestamp",
+                          "record_hash", "effective_start_date", "effective_end_date", "is_current", "record_version"]
+
+DQ_PROFILE_SQL = "\nUNION ALL ".join(
+    ["SELECT 'rows' AS metric, NULL AS column_name, count(*) AS value FROM ticket_versions",
+     f"SELECT 'columns', NULL, {len(TICKET_VERSION_COLUMNS)}",
+     "SELECT 'duplicate_rows', NULL, (SELECT count(*) FROM ticket_versions)"
+     " - (SELECT count(*) FROM (SELECT DISTINCT * FROM ticket_versions))",
+     "SELECT 'distinct_ids', NULL, count(DISTINCT id) FROM ticket_versions",
+     "SELECT 'null_ids', NULL, count(*) FILTER (WHERE id IS NULL) FROM ticket_versions"]
+    + [f"SELECT 'nulls', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM ticket_versions"
+       for c in TICKET_VERSION_COLUMNS])

@@ -44,6 +44,8 @@ CASES = {
     "scd_maintenance": (maintenance.scd_maintenance, maintenance.SCD_MAINTENANCE_SQL),
     "log_slow_operations": (telemetry.log_slow_operations, telemetry.LOG_SLOW_OPERATIONS_SQL),
     "sustained_alarms": (telemetry.sustained_alarms, telemetry.SUSTAINED_ALARMS_SQL),
+    "dq_dates": (quality.dq_dates, quality.DQ_DATES_SQL),
+    "dq_profile": (maintenance.dq_profile, maintenance.DQ_PROFILE_SQL),
 }
 
 
