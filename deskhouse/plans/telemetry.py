@@ -303,3 +303,17 @@ s AS (SELECT alarm, dim, h + k AS e, m FROM a, LATERAL (SELECT unnest(range(n))
 SELECT alarm, dim AS dimension_value, make_timestamp(e * 3600000000) AS period_start
 FROM s GROUP BY alarm, dim, e HAVING count(*) >= max(m)
 """
+
+METRIC_WINDOWS_SQL = """
+WITH p AS (SELECT *, epoch_us(ts) - epoch_us(ts) % 300000000 AS ws FROM metric_points WHERE value IS NOT NULL),
+f AS (SELECT * FROM p WHERE epoch_us(received_at) < ws + 300000000 + 3600000000),
+s AS (SELECT ws, name, dimensions.tenant_id AS tenant_id, dimensions.table_name AS table_name, count(*) AS points,
+             sum(value) AS sum, avg(value) AS avg, quantile_cont(value, 0.95) AS p95, quantile_cont(value, 0.99) AS p99
+      FROM f GROUP BY ALL),
+e AS (SELECT *, max(sum) FILTER (WHERE name = 'ChunkErrors') OVER (PARTITION BY ws, tenant_id, table_name) AS err
+      FROM s)
+SELECT make_timestamp(ws) AS window_start, name, tenant_id, table_name, points, sum, avg, p95, p99,
+       CASE WHEN name = 'ChunksCompleted' AND sum + coalesce(err, 0) <> 0
+            THEN 100 * sum / (sum + coalesce(err, 0)) END AS success_rate
+FROM e
+"""

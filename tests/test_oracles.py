@@ -46,6 +46,7 @@ CASES = {
     "sustained_alarms": (telemetry.sustained_alarms, telemetry.SUSTAINED_ALARMS_SQL),
     "dq_dates": (quality.dq_dates, quality.DQ_DATES_SQL),
     "dq_profile": (maintenance.dq_profile, maintenance.DQ_PROFILE_SQL),
+    "metric_windows": (telemetry.metric_windows_batch, telemetry.METRIC_WINDOWS_SQL),
 }
 
 
