@@ -522,3 +522,28 @@ SELECT service, endpoint, canonical_table,
             WHEN canonical_table IN ('tickets', 'time_entries') THEN 'transactional' END AS data_class
 FROM r
 """
+
+COERCE_TIMESTAMPS_SQL = r"""
+WITH v AS (
+  SELECT tenant_id, id, unnest(['dateEntered', 'requiredDate', 'closedDate', '_info.lastUpdated']) AS field,
+         unnest([dateEntered, requiredDate, closedDate, _info.lastUpdated]) AS raw
+  FROM cw_ticket_records),
+t AS (SELECT *, trim(raw, E' \t\n\r\x0b\x0c') AS s FROM v),
+p AS (SELECT *, CASE
+    WHEN raw IS NULL OR s = '' OR lower(s) IN ('nan', 'none', 'null', 'na') OR s = '0000-00-00' THEN NULL
+    WHEN regexp_full_match(s, '[0-9]{1,18}') THEN CASE
+         WHEN TRY_CAST(s AS BIGINT) BETWEEN 1000000000 AND 2147483647 THEN to_timestamp(TRY_CAST(s AS BIGINT))
+         WHEN TRY_CAST(s AS BIGINT) BETWEEN 1000000000000 AND 2147483647000
+           THEN make_timestamptz(TRY_CAST(s AS BIGINT) * 1000) END
+    WHEN regexp_full_match(s, '(19\d{2}|20\d{2}|2100)-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?')
+      THEN TRY_CAST(s AS TIMESTAMPTZ)
+    WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/(19\d{2}|20\d{2}|2100)[ T]\d{1,2}:\d{1,2}:\d{1,2}')
+      THEN coalesce(try_strptime(s, '%m/%d/%Y %H:%M:%S'), try_strptime(s, '%d/%m/%Y %H:%M:%S'))
+    WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/(19\d{2}|20\d{2}|2100)')
+      THEN coalesce(try_strptime(s, '%m/%d/%Y'), try_strptime(s, '%d/%m/%Y'))
+    END AS value FROM t)
+SELECT tenant_id, id, field, raw, value,
+       raw IS NOT NULL AND NOT (s = '' OR lower(s) IN ('nan', 'none', 'null', 'na') OR s = '0000-00-00')
+         AND value IS NULL AS failed
+FROM p
+"""

@@ -47,6 +47,7 @@ CASES = {
     "dq_dates": (quality.dq_dates, quality.DQ_DATES_SQL),
     "dq_profile": (maintenance.dq_profile, maintenance.DQ_PROFILE_SQL),
     "metric_windows": (telemetry.metric_windows_batch, telemetry.METRIC_WINDOWS_SQL),
+    "coerce_timestamps": (ingest.coerce_timestamps, ingest.COERCE_TIMESTAMPS_SQL),
 }
 
 
