@@ -523,27 +523,57 @@ SELECT service, endpoint, canonical_table,
 FROM r
 """
 
-COERCE_TIMESTAMPS_SQL = r"""
+def _duck_timestamp(s: str) -> str:
+    """DuckDB expression parsing trimmed raw text ``s`` by the same rules as ``coerce_timestamp``."""
+    year = r"(19\d{2}|20\d{2}|2100)"
+    return rf"""CASE
+    WHEN {s} IS NULL OR {s} = '' OR lower({s}) IN ('nan', 'none', 'null', 'na') OR {s} = '0000-00-00' THEN NULL
+    WHEN regexp_full_match({s}, '[0-9]{{1,18}}') THEN CASE
+         WHEN TRY_CAST({s} AS BIGINT) BETWEEN 1000000000 AND 2147483647 THEN to_timestamp(TRY_CAST({s} AS BIGINT))
+         WHEN TRY_CAST({s} AS BIGINT) BETWEEN 1000000000000 AND 2147483647000
+           THEN make_timestamptz(TRY_CAST({s} AS BIGINT) * 1000) END
+    WHEN regexp_full_match({s}, '{year}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?\s*(Z|[+-]\d{{2}}(:?\d{{2}})?)?)?')
+      THEN TRY_CAST({s} AS TIMESTAMPTZ)
+    WHEN regexp_full_match({s}, '\d{{1,2}}/\d{{1,2}}/{year}[ T]\d{{1,2}}:\d{{1,2}}:\d{{1,2}}')
+      THEN coalesce(try_strptime({s}, '%m/%d/%Y %H:%M:%S'), try_strptime({s}, '%d/%m/%Y %H:%M:%S'))
+    WHEN regexp_full_match({s}, '\d{{1,2}}/\d{{1,2}}/{year}')
+      THEN coalesce(try_strptime({s}, '%m/%d/%Y'), try_strptime({s}, '%d/%m/%Y'))
+    END"""
+
+
+_DUCK_TRIM = "trim({}, E' \\t\\n\\r\\x0b\\x0c')"
+
+COERCE_TIMESTAMPS_SQL = f"""
 WITH v AS (
   SELECT tenant_id, id, unnest(['dateEntered', 'requiredDate', 'closedDate', '_info.lastUpdated']) AS field,
          unnest([dateEntered, requiredDate, closedDate, _info.lastUpdated]) AS raw
   FROM cw_ticket_records),
-t AS (SELECT *, trim(raw, E' \t\n\r\x0b\x0c') AS s FROM v),
-p AS (SELECT *, CASE
-    WHEN raw IS NULL OR s = '' OR lower(s) IN ('nan', 'none', 'null', 'na') OR s = '0000-00-00' THEN NULL
-    WHEN regexp_full_match(s, '[0-9]{1,18}') THEN CASE
-         WHEN TRY_CAST(s AS BIGINT) BETWEEN 1000000000 AND 2147483647 THEN to_timestamp(TRY_CAST(s AS BIGINT))
-         WHEN TRY_CAST(s AS BIGINT) BETWEEN 1000000000000 AND 2147483647000
-           THEN make_timestamptz(TRY_CAST(s AS BIGINT) * 1000) END
-    WHEN regexp_full_match(s, '(19\d{2}|20\d{2}|2100)-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?')
-      THEN TRY_CAST(s AS TIMESTAMPTZ)
-    WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/(19\d{2}|20\d{2}|2100)[ T]\d{1,2}:\d{1,2}:\d{1,2}')
-      THEN coalesce(try_strptime(s, '%m/%d/%Y %H:%M:%S'), try_strptime(s, '%d/%m/%Y %H:%M:%S'))
-    WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/(19\d{2}|20\d{2}|2100)')
-      THEN coalesce(try_strptime(s, '%m/%d/%Y'), try_strptime(s, '%d/%m/%Y'))
-    END AS value FROM t)
+t AS (SELECT *, {_DUCK_TRIM.format('raw')} AS s FROM v),
+p AS (SELECT *, {_duck_timestamp('s')} AS value FROM t)
 SELECT tenant_id, id, field, raw, value,
        raw IS NOT NULL AND NOT (s = '' OR lower(s) IN ('nan', 'none', 'null', 'na') OR s = '0000-00-00')
          AND value IS NULL AS failed
 FROM p
 """
+
+BACKFILL_RUN_SQL = f"""
+WITH j AS (SELECT job_id, tenant_id, table_name, start_date, end_date, coalesce(chunk_size_days, 30) AS size
+           FROM backfill_jobs
+           WHERE service_name = 'connectwise' AND table_name IN ('tickets', 'time_entries')
+             AND start_date < end_date AND coalesce(chunk_size_days, 30) > 0),
+n AS (SELECT *, CAST(ceil((epoch_us(end_date) - epoch_us(start_date)) / (size * 86400000000.0)) AS BIGINT) AS windows
+      FROM j),
+w AS (SELECT job_id, tenant_id, table_name, CAST(k AS INTEGER) AS window_index,
+             make_timestamptz(epoch_us(start_date) + k * size * 86400000000) AS window_start,
+             least(make_timestamptz(epoch_us(start_date) + (k + 1) * size * 86400000000), end_date) AS window_end
+      FROM n, LATERAL (SELECT unnest(range(windows)) AS k)),
+raw AS (SELECT 'tickets' AS table_name, tenant_id, id, {_DUCK_TRIM.format('_info.lastUpdated')} AS s
+        FROM cw_ticket_records
+        UNION ALL SELECT 'time_entries', tenant_id, id, {_DUCK_TRIM.format('_info.lastUpdated')} FROM cw_time_records),
+r AS (SELECT table_name, tenant_id, id, {_duck_timestamp('s')} AS ts FROM raw)
+SELECT w.job_id, w.window_index, w.window_start, w.window_end, count(r.id) AS records,
+       count(DISTINCT r.id) AS distinct_ids
+FROM w LEFT JOIN r ON r.tenant_id = w.tenant_id AND r.table_name = w.table_name
+                  AND r.ts >= w.window_start AND r.ts < w.window_end
+GROUP BY ALL
+"""

@@ -48,6 +48,7 @@ CASES = {
     "dq_profile": (maintenance.dq_profile, maintenance.DQ_PROFILE_SQL),
     "metric_windows": (telemetry.metric_windows_batch, telemetry.METRIC_WINDOWS_SQL),
     "coerce_timestamps": (ingest.coerce_timestamps, ingest.COERCE_TIMESTAMPS_SQL),
+    "backfill_run": (ingest.backfill_run, ingest.BACKFILL_RUN_SQL),
 }
 
 
