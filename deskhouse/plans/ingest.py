@@ -577,3 +577,52 @@ FROM w LEFT JOIN r ON r.tenant_id = w.tenant_id AND r.table_name = w.table_name
                   AND r.ts >= w.window_start AND r.ts < w.window_end
 GROUP BY ALL
 """
+
+
+def _duck_date(s: str) -> str:
+    """DuckDB expression parsing trimmed raw text ``s`` by the same rules as ``coerce_date``."""
+    year = r"(19\d{2}|20\d{2}|2100)"
+    lead_re = r"(\S+?)[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?|[AaPp][Mm])?"
+    lead = f"CASE WHEN regexp_full_match({s}, '{lead_re}') THEN regexp_extract({s}, '^{lead_re}$', 1) ELSE {s} END"
+    return rf"""CASE
+    WHEN {s} IS NULL OR {s} = '' OR lower({s}) IN ('nan', 'none', 'null', 'na') OR {s} = '0000-00-00' THEN NULL
+    WHEN regexp_full_match({s}, '[0-9]{{1,18}}') THEN CAST(CASE
+         WHEN TRY_CAST({s} AS BIGINT) BETWEEN 1000000000 AND 2147483647 THEN to_timestamp(TRY_CAST({s} AS BIGINT))
+         WHEN TRY_CAST({s} AS BIGINT) BETWEEN 1000000000000 AND 2147483647000
+           THEN make_timestamptz(TRY_CAST({s} AS BIGINT) * 1000) END AS DATE)
+    WHEN regexp_full_match({s}, '{year}-\d{{2}}-\d{{2}}') THEN TRY_CAST({s} AS DATE)
+    WHEN regexp_full_match({lead}, '\d{{1,2}}/\d{{1,2}}/{year}')
+      THEN CAST(coalesce(try_strptime({lead}, '%m/%d/%Y'), try_strptime({lead}, '%d/%m/%Y')) AS DATE)
+    WHEN regexp_full_match({s}, '{year}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?\s*(Z|[+-]\d{{2}}(:?\d{{2}})?)?)?')
+      THEN CAST(TRY_CAST({s} AS TIMESTAMPTZ) AS DATE)
+    WHEN regexp_full_match({lead}, '{year}/\d{{1,2}}/\d{{1,2}}') THEN CAST(try_strptime({lead}, '%Y/%m/%d') AS DATE)
+    WHEN regexp_full_match({lead}, '\d{{1,2}}-\d{{1,2}}-{year}') THEN CAST(try_strptime({lead}, '%d-%m-%Y') AS DATE)
+    END"""
+
+
+COERCE_DATES_SQL = f"""
+WITH v AS (
+  SELECT tenant_id, id, unnest(['dateEntered', 'requiredDate', 'closedDate', '_info.lastUpdated']) AS field,
+         unnest([dateEntered, requiredDate, closedDate, _info.lastUpdated]) AS raw
+  FROM cw_ticket_records),
+t AS (SELECT *, {_DUCK_TRIM.format('raw')} AS s FROM v),
+p AS (SELECT *, {_duck_date('s')} AS value FROM t)
+SELECT tenant_id, id, field, raw, value,
+       raw IS NOT NULL AND NOT (s = '' OR lower(s) IN ('nan', 'none', 'null', 'na') OR s = '0000-00-00')
+         AND value IS NULL AS failed
+FROM p
+"""
+
+NORMALIZE_DATETIMES_SQL = r"""
+WITH v AS (SELECT tenant_id, id, _info.lastUpdated AS raw FROM cw_ticket_records),
+p AS (SELECT *, CASE
+    WHEN regexp_full_match(raw, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z')
+      OR regexp_full_match(raw, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?')
+      OR regexp_full_match(raw, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(raw AS TIMESTAMPTZ)
+    WHEN regexp_full_match(raw, '\d{1,2}/\d{1,2}/\d{4}[ T]\d{1,2}:\d{1,2}:\d{1,2}')
+      THEN try_strptime(raw, '%m/%d/%Y %H:%M:%S') END AS ts FROM v)
+SELECT tenant_id, id, raw,
+       CASE WHEN raw IS NULL OR raw = '' THEN NULL
+            WHEN ts IS NOT NULL THEN strftime(ts, '%Y-%m-%dT%H:%M:%SZ') ELSE raw END AS normalized
+FROM p
+"""

@@ -49,6 +49,8 @@ CASES = {
     "metric_windows": (telemetry.metric_windows_batch, telemetry.METRIC_WINDOWS_SQL),
     "coerce_timestamps": (ingest.coerce_timestamps, ingest.COERCE_TIMESTAMPS_SQL),
     "backfill_run": (ingest.backfill_run, ingest.BACKFILL_RUN_SQL),
+    "coerce_dates": (ingest.coerce_dates, ingest.COERCE_DATES_SQL),
+    "normalize_datetimes": (ingest.normalize_datetimes, ingest.NORMALIZE_DATETIMES_SQL),
 }
 
 
