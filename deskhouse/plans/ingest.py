@@ -626,3 +626,27 @@ SELECT tenant_id, id, raw,
             WHEN ts IS NOT NULL THEN strftime(ts, '%Y-%m-%dT%H:%M:%SZ') ELSE raw END AS normalized
 FROM p
 """
+
+
+FLATTEN_RECORDS_SQL = """
+SELECT tenant_id, id, status.name AS status__name, company.id AS company__id, company.name AS company__name,
+       owner.identifier AS owner__identifier, contact.id AS contact__id, _info.lastUpdated AS _info__lastUpdated,
+       actualHours
+FROM cw_ticket_records
+"""
+
+_DUCK_TYPES = {"string": "VARCHAR", "timestamp": "TIMESTAMPTZ", "double": "DOUBLE", "boolean": "BOOLEAN",
+               "int": "INTEGER", "bigint": "BIGINT"}
+
+
+def _schema_evolve_sql() -> str:
+    from deskhouse.plans.mappings import SCD2_COLUMNS
+    from deskhouse.sources.lake import SCHEMAS
+    existing = [part.strip().split(" ")[0] for part in SCHEMAS["ticket_versions"].split(",")]
+    spec = SPECS["tickets"]
+    cols = [c for c in spec.canonical_columns] + SCD2_COLUMNS
+    select = [c if c in existing else f"CAST(NULL AS {_DUCK_TYPES[t]}) AS {c}" for c, t in cols]
+    return "SELECT " + ", ".join(select) + " FROM ticket_versions"
+
+
+SCHEMA_EVOLVE_SQL = _schema_evolve_sql()

@@ -51,6 +51,10 @@ CASES = {
     "backfill_run": (ingest.backfill_run, ingest.BACKFILL_RUN_SQL),
     "coerce_dates": (ingest.coerce_dates, ingest.COERCE_DATES_SQL),
     "normalize_datetimes": (ingest.normalize_datetimes, ingest.NORMALIZE_DATETIMES_SQL),
+    "flatten_records": (lambda s, d: ingest.flatten_records(s, d).select(
+        "tenant_id", "id", "status__name", "company__id", "company__name", "owner__identifier", "contact__id",
+        "_info__lastUpdated", "actualHours"), ingest.FLATTEN_RECORDS_SQL),
+    "schema_evolve": (ingest.schema_evolve, ingest.SCHEMA_EVOLVE_SQL),
 }
 
 
