@@ -2,8 +2,8 @@
 
 A point belongs to ``[floor(ts, 5 min), +5 min)`` and counts only if it was
 received before the window end plus one hour; later points are dropped
-row by row. A watermark on ``ts`` of the same hour bounds the state: once
-it passes a window's end the window is final and its state is released.
+row by row. A watermark on ``ts`` bounds the state: once it passes a
+window's end the window is final and its state is released.
 Each micro-batch upserts the windows it changed into a results table
 (replacing its own output on replay), and the success rate of
 ChunksCompleted is computed there, next to ChunkErrors of the same window.
@@ -19,11 +19,15 @@ from deskhouse.sources.lake import SCHEMAS
 
 WINDOW = "5 minutes"
 LATENESS = "1 hour"
+# How far event time may run ahead before a window's state is released. Lateness itself is enforced per
+# row on received_at, so this margin only bounds state; it is wide so that files read slightly out of
+# arrival order never lose a point that arrived in time.
+STATE_MARGIN = "3 days"
 
 
 def windowed(points: DataFrame, window: str = WINDOW) -> DataFrame:
     """Streaming aggregate of points per window (1, 5 or 60 minutes), metric, tenant and table."""
-    p = points.filter(F.col("value").isNotNull()).withWatermark("ts", LATENESS) \
+    p = points.filter(F.col("value").isNotNull()).withWatermark("ts", STATE_MARGIN) \
         .withColumn("w", F.window("ts", window))
     p = p.filter(F.col("received_at") < F.col("w.end") + F.expr(f"INTERVAL {LATENESS}"))
     return p.groupBy("w", "name", F.col("dimensions.tenant_id").alias("tenant_id"),
