@@ -3,9 +3,8 @@
 Shingles are hashed to tokens. One shuffle of packed tokens counts in how many
 documents each occurs, and only those of two or more documents go back to their
 documents; a document with too few of them has no partner and is done. Tokens
-are ordered from rare to frequent. Two similar documents share a token in the
-prefixes of their ordered tokens, and two tokens in prefixes that are longer by
-one.
+are ordered from rare to frequent. The first tokens of two similar documents
+have two in common, if these prefixes are long enough.
 
 Large groups of near copies are joined first: every document is compared with
 the one document that most of its prefix tokens name. What is left are tokens
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.llm.components import connected_components
@@ -33,6 +32,8 @@ PERCENT = 75
 GROUP_TOKENS = 2_000_000
 #: Groups of documents beyond which a token counts as frequent.
 FREQUENT = 16
+#: Rounds in which every document is compared with one other before all that are left meet.
+HUB_ROUNDS = 1
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -147,10 +148,17 @@ def shared_tokens(docs: DataFrame, groups: int) -> DataFrame:
         .select("doc_id", "size", F.transform(F.sort_array("pairs"), lambda p: p["tokens"]).alias("tokens"))
 
 
-def _prefix(extra: int) -> Column:
-    """The first tokens of a set of which two similar sets share at least ``extra``; unshared tokens come first."""
-    least = F.ceil(F.col("size") * PERCENT / 100)
-    return F.slice("tokens", 1, F.greatest(F.size("tokens") - least + extra, F.lit(0)).cast("int"))
+def prefix_tokens(sets: DataFrame) -> DataFrame:
+    """The first tokens of every set, of which two similar sets share two, as ``doc_id``, ``size``, ``token`` and ``most``.
+
+    Tokens that a document has alone come first in the order and are left out.
+    ``most`` limits what two sets can share if the token is among the first two
+    that they do: both and everything after it.
+    """
+    length = F.size("tokens") - F.ceil(F.col("size") * PERCENT / 100) + 2
+    first = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
+    return sets.select("doc_id", "size", F.size("tokens").alias("known"), F.posexplode(first).alias("place", "token")) \
+        .select("doc_id", "size", "token", (F.col("known") - F.col("place") + 1).alias("most"))
 
 
 def similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -162,6 +170,42 @@ def similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
         .filter(100 * common >= PERCENT * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
+def nearest_hubs(grouped: DataFrame) -> DataFrame:
+    """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
+
+    A token names the first document of the first group that it occurs in.
+    """
+    own = F.struct("component", "doc_id")
+    hubs = grouped.groupBy("token").agg(F.min(own).alias("hub"), F.max("component").alias("high")) \
+        .filter(F.col("hub.component") < F.col("high")).select("token", "hub")
+    named = grouped.join(hubs, "token").filter(F.col("hub.component") < F.col("component")) \
+        .groupBy("doc_id", F.col("hub.doc_id").alias("hub")).count()
+    return named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")) \
+        .select(F.col("doc_id").alias("a"), "b")
+
+
+def meeting_across(grouped: DataFrame, folder: str) -> DataFrame:
+    """All pairs of documents of different groups that share a rare token or two frequent ones."""
+    spread = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.approx_count_distinct("component").alias("groups")).filter("low < high")
+    grouped.join(spread.select("token", (F.col("groups") > FREQUENT).alias("frequent")), "token") \
+        .write.parquet(f"{folder}/contested")
+    contested = grouped.sparkSession.read.parquet(f"{folder}/contested")
+    document = ["doc_id", "size", "component"]
+    # Tokens of a document in order: what can follow them falls.
+    many = contested.filter("frequent").groupBy(*document) \
+        .agg(F.sort_array(F.collect_list(F.struct("most", "token")), asc=False).alias("t"))
+    two = F.flatten(F.transform("t", lambda x, i: F.transform(F.slice("t", i + 2, F.size("t")), lambda y: F.struct(
+        F.xxhash64(x["token"], y["token"]).alias("token"), y["most"].alias("most")))))
+    index = contested.filter("not frequent").select(*document, "token", "most") \
+        .unionByName(many.select(*document, F.inline(two)))
+    left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in [*document, "most"])) for s in "ab")
+    # Similar sets share at least this part of their summed sizes.
+    enough = (100 + PERCENT) * F.least("most_a", "most_b") >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    return left.join(right, "token").filter((F.col("component_a") < F.col("component_b")) & enough) \
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Component of similar documents for every row of ``doc_id`` and ``text``.
 
@@ -185,38 +229,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     copies = keys.join(first, "same").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    sets = shared.join(copies.filter("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
-
-    # Each set meets the one that most of its prefix tokens name.
-    entries = sets.select("doc_id", F.explode(_prefix(1)).alias("token"))
-    hubs = entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    named = entries.join(hubs, "token").filter("hub != doc_id").groupBy("doc_id", "hub").count()
-    meeting = named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")) \
-        .select(F.col("doc_id").alias("a"), "b")
-    similar(sets, meeting).write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    groups_so_far = connected_components(near)
-
-    # Tokens that still occur in several groups bring all their documents together.
-    grouped = sets.select("doc_id", "size", F.explode(_prefix(2)).alias("token")) \
-        .join(groups_so_far.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    spread = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.approx_count_distinct("component").alias("groups")).filter("low < high")
-    grouped.join(spread.select("token", (F.col("groups") > FREQUENT).alias("frequent")), "token") \
-        .write.parquet(f"{folder}/contested")
-    contested = spark.read.parquet(f"{folder}/contested")
-    many = contested.filter("frequent").groupBy("doc_id", "size", "component").agg(F.sort_array(F.collect_set("token")).alias("t"))
-    two = F.flatten(F.transform("t", lambda x, i: F.transform(
-        F.slice("t", i + 2, F.size("t")), lambda y: F.xxhash64(x, y))))
-    index = contested.filter("not frequent").select("doc_id", "size", "component", "token") \
-        .unionByName(many.select("doc_id", "size", "component", F.explode(two).alias("token")))
-    left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "size", "component"))) for s in "ab")
-    alike = (F.col("component_a") < F.col("component_b")) & (100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
-    across = left.join(right, "token").filter(alike).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    similar(sets, across).write.parquet(f"{folder}/far")
-
-    links = copies.unionByName(near).unionByName(spark.read.parquet(f"{folder}/far"))
+    shared.join(copies.filter("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi") \
+        .write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    prefix_tokens(sets).write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
+
+    links, grouped = copies, entries.withColumn("component", F.col("doc_id"))
+    for step in range(HUB_ROUNDS):
+        similar(sets, nearest_hubs(grouped)).write.parquet(f"{folder}/near-{step}")
+        links = links.unionByName(spark.read.parquet(f"{folder}/near-{step}"))
+        found = connected_components(links).withColumnRenamed("node", "doc_id")
+        grouped = entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    similar(sets, meeting_across(grouped, folder)).write.parquet(f"{folder}/far")
+    links = links.unionByName(spark.read.parquet(f"{folder}/far"))
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     return sizes.join(found, "doc_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
