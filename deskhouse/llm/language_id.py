@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
     like a new one is replaced.
     """
     langs = list(prototypes)
-    matrix = np.array(list(prototypes.values()), np.float32).reshape(len(langs), -1)
+    matrix = np.array(list(prototypes.values()), np.float32).reshape(len(langs), DIMENSIONS)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector_of = TextVectors()

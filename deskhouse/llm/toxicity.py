@@ -27,7 +27,7 @@ from deskhouse.session import new_workspace
 # Letters of other scripts, digits and signs that are written for Latin letters.
 LOOKALIKES = {
     "а": "a", "α": "a", "@": "a", "4": "a", "ѕ": "s", "$": "s", "5": "s", "е": "e", "ε": "e", "3": "e", "і": "i",
-    "ι": "i", "1": "i", "!": "i", "о": "o", "ο": "o", "0": "o", "р": "p", "ρ": "p", "с": "c", "ϲ": "c", "т": "t",
+    "ι": "i", "1": "i", "о": "o", "ο": "o", "0": "o", "р": "p", "ρ": "p", "с": "c", "ϲ": "c", "т": "t",
     "τ": "t", "7": "t", "у": "y", "υ": "u", "х": "x", "χ": "x", "к": "k", "κ": "k", "м": "m", "н": "h", "в": "b",
     "8": "b", "9": "g", "ԁ": "d", "ӏ": "l", "ν": "v", "ո": "n",
 }
