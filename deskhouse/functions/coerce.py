@@ -36,6 +36,8 @@ MDY_RE = rf"^\d{{1,2}}/\d{{1,2}}/{YEAR_RE}$"
 YMD_SLASH_RE = rf"^{YEAR_RE}/\d{{1,2}}/\d{{1,2}}$"
 DMY_DASH_RE = rf"^\d{{1,2}}-\d{{1,2}}-{YEAR_RE}$"
 YMD_RE = rf"^{YEAR_RE}-\d{{2}}-\d{{2}}$"
+# Decimal numbers; type suffixes, hexadecimal digits and NaN, which a cast would take, are no numbers here.
+DECIMAL_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # White space trimmed from raw values: ASCII and the Unicode space characters.
 WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
                "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
@@ -111,8 +113,8 @@ def date_sql(x: str, trimmed: bool = False, lead: str | None = None) -> str:
 
 
 def double_sql(x: str, trimmed: bool = False) -> str:
-    d = f"try_cast({x if trimmed else trim_sql(x)} AS DOUBLE)"
-    return f"CASE WHEN isnan({d}) THEN CAST(NULL AS DOUBLE) ELSE {d} END"
+    t = x if trimmed else trim_sql(x)
+    return f"CASE WHEN CAST({t} AS STRING) RLIKE r'{DECIMAL_RE}' THEN try_cast({t} AS DOUBLE) END"
 
 
 def bigint_sql(x: str, trimmed: bool = False) -> str:

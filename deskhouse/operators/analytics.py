@@ -115,16 +115,16 @@ def ticket_trends(current_tickets: DataFrame, as_of: datetime | str, period: str
         .orderBy("tenant_id", "day"))
 
 
-def table_stats(serving: dict[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def table_stats(serving: dict[str, DataFrame], approximate: bool = False, log2_size: int = 14) -> DataFrame:
     """Per serving table and tenant: row counts, update-time range and distinct ids.
 
-    With ``approximate`` the distinct count is a HyperLogLog++ estimate with
-    relative standard deviation ``rsd``, which needs no exchange of ids.
+    With ``approximate`` the distinct count is the estimate of a sketch of
+    ``2 ** log2_size`` cells, which needs no exchange of ids.
     """
     parts = []
     for name, table in serving.items():
         is_cur = F.col("is_current") if "is_current" in table.columns else F.lit(True)
-        distinct = (F.approx_count_distinct("id", rsd).alias("distinct_ids_approx") if approximate
+        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_size)).alias("distinct_ids_approx") if approximate
                     else F.count_distinct("id").alias("distinct_ids"))
         parts.append(table.groupBy("tenant_id").agg(
             F.count(F.lit(1)).alias("total"), F.count_if(is_cur).cast("bigint").alias("current"),

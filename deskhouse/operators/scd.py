@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskhouse.operators.dedup import pick_max
+from deskhouse.session import new_workspace
 
 KEY = ["tenant_id", "id"]
 # Rows of one key versioned by a single task; larger keys are sliced by time.
@@ -154,12 +155,13 @@ def fix_overlaps(table: DataFrame, as_of: datetime | str) -> DataFrame:
     hash, then the greatest whole row (nulls lowest); of identical copies
     exactly one stays current. The winner per key comes from a partial
     aggregate and is joined back on its row id, so a key with many current
-    rows is never gathered in one task. Row ids come from
-    ``monotonically_increasing_id`` on the input, which is stable when the
-    input is a file scan.
+    rows is never gathered in one task. The rows are
+    written with their ids first, so both sides of that join see the same ids.
     """
     cols = table.columns
-    ided = table.withColumn("_rid", F.monotonically_increasing_id())
+    path = new_workspace(table.sparkSession, "row-ids")
+    table.withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
+    ided = table.sparkSession.read.parquet(path)
     rest = [c for c in cols if c not in KEY + ["effective_start_date", "ingestion_timestamp", "record_hash"]]
     order = F.struct(F.col("effective_start_date"), F.col("ingestion_timestamp"), F.col("record_hash"),
                      F.struct(*[F.col(f"`{c}`") for c in rest]), F.col("_rid"))
@@ -261,7 +263,7 @@ def upsert_type1(target: DataFrame, batch: DataFrame, landed_col: str = "landed_
 
 
 def merge_type2(target: DataFrame, changelog: DataFrame, batch: DataFrame, compare: Sequence[str],
-                broadcast_max: int = 1_000_000, slice_rows: int = SLICE_ROWS) -> tuple[DataFrame, DataFrame]:
+                slice_rows: int = SLICE_ROWS) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of canonical rows into a type 2 table.
 
     Keys touched by the batch are re-versioned from their whole change log
@@ -269,16 +271,13 @@ def merge_type2(target: DataFrame, changelog: DataFrame, batch: DataFrame, compa
     would; untouched keys keep their rows. Returns ``(actions, table)``:
     per batch key ``inserted`` (new key), ``versioned`` (its history
     changed) or ``skipped``, with its version count, and the merged table.
-    The touched-key set is broadcast only when it is at most
-    ``broadcast_max`` keys; larger sets use a shuffled semi join.
     """
     keys = batch.select(*KEY).distinct()
-    keyset = F.broadcast(keys) if keys.count() <= broadcast_max else keys
-    log = changelog.join(keyset, KEY, "left_semi").unionByName(batch.select(*changelog.columns))
+    log = changelog.join(keys, KEY, "left_semi").unionByName(batch.select(*changelog.columns))
     rebuilt = version_history(dedup_replays_latest_landed(log), compare, slice_rows=slice_rows) \
         .select(*target.columns)
-    table = target.join(keyset, KEY, "left_anti").unionByName(rebuilt)
-    before = history_fingerprint(target.join(keyset, KEY, "left_semi")).withColumn("_present", F.lit(True))
+    table = target.join(keys, KEY, "left_anti").unionByName(rebuilt)
+    before = history_fingerprint(target.join(keys, KEY, "left_semi")).withColumn("_present", F.lit(True))
     after = history_fingerprint(rebuilt).withColumnRenamed("_versions", "versions") \
         .withColumnRenamed("_h1", "_a1").withColumnRenamed("_h2", "_a2")
     joined = keys.join(after, KEY, "left").join(before, KEY, "left")

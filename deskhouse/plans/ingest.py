@@ -23,7 +23,6 @@ from deskhouse.session import new_workspace
 from deskhouse.sources import pages as P
 from deskhouse.sources.lake import Lake
 
-BROADCAST_REQUESTS_MAX = 100_000
 _LANDING_COLUMNS = ["tenant_id", "service", "endpoint", "batch_id", "landed_at", "source_file", "page_number"]
 
 
@@ -68,7 +67,7 @@ def enabled_tenant_rows(spark: SparkSession, source_dir: str, tenant: str | None
     else:
         enabled = lake.table("tenant_services").filter(F.coalesce(F.col("enabled"), F.lit(False))) \
             .select("tenant_id", "service").distinct()
-        kept = pages.join(F.broadcast(enabled), ["tenant_id", "service"], "left_semi")
+        kept = pages.join(enabled, ["tenant_id", "service"], "left_semi")
     return kept.select("tenant_id", "service", "endpoint", "page_number", "fetched_at")
 
 
@@ -275,7 +274,7 @@ def latest_batch_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of each tenant's newest landed batch of each raw table."""
     rows = _landed_union(spark, source_dir)
     newest = rows.groupBy("table_name", "tenant_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(F.broadcast(newest), ["table_name", "tenant_id", "batch_id"], "left_semi") \
+    return rows.join(newest, ["table_name", "tenant_id", "batch_id"], "left_semi") \
         .select("tenant_id", "table_name", "batch_id", "source_file", "id")
 
 
@@ -288,18 +287,14 @@ def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw fields the mapping lacks (added) and mapped fields never present (missing)."""
     wh = _wh(spark, source_dir)
     page_keys = (wh.page_records().select("tenant_id", "endpoint", F.explode(F.map_entries("record_map")).alias("kv"))
-                 .filter(F.col("kv.value").isNotNull()).select("tenant_id", "endpoint", F.col("kv.key").alias("field")))
-    parts = [page_keys]
-    for table, raw_name in LANDED_TABLES.items():
-        raw = wh.lake.table(raw_name)
-        record_cols = [c for c in raw.columns if c not in _LANDING_COLUMNS]
-        counts = raw.groupBy("tenant_id", "endpoint").agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in record_cols])
-        stacked = counts.select("tenant_id", "endpoint", F.explode(F.array(*[
-            F.struct(F.lit(c).alias("field"), F.col(f"`{c}`").alias("n")) for c in record_cols])).alias("e"))
-        parts.append(stacked.filter(F.col("e.n") > 0).select("tenant_id", "endpoint", F.col("e.field").alias("field")))
-    present = parts[0]
-    for p in parts[1:]:
-        present = present.unionByName(p)
+                 .select("tenant_id", "endpoint", F.col("kv.key").alias("field")))
+    raw = wh.lake.table(LANDED_TABLES["tickets"])
+    record_cols = [c for c in raw.columns if c not in _LANDING_COLUMNS]
+    counts = raw.groupBy("tenant_id", "endpoint").agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in record_cols])
+    stacked = counts.select("tenant_id", "endpoint", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(f"`{c}`").alias("n")) for c in record_cols])).alias("e"))
+    present = page_keys.unionByName(
+        stacked.filter(F.col("e.n") > 0).select("tenant_id", "endpoint", F.col("e.field").alias("field")))
     mapping = None
     for t in TABLE_NAMES:
         keys = schema_ops.mapping_keys(spark, SPECS[t])
@@ -363,7 +358,7 @@ def incremental_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    joined = rows.join(F.broadcast(marks), ["tenant_id", "table_name"], "left")
+    joined = rows.join(marks, ["tenant_id", "table_name"], "left")
     full = F.col("mark").isNull()
     selected = full | (F.col("last_updated") >= F.col("mark"))
     return joined.groupBy("tenant_id", "table_name").agg(
@@ -401,9 +396,7 @@ def backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
     reqs = windows.select("job_id", "tenant_id", "table_name", "start_date", "end_date", "_size").distinct()
     raw = _landed_union(spark, source_dir).select(
         "table_name", "tenant_id", "id", C.coerce_timestamp("last_updated_text").alias("ts"))
-    # Requests are broadcast only while few; beyond that the join shuffles (AQE splits a hot tenant).
-    side = F.broadcast(reqs) if reqs.count() <= BROADCAST_REQUESTS_MAX else reqs
-    matched = raw.join(side, ["tenant_id", "table_name"]) \
+    matched = raw.join(reqs, ["tenant_id", "table_name"]) \
         .filter((F.col("ts") >= F.col("start_date")) & (F.col("ts") < F.col("end_date")))
     idx = F.floor((F.unix_micros("ts") - F.unix_micros("start_date")) / (F.col("_size") * F.lit(86_400_000_000)))
     counts = matched.groupBy("job_id", idx.cast("int").alias("window_index")).agg(
@@ -497,19 +490,6 @@ GROUP BY 1, 2
 """
 
 
-def paged_source(spark: SparkSession, source_dir: str, parallelism: int = 2) -> DataFrame:
-    """Page every recorded tenant endpoint through the paged API source, replaying recorded responses.
-
-    The targets are the distinct (tenant, service, endpoint) triples of the
-    recorded pages; each is read by ``parallelism`` tasks until an empty page.
-    """
-    from deskhouse.sources import paged_api
-    pages = Lake(spark, source_dir)
-    triples = pages.table("api_pages").select("tenant_id", "service", "endpoint").distinct().collect()
-    targets = [r.asDict() for r in triples]
-    return paged_api.read_targets(spark, targets, "deskhouse.sources.paged_api:recorded_pages",
-                                  parallelism=parallelism, recorded_path=pages.path("api_pages"))
-
 ROUTE_ENDPOINTS_SQL = """
 WITH p AS (SELECT DISTINCT service, endpoint FROM api_pages),
      r AS (SELECT *, CASE WHEN endpoint IN ('company/companies', 'core_company', 'Account') THEN 'companies'
@@ -523,6 +503,7 @@ SELECT service, endpoint, canonical_table,
 FROM r
 """
 
+
 def _duck_timestamp(s: str) -> str:
     """DuckDB expression parsing trimmed raw text ``s`` by the same rules as ``coerce_timestamp``."""
     year = r"(19\d{2}|20\d{2}|2100)"

@@ -74,9 +74,9 @@ def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.table_stats(_serving_all(_wh(spark, source_dir)))
 
 
-def table_stats_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def table_stats_approx(spark: SparkSession, source_dir: str, log2_size: int = 14) -> DataFrame:
     """As ``table_stats`` with a HyperLogLog++ estimate of distinct ids."""
-    return A.table_stats(_serving_all(_wh(spark, source_dir)), approximate=True, rsd=rsd)
+    return A.table_stats(_serving_all(_wh(spark, source_dir)), approximate=True, log2_size=log2_size)
 
 
 def ticket_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def paginate(spark: SparkSession, source_dir: str, page: int = 3, size: int = 20
     """One page of the company list of the tenant with the most companies."""
     companies = _wh(spark, source_dir).serving("companies")
     tenant = A.top_tenant(companies)
-    rows = companies.join(F.broadcast(tenant), "tenant_id", "left_semi")
+    rows = companies.join(tenant, "tenant_id", "left_semi")
     out = A.paginate(rows, [F.col("company_name").asc_nulls_last(), F.col("id").asc()], page, size)
     return out.select("position", "id", "company_name", "total", "total_pages", "has_next", "has_prev")
 

@@ -29,7 +29,7 @@ from deskhouse.sources.pages import batch_of, unwrap_pages
 DEFAULT_AS_OF = datetime.fromisoformat("2025-07-01T00:00:00+00:00")
 
 
-_SHARED: dict[tuple[int, str], "Warehouse"] = {}
+_SHARED: dict[tuple[int, int], "Warehouse"] = {}
 
 
 def write_canonical(df: DataFrame, path: str, by_batch: bool = True) -> None:
@@ -76,8 +76,13 @@ class Warehouse:
 
     @classmethod
     def shared(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """One warehouse per session and source folder, so queries reuse its written tables."""
-        key = (id(spark), source_dir)
+        """One warehouse per session and set of source files, so queries reuse its written tables.
+
+        Files that land later make a new one.
+        """
+        lake = Lake(spark, source_dir)
+        files = [f for t in ("api_pages", *LANDED_TABLES.values()) for f in lake.table(t).inputFiles()]
+        key = (id(spark), hash((source_dir, *sorted(files))))
         if key not in _SHARED:
             _SHARED[key] = cls(spark, source_dir)
         return _SHARED[key]
@@ -90,15 +95,19 @@ class Warehouse:
             self._memo[name] = build()
         return self._memo[name]
 
+    def _read_back(self, written: DataFrame, path: str) -> DataFrame:
+        """The written table with the columns it had, so tenants named by digits stay text and empty tables read."""
+        return self.spark.read.schema(written.schema).parquet(path).select(*written.columns)
+
     # Raw layer -------------------------------------------------------------
 
     def _enabled(self, df: DataFrame) -> DataFrame:
-        """Rows of enabled tenant and service pairs (a small table, broadcast to a semi join)."""
+        """Rows of enabled tenant and service pairs ."""
         if not self.enabled_only:
             return df
         enabled = self.lake.table("tenant_services").filter(F.coalesce(F.col("enabled"), F.lit(False))) \
             .select("tenant_id", "service").distinct()
-        return df.join(F.broadcast(enabled), ["tenant_id", "service"], "left_semi")
+        return df.join(enabled, ["tenant_id", "service"], "left_semi")
 
     def page_records(self) -> DataFrame:
         """Records of all successful recorded pages, parsed once (``record`` text and ``record_map``)."""
@@ -127,8 +136,9 @@ class Warehouse:
                                                         batch_of(F.col("fetched_at"))))
             stamped = canon.stamp(canon.union_sources(parts), spec, ts_lit(self.run_time))
             path = self._path("canonical", table)
-            write_canonical(stamped.withColumn("missing", canon.missing_required(spec)), path, by_batch=False)
-            return self.spark.read.parquet(path)
+            checked = stamped.withColumn("missing", canon.missing_required(spec))
+            write_canonical(checked, path, by_batch=False)
+            return self._read_back(checked, path)
         return self._once(f"mapped:{table}", build)
 
     def canonical(self, table: str) -> DataFrame:
@@ -160,7 +170,7 @@ class Warehouse:
                 df = newest_per_key_type1(self.canonical(table)).select(*[c for c, _ in spec.serving_columns])
             path = self._path("serving", table)
             write_serving(df, path)
-            return self.spark.read.parquet(path).select(*[c for c, _ in spec.serving_columns])
+            return self._read_back(df, path).select(*[c for c, _ in spec.serving_columns])
         return self._once(f"serving:{table}", build)
 
     def _history(self, table: str) -> DataFrame:

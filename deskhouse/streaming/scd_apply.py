@@ -18,6 +18,7 @@ The work per batch grows with the parts it touches, not with the table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,6 @@ from deskhouse.plans.warehouse import change_columns
 from deskhouse.sources.lake import SCHEMAS
 from deskhouse.streaming.canonicalize import map_batch
 
-BROADCAST_KEYS_MAX = 1_000_000
 # Hash buckets of ticket ids within a tenant: the unit a batch rewrites.
 BUCKETS = 4
 
@@ -39,7 +39,9 @@ def _bucket() -> F.Column:
 def _published(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/published")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -79,19 +81,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
      .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(f"{root}/changelog"))
     changelog = spark.read.parquet(f"{root}/changelog")
     keys = rows.select("tenant_id", "id").distinct()
-    keyset = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS_MAX else keys
-    rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog.join(keyset, ["tenant_id", "id"],
+    rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog.join(keys, ["tenant_id", "id"],
                                                                                  "left_semi")),
                                   change_columns(spec), slice_rows=slice_rows).select(*cols)
     parts = keys.select("tenant_id", _bucket().alias("bucket")).distinct()
     old_paths = _part_paths(spark, root, parts)
     fresh = rebuilt.withColumn("bucket", _bucket())
     if old_paths:
-        kept = _read_parts(spark, root, old_paths).join(keyset, ["tenant_id", "id"], "left_anti")
+        kept = _read_parts(spark, root, old_paths).join(keys, ["tenant_id", "id"], "left_anti")
         fresh = kept.select(*cols, "bucket").unionByName(fresh)
-    (fresh.repartition("tenant_id", "bucket").write.mode("overwrite")
-     .partitionBy("tenant_id", "bucket").parquet(f"{root}/snapshots/batch={batch_id}"))
-    parts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/published")
+    snapshot = f"{root}/snapshots/batch={batch_id}"
+    fresh.repartition("tenant_id", "bucket").write.mode("overwrite").partitionBy("tenant_id", "bucket").parquet(snapshot)
+    # A part whose tickets all lack an update time has no rows and no folder.
+    written = spark.read.schema("status string, tenant_id string, bucket int").parquet(snapshot)
+    written.select("tenant_id", "bucket").distinct().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/published")
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,

@@ -99,3 +99,10 @@ def test_coerce_flags(spark, raw, value, failed):
 ])
 def test_normalize_datetime(spark, raw, expected):
     assert _one(spark, C.normalize_datetime("v"), raw) == expected
+
+
+def test_number_like_text_is_not_a_number(spark):
+    from deskhouse.functions.coerce import double_sql
+    texts = ["12d", "3f", "0x1p3", "NaN", "Infinity", " 1.5e3 ", "-.5", "7."]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string").selectExpr("i", f"{double_sql('x')} AS d")
+    assert [r.d for r in sorted(rows.collect())] == [None] * 5 + [1500.0, -0.5, 7.0]

@@ -102,3 +102,11 @@ def test_history_invariants(served):
         ends = list(g["effective_end_date"])
         starts = list(g["effective_start_date"])
         assert all(ends[i] == starts[i + 1] for i in range(len(g) - 1)) and pd.isna(ends[-1])
+
+
+def test_approximate_distinct_counts_stay_within_five_percent(spark):
+    from deskhouse.operators.analytics import table_stats
+    rows = spark.range(200_000).selectExpr("concat('t', id % 200) AS tenant_id", "cast(id AS string) AS id",
+                                           "current_timestamp() AS last_updated")
+    found = table_stats({"tickets": rows}, approximate=True).collect()
+    assert len(found) == 200 and all(abs(r.distinct_ids_approx - 1000) <= 50 for r in found)
