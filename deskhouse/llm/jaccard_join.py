@@ -1,15 +1,17 @@
 """Exact Jaccard self-join of documents on word shingles, by token-combination prefixes.
 
-Shingles are hashed to tokens. One shuffle of packed tokens counts in how many
-documents each occurs, and only those of two or more documents go back to their
-documents; a document with too few of them has no partner and is done. Tokens
-are ordered from rare to frequent. The first tokens of two similar documents
-have two in common, if these prefixes are long enough.
+Shingles are hashed to tokens, and documents with equal sets become one. One
+shuffle of packed tokens counts in how many sets each occurs, and only those of
+two or more sets go back to theirs; a set with too few of them has no partner
+and is done. Tokens are ordered from rare to frequent. The first tokens of two
+similar sets have several in common, if these prefixes are long enough.
 
 Large groups of near copies are joined first: every document is compared with
 the one document that most of its prefix tokens name. What is left are tokens
 whose documents still lie in several groups. The rare of these are indexed one
-by one and the frequent ones in pairs, and all documents that meet there across
+by one. The frequent ones fall into classes, whose number grows with the size
+of the set, and are indexed in pairs of one class: prefixes are so long that
+two similar sets share such a pair. All documents that meet in this index across
 groups are compared.
 """
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.llm.components import connected_components
@@ -32,6 +34,8 @@ PERCENT = 75
 GROUP_TOKENS = 2_000_000
 #: Groups of documents beyond which a token counts as frequent.
 FREQUENT = 16
+#: A set whose size has this many binary digits has one class of frequent tokens; each further digit doubles them.
+CLASS_BITS = 4
 #: Rounds in which every document is compared with one other before all that are left meet.
 HUB_ROUNDS = 1
 
@@ -79,31 +83,42 @@ def shingle_hashes(text: str | bytes | None) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def shingle_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_shingles`` of every row of ``doc_id`` and ``text``."""
+def _set_key(tokens: np.ndarray) -> int:
+    """One signed 64-bit hash of a whole set, the same for equal sets."""
+    total = _mix(tokens ^ np.uint64(0xA0761D6478BD642F)).sum(dtype=np.uint64, keepdims=True)
+    return int(_mix(total + np.uint64(len(tokens))).astype(np.int64)[0])
+
+
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for text in texts:
+        yield shingle_hashes(text.as_buffer().to_pybytes() if text.is_valid else None)
+
+
+def set_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_key``, a hash of all shingles, of every row of ``doc_id`` and ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [len(shingle_hashes(t.as_buffer().to_pybytes() if t.is_valid else None)) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], ["doc_id", "n_shingles"])
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long")
+            found = [(len(tokens), _set_key(tokens)) for tokens in _sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())],
+                ["doc_id", "n_shingles", "set_key"])
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long, set_key long")
 
 
 def packed_tokens(docs: DataFrame, groups: int) -> DataFrame:
-    """Tokens of all documents, dealt to groups by hash and packed per task batch.
+    """Tokens of all different sets, dealt to groups by hash and packed per task batch.
 
-    A row holds for one group ``ids`` and ``sizes`` of some documents and, for
-    each token, its low 32 bits in ``tokens`` and the place of its document in
-    ``owners``.
+    A row holds for one group the ``keys`` of some sets and, for each token,
+    its low 32 bits in ``tokens`` and the place of its set in ``owners``.
+    Equal sets of a batch are packed once.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "ids", "sizes", "tokens", "owners"]
         for batch in batches:
-            sets = [shingle_hashes(t.as_buffer().to_pybytes() if t.is_valid else None) for t in batch.column(1)]
-            sizes = np.array([len(s) for s in sets], np.uint32)
-            if not sizes.sum():
+            sets = {_set_key(tokens): tokens for tokens in _sets(batch.column(1)) if len(tokens)}
+            if not sets:
                 continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
+            keys, tokens = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
+            owners = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(t) for t in sets.values()])
             part = ((tokens >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             bounds = np.searchsorted(part[order], np.arange(groups + 1))
@@ -113,52 +128,71 @@ def packed_tokens(docs: DataFrame, groups: int) -> DataFrame:
                 kind = np.uint16 if len(used) < 65536 else np.uint32
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(g)], pa.int64())] + [pa.array([x.tobytes()], pa.binary()) for x in (
-                        ids[used], sizes[used], tokens[own].astype(np.uint32), places.astype(kind))], names)
+                        keys[used], tokens[own].astype(np.uint32), places.astype(kind))],
+                    ["part", "keys", "tokens", "owners"])
     return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()) \
-        .mapInArrow(deal, "part long, ids binary, sizes binary, tokens binary, owners binary")
+        .mapInArrow(deal, "part long, keys binary, tokens binary, owners binary")
 
 
 def _repeated(key: tuple, table: pa.Table) -> pa.Table:
-    """For each document of a group of tokens, those that other documents have too, with their counts."""
-    ids, sizes, tokens, owners, offset = [], [], [], [], 0
-    for i, s, t, o in zip(*(table.column(c).to_pylist() for c in ("ids", "sizes", "tokens", "owners"))):
-        ids.append(np.frombuffer(i, np.int64))
-        sizes.append(np.frombuffer(s, np.uint32))
+    """For each set of a group of tokens, those that other sets have too, with their counts."""
+    keys, tokens, owners, offset = [], [], [], 0
+    for k, t, o in zip(*(table.column(c).to_pylist() for c in ("keys", "tokens", "owners"))):
+        keys.append(np.frombuffer(k, np.int64))
         tokens.append(np.frombuffer(t, np.uint32))
         owners.append(np.frombuffer(o, np.uint16 if len(o) == len(t) // 2 else np.uint32).astype(np.int64) + offset)
-        offset += len(ids[-1])
-    ids, sizes, tokens, owners = map(np.concatenate, (ids, sizes, tokens, owners))
-    values, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        offset += len(keys[-1])
+    keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+    # Equal sets of different batches are one from here on.
+    owned = np.unique(np.concatenate(tokens).astype(np.uint64) << np.uint64(32)
+                      | places[np.concatenate(owners)].astype(np.uint64))
+    tokens, owners = owned >> np.uint64(32), (owned & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    _, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     keep = np.flatnonzero(counts[places] > 1)
     keep = keep[np.argsort(owners[keep], kind="stable")]
     used, starts = np.unique(owners[keep], return_index=True)
     full = (np.int64(key[0].as_py()) << np.int64(32)) | tokens[keep].astype(np.int64)
     lists = lambda v, kind: pa.ListArray.from_arrays(pa.array(np.append(starts, len(keep)), pa.int32()), pa.array(v, kind))
-    return pa.table({"doc_id": ids[used], "size": sizes[used].astype(np.int64), "counts": lists(
-        counts[places[keep]].astype(np.int32), pa.int32()), "tokens": lists(full, pa.int64())})
+    return pa.table({"set_key": keys[used], "counts": lists(counts[places[keep]].astype(np.int32), pa.int32()),
+                     "tokens": lists(full, pa.int64())})
 
 
-def shared_tokens(docs: DataFrame, groups: int) -> DataFrame:
-    """Documents that may have a partner: ``doc_id``, ``size`` and ``tokens``, those of several documents, rare first."""
+def shared_tokens(docs: DataFrame, first: DataFrame, groups: int) -> DataFrame:
+    """Sets that may have a partner: ``doc_id``, ``size`` and ``tokens``, those of several sets, rare first.
+
+    ``first`` names the document and the size of every ``set_key``.
+    """
     parts = packed_tokens(docs, groups).groupBy("part").applyInArrow(
-        _repeated, "doc_id long, size long, counts array<int>, tokens array<long>")
-    zipped = F.arrays_zip("counts", "tokens")
-    whole = parts.groupBy("doc_id", "size").agg(F.flatten(F.collect_list(zipped)).alias("pairs"))
-    return whole.filter(100 * F.size("pairs") >= PERCENT * F.col("size")) \
+        _repeated, "set_key long, counts array<int>, tokens array<long>")
+    whole = parts.groupBy("set_key").agg(F.flatten(F.collect_list(F.arrays_zip("counts", "tokens"))).alias("pairs"))
+    return whole.join(first, "set_key").filter(100 * F.size("pairs") >= PERCENT * F.col("size")) \
         .select("doc_id", "size", F.transform(F.sort_array("pairs"), lambda p: p["tokens"]).alias("tokens"))
 
 
+def _classes(size: Column) -> Column:
+    """Classes that the frequent tokens of a set of this size fall into: a power of two that grows with the size."""
+    return F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(size.cast("long"))) - CLASS_BITS, F.lit(0)))
+
+
+def _least_partner(size: Column) -> Column:
+    """The size of the smallest set that a set of this size can be similar to."""
+    return F.ceil(size * PERCENT / 100)
+
+
 def prefix_tokens(sets: DataFrame) -> DataFrame:
-    """The first tokens of every set, of which two similar sets share two, as ``doc_id``, ``size``, ``token`` and ``most``.
+    """The first tokens of every set, as ``doc_id``, ``size``, ``token`` and ``most``.
 
-    Tokens that a document has alone come first in the order and are left out.
-    ``most`` limits what two sets can share if the token is among the first two
-    that they do: both and everything after it.
+    Two similar sets share one token more there than they have classes, so two
+    of these are in the same class. Tokens that a document has alone come first
+    in the order and are left out. ``most`` limits what two sets can share if
+    the token is among these first ones: all of them and everything after it.
     """
-    length = F.size("tokens") - F.ceil(F.col("size") * PERCENT / 100) + 2
+    classes = _classes(F.col("size"))
+    length = F.size("tokens") - _least_partner(F.col("size")) + classes + 1
     first = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
     return sets.select("doc_id", "size", F.size("tokens").alias("known"), F.posexplode(first).alias("place", "token")) \
-        .select("doc_id", "size", "token", (F.col("known") - F.col("place") + 1).alias("most"))
+        .select("doc_id", "size", "token",
+                F.least("known", (F.col("known") - F.col("place") + classes).cast("int")).alias("most"))
 
 
 def similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -185,18 +219,24 @@ def nearest_hubs(grouped: DataFrame) -> DataFrame:
 
 
 def meeting_across(grouped: DataFrame, folder: str) -> DataFrame:
-    """All pairs of documents of different groups that share a rare token or two frequent ones."""
+    """All pairs of documents of different groups that share a rare token or two frequent ones of a class.
+
+    Classes of a smaller number are unions of those of a larger one, so two
+    frequent tokens that are together for the larger set are so for the smaller.
+    """
     spread = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.approx_count_distinct("component").alias("groups")).filter("low < high")
     grouped.join(spread.select("token", (F.col("groups") > FREQUENT).alias("frequent")), "token") \
         .write.parquet(f"{folder}/contested")
     contested = grouped.sparkSession.read.parquet(f"{folder}/contested")
     document = ["doc_id", "size", "component"]
-    # Tokens of a document in order: what can follow them falls.
-    many = contested.filter("frequent").groupBy(*document) \
-        .agg(F.sort_array(F.collect_list(F.struct("most", "token")), asc=False).alias("t"))
+    # Tokens of a class in order: what can follow them falls.
+    own_class = F.pmod(F.xxhash64("token"), _classes(_least_partner(F.col("size"))))
+    many = contested.filter("frequent").groupBy(*document, own_class.alias("class")) \
+        .agg(F.sort_array(F.collect_list(F.struct("most", "token")), asc=False).alias("t")).filter(F.size("t") > 1)
     two = F.flatten(F.transform("t", lambda x, i: F.transform(F.slice("t", i + 2, F.size("t")), lambda y: F.struct(
-        F.xxhash64(x["token"], y["token"]).alias("token"), y["most"].alias("most")))))
+        F.xxhash64(F.least(x["token"], y["token"]), F.greatest(x["token"], y["token"])).alias("token"),
+        y["most"].alias("most")))))
     index = contested.filter("not frequent").select(*document, "token", "most") \
         .unionByName(many.select(*document, F.inline(two)))
     left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in [*document, "most"])) for s in "ab")
@@ -215,22 +255,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     a null id keeps its row and a null component. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "jaccard")
-    shingle_counts(docs).write.parquet(f"{folder}/sizes")
+    set_sizes(docs).write.parquet(f"{folder}/sizes")
     sizes = spark.read.parquet(f"{folder}/sizes")
     groups = 12 + (sizes.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_TOKENS
-    shared_tokens(docs, int(groups)).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-
-    # Equal sets become one, so that copies cost nothing further on. A set with a token of its own has no copy.
-    same = F.struct("size", F.xxhash64("tokens"), F.hash("tokens"), F.when(F.size("tokens") < F.col("size"), F.col("doc_id")))
-    shared.select("doc_id", same.alias("same")).write.parquet(f"{folder}/keys")
-    keys = spark.read.parquet(f"{folder}/keys")
-    first = keys.groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = keys.join(first, "same").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+
+    # Equal sets become one, that of the smallest id, so that copies cost nothing further on.
+    worded = sizes.filter("doc_id is not null and n_shingles > 0")
+    first = worded.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    first.write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    copies = worded.select(F.col("doc_id").alias("a"), "set_key") \
+        .join(first.select("set_key", F.col("doc_id").alias("b")), "set_key").select("a", "b").filter("a != b")
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    shared.join(copies.filter("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi") \
-        .write.parquet(f"{folder}/sets")
+    shared_tokens(docs, first, int(groups)).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     prefix_tokens(sets).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
