@@ -174,7 +174,7 @@ def conversion_failed(x: str, value_sql: str) -> Column:
 def number_failed(x: str) -> Column:
     """True when trimmed non-blank text is not a number (NaN counts as a number)."""
     t = trim_sql(x)
-    return F.expr(f"coalesce({t} <> '' AND try_cast({t} AS DOUBLE) IS NULL, false)")
+    return F.expr(f"coalesce({t} <> '' AND lower({t}) <> 'nan' AND ({double_sql(t, True)}) IS NULL, false)")
 
 
 def flag_failed(x: str) -> Column:

@@ -77,6 +77,12 @@ def test_coerce_numbers(spark, raw, as_double, as_bigint, failed):
     assert (row[0], row[1], row[2]) == (as_double, as_bigint, failed)
 
 
+@pytest.mark.parametrize("raw", ["12d", "3f", "0x1p3"])
+def test_numbers_with_suffixes_fail(spark, raw):
+    row = spark.createDataFrame([(raw,)], "v string").select(C.coerce_double("v"), C.number_failed("v")).first()
+    assert (row[0], row[1]) == (None, True)
+
+
 @pytest.mark.parametrize("raw,value,failed", [
     ("ON", True, False), ("no", False, False), (" Yes ", True, False), ("0", False, False),
     ("maybe", None, True), ("", None, False), (None, None, False), ("y", None, True),
