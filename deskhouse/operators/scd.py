@@ -1,10 +1,10 @@
 """Type 2 history: build, merge, validate, repair, purge and query versions.
 
-``version_history`` turns a change log into adjoining validity intervals.
-Ordinary keys are versioned with one window pass per key. A key with more
-rows than ``slice_rows`` is split into time slices that are versioned in
-parallel; slice boundaries are stitched with small per-slice summaries, so
-no task ever holds a whole hot key.
+``version_history`` turns a change log into adjoining validity intervals. The
+log is cut into ranges by key and update time, each range is versioned by
+itself, and keys cut by a border are stitched with one small summary per range.
+No task holds a whole key, however many changes it has and however close
+together they are.
 """
 
 from __future__ import annotations
@@ -19,10 +19,6 @@ from deskhouse.operators.dedup import pick_max
 from deskhouse.session import new_workspace
 
 KEY = ["tenant_id", "id"]
-# Rows of one key versioned by a single task; larger keys are sliced by time.
-SLICE_ROWS = 1_000_000
-# Upper bound on the hot-key list broadcast to the slicer (a few MB at most).
-MAX_HOT_KEYS = 100_000
 # Closed versions older than this many months before the start of as_of's month are purged.
 RETENTION_MONTHS = 84
 
@@ -37,58 +33,56 @@ def ts_lit(value: datetime | str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], order: str, slice_rows: int,
-              max_hot_keys: int) -> DataFrame:
-    """Keys with more than ``slice_rows`` rows, with a slice width per key.
+def _write_pieces(rows: DataFrame, compare: Sequence[str], keys: Sequence[str], order: str,
+                  pieces: int | None) -> DataFrame:
+    """Version each range of the sorted change log by itself and write the result once.
 
-    At most ``max_hot_keys`` keys are returned (the largest), which bounds
-    the size of this table before it is broadcast.
+    Rows are range-partitioned by key and ``order``, so a key with very many
+    rows is spread over several ranges. Of each key's rows in a range the
+    first is kept, and those that differ from the row before. ``_n`` numbers
+    them and ``_next`` is the following kept row's ``order``.
     """
-    stats = (rows.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.min(F.unix_micros(F.col(order))).alias("_lo"),
-                  F.max(F.unix_micros(F.col(order))).alias("_hi"))
-             .filter(F.col("_n") > slice_rows)
-             .orderBy(F.desc("_n"))
-             .limit(max_hot_keys))
-    slices = F.ceil(F.col("_n") / F.lit(slice_rows))
-    return stats.select(*keys, "_lo", (F.floor((F.col("_hi") - F.col("_lo")) / slices) + 1).alias("_width"))
-
-
-def _version_plain(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(order))
-    prev = F.lag("_fp").over(w)
-    kept = rows.withColumn("_keep", (F.row_number().over(w) == 1) | ~prev.eqNullSafe(F.col("_fp"))) \
-        .filter("_keep")
-    return (kept.withColumn("effective_end_date", F.lead(F.col(order)).over(w))
-            .withColumn("record_version", F.row_number().over(w).cast("int")))
-
-
-def _version_sliced(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    sk = list(keys) + ["_slice"]
-    ws = Window.partitionBy(*sk).orderBy(F.col(order))
-    wk = Window.partitionBy(*keys).orderBy("_slice")
-    # The last fingerprint of the previous non-empty slice opens each slice.
-    slice_last = rows.groupBy(*sk).agg(F.max_by("_fp", F.col(order)).alias("_last_fp"))
-    slice_prev = slice_last.select(*sk, F.lag("_last_fp").over(wk).alias("_prev_fp"))
-    joined = rows.join(slice_prev, sk)
-    prev = F.when(F.row_number().over(ws) == 1, F.col("_prev_fp")).otherwise(F.lag("_fp").over(ws))
-    kept = joined.withColumn("_keep", prev.isNull() | ~prev.eqNullSafe(F.col("_fp"))) \
-        .filter("_keep").drop("_prev_fp")
-    # Versions before each slice, and the first kept start of the next slice.
-    slice_kept = kept.groupBy(*sk).agg(F.count(F.lit(1)).alias("_k"), F.min(order).alias("_first"))
-    slice_kept = slice_kept.select(
-        *sk, F.coalesce(F.sum("_k").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.lead("_first").over(wk).alias("_next_first"))
-    kept = kept.join(slice_kept, sk)
-    return (kept.withColumn("effective_end_date", F.coalesce(F.lead(F.col(order)).over(ws), F.col("_next_first")))
-            .withColumn("record_version", (F.col("_off") + F.row_number().over(ws)).cast("int"))
-            .drop("_off", "_next_first"))
+    bounds = ([pieces] if pieces else []) + [*keys, order]
+    piece = Window.partitionBy("_piece", *keys).orderBy(order)
+    fingerprint = F.struct(*[F.col(f"`{c}`") for c in compare])
+    kept = (rows.repartitionByRange(*bounds).withColumn("_piece", F.spark_partition_id())
+            .withColumn("_fp", fingerprint)
+            .withColumn("_opens", F.row_number().over(piece) == 1)
+            .withColumn("_same", F.lag("_fp").over(piece).eqNullSafe(F.col("_fp")))
+            .filter(F.col("_opens") | ~F.col("_same")).drop("_fp", "_opens", "_same")
+            .withColumn("_n", F.row_number().over(piece))
+            .withColumn("_next", F.lead(order).over(piece)))
+    path = new_workspace(rows.sparkSession, "history")
+    kept.write.parquet(path)
+    return rows.sparkSession.read.schema(kept.schema).parquet(path)
+
+
+def _stitches(log: DataFrame, compare: Sequence[str], keys: Sequence[str], order: str) -> DataFrame:
+    """What each piece of a key must know of the key's other pieces, for keys cut by a range border.
+
+    ``_repeats`` tells that the piece's first row equals the last row before
+    it, ``_before`` counts the versions of earlier pieces, and ``_after`` is
+    the first start in later ones. Only the first and last key of a range can
+    be cut, so there are at most two rows per range.
+    """
+    cut = log.select(*keys, "_piece").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_pieces")) \
+        .filter("_pieces > 1")
+    fingerprint = F.struct(*[F.col(f"`{c}`") for c in compare])
+    ends = log.join(cut, list(keys), "left_semi").groupBy(*keys, "_piece").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_start"), F.min_by("_next", order).alias("_second"),
+        F.min_by(fingerprint, order).alias("_first_fp"), F.max_by(fingerprint, order).alias("_last_fp"))
+    by_key = Window.partitionBy(*keys).orderBy("_piece")
+    linked = ends.withColumn("_repeats", (F.row_number().over(by_key) > 1)
+                             & F.lag("_last_fp").over(by_key).eqNullSafe(F.col("_first_fp")))
+    versions = F.col("_rows") - F.col("_repeats").cast("int")
+    start = F.when(F.col("_repeats"), F.col("_second")).otherwise(F.col("_start"))
+    earlier, later = by_key.rowsBetween(Window.unboundedPreceding, -1), by_key.rowsBetween(1, Window.unboundedFollowing)
+    return linked.select(*keys, "_piece", "_repeats", F.coalesce(F.sum(versions).over(earlier), F.lit(0)).alias("_before"),
+                         F.first(start, ignorenulls=True).over(later).alias("_after"))
 
 
 def version_history(rows: DataFrame, compare: Sequence[str], keys: Sequence[str] = KEY,
-                    order: str = "last_updated", slice_rows: int = SLICE_ROWS,
-                    max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                    order: str = "last_updated", pieces: int | None = None) -> DataFrame:
     """Adjoining validity intervals from a change log with one row per key and ``order``.
 
     A row whose ``compare`` columns equal the previous row's (null equals
@@ -96,19 +90,22 @@ def version_history(rows: DataFrame, compare: Sequence[str], keys: Sequence[str]
     and ends where the next kept row starts; only the last is current.
     Versions are numbered 1, 2, ... The result depends only on the set of
     rows, so late rows split intervals as if they had arrived in order.
+    Keys and ``order`` are never null.
+
+    ``pieces`` is the number of ranges the sorted log is cut into, by default
+    the session's shuffle partitions. It changes the work's spread, not the
+    result.
     """
-    fp = rows.withColumn("_fp", F.struct(*[F.col(f"`{c}`") for c in compare]))
-    hot = _hot_keys(fp, keys, order, slice_rows, max_hot_keys)
-    tagged = fp.join(F.broadcast(hot), list(keys), "left")
-    plain = _version_plain(tagged.filter(F.col("_width").isNull()).drop("_lo", "_width"), keys, order)
-    sliced_in = (tagged.filter(F.col("_width").isNotNull())
-                 .withColumn("_slice", F.floor((F.unix_micros(F.col(order)) - F.col("_lo")) / F.col("_width")))
-                 .drop("_lo", "_width"))
-    sliced = _version_sliced(sliced_in, keys, order).drop("_slice")
-    out = plain.unionByName(sliced)
-    return (out.withColumn("effective_start_date", F.col(order))
+    log = _write_pieces(rows, compare, keys, order, pieces)
+    # Two rows per range at most, so the broadcast is bounded by the number of partitions.
+    joined = log.join(F.broadcast(_stitches(log, compare, keys, order)), [*keys, "_piece"], "left")
+    repeats = F.coalesce("_repeats", F.lit(False))
+    return (joined.filter(~(repeats & (F.col("_n") == 1)))
+            .withColumn("effective_start_date", F.col(order))
+            .withColumn("effective_end_date", F.coalesce("_next", "_after"))
             .withColumn("is_current", F.col("effective_end_date").isNull())
-            .drop("_fp", "_keep"))
+            .withColumn("record_version", (F.col("_n") - repeats.cast("int") + F.coalesce("_before", F.lit(0))).cast("int"))
+            .select(*rows.columns, "effective_start_date", "effective_end_date", "is_current", "record_version"))
 
 
 def dedup_replays_latest_landed(rows: DataFrame, landed_col: str = "landed_at") -> DataFrame:
@@ -263,7 +260,7 @@ def upsert_type1(target: DataFrame, batch: DataFrame, landed_col: str = "landed_
 
 
 def merge_type2(target: DataFrame, changelog: DataFrame, batch: DataFrame, compare: Sequence[str],
-                slice_rows: int = SLICE_ROWS) -> tuple[DataFrame, DataFrame]:
+                ) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of canonical rows into a type 2 table.
 
     Keys touched by the batch are re-versioned from their whole change log
@@ -274,7 +271,7 @@ def merge_type2(target: DataFrame, changelog: DataFrame, batch: DataFrame, compa
     """
     keys = batch.select(*KEY).distinct()
     log = changelog.join(keys, KEY, "left_semi").unionByName(batch.select(*changelog.columns))
-    rebuilt = version_history(dedup_replays_latest_landed(log), compare, slice_rows=slice_rows) \
+    rebuilt = version_history(dedup_replays_latest_landed(log), compare) \
         .select(*target.columns)
     table = target.join(keys, KEY, "left_anti").unionByName(rebuilt)
     before = history_fingerprint(target.join(keys, KEY, "left_semi")).withColumn("_present", F.lit(True))

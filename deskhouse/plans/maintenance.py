@@ -36,13 +36,13 @@ def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedup.latest_per_key(_versions(spark, source_dir))
 
 
-def scd2_history(spark: SparkSession, source_dir: str, slice_rows: int = scd.SLICE_ROWS) -> DataFrame:
+def scd2_history(spark: SparkSession, source_dir: str, pieces: int | None = None) -> DataFrame:
     """Rebuild adjoining intervals from the table as a change log, ignoring its SCD columns."""
     versions = _versions(spark, source_dir)
     cols = versions.columns
     rows = dedup.replay_dedup(versions).drop("effective_start_date", "effective_end_date", "is_current",
                                              "record_version")
-    return scd.version_history(rows, HISTORY_TRACKED, slice_rows=slice_rows).select(*cols)
+    return scd.version_history(rows, HISTORY_TRACKED, pieces=pieces).select(*cols)
 
 
 def scd2_validate(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

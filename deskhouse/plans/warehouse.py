@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.operators import canonical as canon
 from deskhouse.operators.dedup import newest_per_key_type1
-from deskhouse.operators.scd import SLICE_ROWS, dedup_replays_latest_landed, ts_lit, version_history
+from deskhouse.operators.scd import dedup_replays_latest_landed, ts_lit, version_history
 from deskhouse.plans.mappings import LANDED_TABLES, SPECS, TABLE_NAMES, TableSpec
 from deskhouse.session import new_workspace
 from deskhouse.sources.lake import Lake
@@ -35,11 +35,11 @@ _SHARED: dict[tuple[int, int], "Warehouse"] = {}
 def write_canonical(df: DataFrame, path: str, by_batch: bool = True) -> None:
     """Write canonical rows partitioned by tenant and, by default, by batch.
 
-    Rows are spread over tasks by ``(tenant_id, batch_id)``, so one large
-    tenant is written in parallel. Without ``by_batch`` the batch stays a
+    Rows are spread over tasks by ranges of tenant, batch and id, so one large
+    batch is written in parallel. Without ``by_batch`` the batch stays a
     column, clustered within each file: the layout for many small batches.
     """
-    staged = df.repartition("tenant_id", "batch_id").sortWithinPartitions("batch_id")
+    staged = df.repartitionByRange("tenant_id", "batch_id", "id").sortWithinPartitions("tenant_id", "batch_id")
     keys = ["tenant_id", "batch_id"] if by_batch else ["tenant_id"]
     staged.write.mode("overwrite").partitionBy(*keys).parquet(path)
 
@@ -47,10 +47,11 @@ def write_canonical(df: DataFrame, path: str, by_batch: bool = True) -> None:
 def write_serving(df: DataFrame, path: str) -> None:
     """Write a serving table partitioned by tenant, rows sorted by id and update time.
 
-    Rows are spread by ``(tenant_id, id)``, so a large tenant is written by
-    many tasks, and sorted within each task for Parquet min/max skipping.
+    Rows are spread by ranges of that order, so a large tenant, or one ticket
+    with very many versions, is written by several tasks and every file covers
+    a narrow range for Parquet min/max skipping.
     """
-    (df.repartition("tenant_id", "id").sortWithinPartitions("tenant_id", "id", "last_updated")
+    (df.repartitionByRange("tenant_id", "id", "last_updated").sortWithinPartitions("tenant_id", "id", "last_updated")
      .write.mode("overwrite").partitionBy("tenant_id").parquet(path))
 
 
@@ -64,14 +65,13 @@ class Warehouse:
     """Canonical and serving tables of every tenant, built from one source folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, workspace: str | None = None,
-                 run_time: datetime | None = None, slice_rows: int = SLICE_ROWS, enabled_only: bool = False):
+                 run_time: datetime | None = None, enabled_only: bool = False):
         self.spark = spark
         self.enabled_only = enabled_only
         self.source_dir = source_dir
         self.lake = Lake(spark, source_dir)
         self.workspace = workspace or new_workspace(spark, "warehouse")
         self.run_time = run_time or datetime.now().astimezone()
-        self.slice_rows = slice_rows
         self._memo: dict[str, DataFrame] = {}
 
     @classmethod
@@ -176,8 +176,7 @@ class Warehouse:
     def _history(self, table: str) -> DataFrame:
         spec = SPECS[table]
         rows = dedup_replays_latest_landed(self.canonical(table))
-        return version_history(rows, change_columns(spec), slice_rows=self.slice_rows) \
-            .select(*[c for c, _ in spec.serving_columns])
+        return version_history(rows, change_columns(spec)).select(*[c for c, _ in spec.serving_columns])
 
     def build(self, tables: list[str] | None = None, threads: int = 4) -> None:
         """Write the canonical and serving tables of ``tables`` as concurrent Spark jobs.

@@ -68,8 +68,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_parts(spark, root, paths).drop("bucket") if paths else None
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-                slice_rows: int = scd.SLICE_ROWS) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Apply one batch of landed ticket rows to the serving table under ``root``."""
     log = _published(spark, root)
     if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
@@ -83,7 +82,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     keys = rows.select("tenant_id", "id").distinct()
     rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog.join(keys, ["tenant_id", "id"],
                                                                                  "left_semi")),
-                                  change_columns(spec), slice_rows=slice_rows).select(*cols)
+                                  change_columns(spec)).select(*cols)
     parts = keys.select("tenant_id", _bucket().alias("bucket")).distinct()
     old_paths = _part_paths(spark, root, parts)
     fresh = rebuilt.withColumn("bucket", _bucket())
@@ -91,20 +90,21 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         kept = _read_parts(spark, root, old_paths).join(keys, ["tenant_id", "id"], "left_anti")
         fresh = kept.select(*cols, "bucket").unionByName(fresh)
     snapshot = f"{root}/snapshots/batch={batch_id}"
-    fresh.repartition("tenant_id", "bucket").write.mode("overwrite").partitionBy("tenant_id", "bucket").parquet(snapshot)
+    (fresh.repartitionByRange("tenant_id", "bucket", "id", "last_updated").write.mode("overwrite")
+     .partitionBy("tenant_id", "bucket").parquet(snapshot))
     # A part whose tickets all lack an update time has no rows and no folder.
     written = spark.read.schema("status string, tenant_id string, bucket int").parquet(snapshot)
     written.select("tenant_id", "bucket").distinct().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/published")
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, slice_rows: int = scd.SLICE_ROWS):
+          max_files_per_trigger: int | None = None):
     """Start the stream over landed ticket files; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(SCHEMAS["cw_ticket_records"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
-    return (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, root, slice_rows))
+    return (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

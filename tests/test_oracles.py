@@ -104,8 +104,8 @@ def test_matches_reference_sql(spark, duck, name):
     assert got == want
 
 
-def test_sliced_history_matches_reference_sql(spark, duck):
+def test_history_in_many_pieces_matches_reference_sql(spark, duck):
     con, folder = duck
-    got = _rows(maintenance.scd2_history(spark, folder, slice_rows=2).collect())
+    got = _rows(maintenance.scd2_history(spark, folder, pieces=50).collect())
     want = _rows(con.execute(maintenance.SCD2_HISTORY_SQL).fetchall())
     assert got == want

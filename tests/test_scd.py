@@ -65,14 +65,27 @@ def _change_log(seed=7, hot_rows=60):
     return list(dedup.values())
 
 
-def test_history_matches_brute_force_plain_and_sliced(spark):
+def test_history_matches_brute_force_whole_and_in_pieces(spark):
     rows = _change_log()
     df = _rows(spark, rows)
     expected = brute_history([(r[0], r[1], r[2], r[3], r[4].astimezone(timezone.utc)) for r in rows])
-    plain = scd.version_history(df, ["status", "hours"], slice_rows=10_000)
-    sliced = scd.version_history(df, ["status", "hours"], slice_rows=3)
+    plain = scd.version_history(df, ["status", "hours"], pieces=1)
+    cut = scd.version_history(df, ["status", "hours"], pieces=25)
     assert _collect_history(plain) == expected
-    assert _collect_history(sliced) == expected
+    assert _collect_history(cut) == expected
+
+
+def test_history_of_one_busy_key_matches_brute_force(spark):
+    rnd = random.Random(5)
+    rows = [("t", "hot", rnd.choice(["Open", "Closed"]), None, T0 + timedelta(seconds=s), T0, "h") for s in range(1500)]
+    rows += [("t", "still", "Open", 1.0, T0 + timedelta(seconds=s), T0, "h") for s in range(700)]  # one long version
+    rows.append(("t", "other", "New", 1.0, T0, T0, "h"))
+    history = scd.version_history(_rows(spark, rows), ["status", "hours"], pieces=16)
+    assert _collect_history(history) == brute_history([r[:5] for r in rows])
+
+
+def test_history_of_no_rows_is_empty(spark):
+    assert scd.version_history(_rows(spark, []), ["status"]).count() == 0
 
 
 def test_history_documented_vector(spark):
@@ -84,8 +97,8 @@ def test_history_documented_vector(spark):
 
 def test_history_independent_of_arrival_order(spark):
     rows = _change_log(seed=3)
-    a = _collect_history(scd.version_history(_rows(spark, rows), ["status", "hours"], slice_rows=4))
-    b = _collect_history(scd.version_history(_rows(spark, list(reversed(rows))), ["status", "hours"], slice_rows=4))
+    a = _collect_history(scd.version_history(_rows(spark, rows), ["status", "hours"], pieces=9))
+    b = _collect_history(scd.version_history(_rows(spark, list(reversed(rows))), ["status", "hours"], pieces=9))
     assert a == b
 
 
