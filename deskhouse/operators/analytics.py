@@ -20,6 +20,9 @@ from deskhouse.operators.scd import ts_lit
 # Dashboard periods and their length in days; "all" means no period filter.
 PERIOD_DAYS = {"7d": 7, "30d": 30, "90d": 90, "1y": 365}
 
+# Statuses of finished tickets, as exact text.
+CLOSED_STATUSES = ("Closed", "Resolved")
+
 
 def in_period(ts: Column, as_of: datetime | str, period: str) -> Column:
     """``ts`` within ``[as_of - period, as_of)``; always true for period ``all``."""
@@ -160,7 +163,7 @@ def company_overview(companies: DataFrame, contacts: DataFrame, current_tickets:
                      entries: DataFrame) -> DataFrame:
     """Per company: contacts, current and open tickets and hours logged (children aggregated first)."""
     c = contacts.groupBy("tenant_id", "company_id").agg(F.count(F.lit(1)).alias("contacts"))
-    open_ = ~F.coalesce(F.col("status").isin("Closed", "Resolved"), F.lit(False))
+    open_ = ~F.coalesce(F.col("status").isin(*CLOSED_STATUSES), F.lit(False))
     t = current_tickets.groupBy("tenant_id", "company_id").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_if(open_).alias("open_tickets"))
     h = entries.groupBy("tenant_id", "company_id").agg(F.sum("actual_hours").alias("hours"))

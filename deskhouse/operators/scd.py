@@ -57,6 +57,12 @@ def _write_pieces(rows: DataFrame, compare: Sequence[str], keys: Sequence[str],
     return rows.sparkSession.read.schema(kept.schema).parquet(path)
 
 
+def keys_in_several_pieces(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys of a range-partitioned log that a range border cuts, at most two per range."""
+    return (log.select(*keys, "_piece").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_pieces"))
+            .filter("_pieces > 1").select(*keys))
+
+
 def _stitches(log: DataFrame, compare: Sequence[str], keys: Sequence[str], order: str) -> DataFrame:
     """What each piece of a key must know of the key's other pieces, for keys cut by a range border.
 
@@ -65,10 +71,8 @@ def _stitches(log: DataFrame, compare: Sequence[str], keys: Sequence[str], order
     the first start in later ones. Only the first and last key of a range can
     be cut, so there are at most two rows per range.
     """
-    cut = log.select(*keys, "_piece").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_pieces")) \
-        .filter("_pieces > 1")
     fingerprint = F.struct(*[F.col(f"`{c}`") for c in compare])
-    ends = log.join(cut, list(keys), "left_semi").groupBy(*keys, "_piece").agg(
+    ends = log.join(keys_in_several_pieces(log, keys), list(keys), "left_semi").groupBy(*keys, "_piece").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_start"), F.min_by("_next", order).alias("_second"),
         F.min_by(fingerprint, order).alias("_first_fp"), F.max_by(fingerprint, order).alias("_last_fp"))
     by_key = Window.partitionBy(*keys).orderBy("_piece")
@@ -114,8 +118,8 @@ def dedup_replays_latest_landed(rows: DataFrame, landed_col: str = "landed_at")
                     [F.col(landed_col), F.col("record_hash")], whole_row_ties=True)
 
 
-def validate(table: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Integrity counts of a type 2 table and an overall verdict, as one row.
+def validate(table: DataFrame, as_of: datetime | str, by: Sequence[str] = ()) -> DataFrame:
+    """Integrity counts of a type 2 table and an overall verdict, as one row (or one per ``by``).
 
     multiple_current counts keys with several current rows; missing_end
     closed rows without an end; future_start rows starting after ``as_of``;
@@ -127,12 +131,12 @@ def validate(table: DataFrame, as_of: datetime | str) -> DataFrame:
                     F.count_if(~F.col("is_current") & F.col("effective_end_date").isNull()).alias("_me"),
                     F.count_if(F.col("effective_start_date") > now).alias("_fs"),
                     F.count_if(F.col("effective_end_date") <= F.col("effective_start_date")).alias("_bi")))
-    totals = per_key.agg(F.count_if(F.col("_cur") > 1).alias("multiple_current"),
+    totals = per_key.groupBy(*by).agg(F.count_if(F.col("_cur") > 1).alias("multiple_current"),
                          F.coalesce(F.sum("_me"), F.lit(0)).alias("missing_end"),
                          F.coalesce(F.sum("_fs"), F.lit(0)).alias("future_start"),
                          F.coalesce(F.sum("_bi"), F.lit(0)).alias("bad_interval"))
     total = F.col("multiple_current") + F.col("missing_end") + F.col("future_start") + F.col("bad_interval")
-    return (totals.select(*[F.col(c).cast("bigint").alias(c) for c in
+    return (totals.select(*by, *[F.col(c).cast("bigint").alias(c) for c in
                             ["multiple_current", "missing_end", "future_start", "bad_interval"]])
             .withColumn("total_issues", total.cast("bigint"))
             .withColumn("status", F.when(F.col("total_issues") == 0, "healthy").otherwise("issues_found")))

@@ -103,6 +103,27 @@ def maintenance_reports(spark: SparkSession, source_dir: str, as_of: datetime =
             "stats": scd.stats(kept), "versions": scd.version_distribution(kept)}
 
 
+def maintenance_report(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       months: int = scd.RETENTION_MONTHS) -> DataFrame:
+    """What the maintenance pass found, repaired and deleted, per tenant."""
+    versions = _versions(spark, source_dir)
+    repaired = scd.fix_overlaps(scd.fix_orphans(versions, as_of), as_of)
+    kept = scd.purge_expired(repaired, as_of, months)
+    without_end = ~F.col("is_current") & F.col("effective_end_date").isNull()
+    before = versions.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_rows"), F.count_if(without_end).alias("ends_set"),
+                                               F.count_if("is_current").alias("_current"))
+    after = repaired.groupBy("tenant_id").agg(F.count_if("is_current").alias("_still_current"))
+    left = kept.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_left"))
+    found = scd.validate(versions, as_of, ["tenant_id"]).select("tenant_id", F.col("total_issues").alias("issues_before"))
+    open_issues = scd.validate(kept, as_of, ["tenant_id"]).select("tenant_id", F.col("total_issues").alias("_issues_left"))
+    out = before.join(found, "tenant_id").join(after, "tenant_id").join(left, "tenant_id", "left") \
+        .join(open_issues, "tenant_id", "left").withColumn("rows_left", F.coalesce("_left", F.lit(0)))
+    return out.select("tenant_id", "issues_before", "ends_set",
+                      (F.col("_current") - F.col("_still_current")).alias("versions_closed"),
+                      (F.col("_rows") - F.col("rows_left")).alias("deleted"), "rows_left",
+                      F.coalesce("_issues_left", F.lit(0)).alias("issues_left"))
+
+
 def scd2_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total, current and historical rows per tenant and overall."""
     return scd.stats(_versions(spark, source_dir))

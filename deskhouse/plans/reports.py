@@ -7,13 +7,14 @@ session, so consecutive reports read the same written tables.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.operators import analytics as A
 from deskhouse.operators import search as S
+from deskhouse.operators import ticket_history as H
 from deskhouse.operators.scd import as_of_versions
 from deskhouse.plans.mappings import TABLE_NAMES
 from deskhouse.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -174,3 +175,37 @@ def entity_lookup(spark: SparkSession, source_dir: str, keys: DataFrame) -> Data
 def top_companies(spark: SparkSession, source_dir: str, metric: str = "tickets", k: int = 10) -> DataFrame:
     """The top companies of each tenant by current tickets (or hours)."""
     return A.top_companies(_wh(spark, source_dir).current("tickets"), metric, k)
+
+
+def orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies, contacts and tickets that serving rows name but the warehouse lacks."""
+    wh = _wh(spark, source_dir)
+    return S.orphan_links(wh.serving("companies"), wh.serving("contacts"), wh.current("tickets"),
+                          wh.serving("time_entries"))
+
+
+def ticket_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a ticket's status, priority or owner, with its time and author."""
+    return H.audit_trail(_wh(spark, source_dir).serving("tickets"))
+
+
+def ticket_backlog_daily(spark: SparkSession, source_dir: str, last_day: date | None = None) -> DataFrame:
+    """Open and closed tickets of each tenant at the end of every day, without gaps."""
+    return H.backlog_daily(_wh(spark, source_dir).serving("tickets"),
+                           last_day or (DEFAULT_AS_OF - timedelta(days=1)).date())
+
+
+def ticket_time_in_status(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How long each ticket was in each status, and how often it entered it."""
+    return H.time_in_status(_wh(spark, source_dir).serving("tickets"), as_of)
+
+
+def time_entry_ticket_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each time entry on a ticket with the ticket's state when the work began."""
+    wh = _wh(spark, source_dir)
+    entries = wh.serving("time_entries").filter(F.col("charge_to_type").endswith("Ticket")).select(
+        "tenant_id", F.col("id").alias("entry_id"), F.col("charge_to_id").alias("ticket_id"), "time_start",
+        "actual_hours")
+    versions = wh.serving("tickets").withColumnRenamed("id", "ticket_id")
+    return H.state_at_event(entries, versions, ["tenant_id", "ticket_id"], "time_start", "effective_start_date",
+                            ["record_version", "status", "priority", "owner_id"])

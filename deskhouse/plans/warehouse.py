@@ -61,6 +61,15 @@ def change_columns(spec: TableSpec) -> list[str]:
     return [c for c in spec.column_names if c not in ("last_updated", "last_updated_by")]
 
 
+def serving_rows(canonical_rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """What the serving table holds after loading these rows: newest per key, or full history for type 2."""
+    if spec.scd_type == 2:
+        rows = version_history(dedup_replays_latest_landed(canonical_rows), change_columns(spec))
+    else:
+        rows = newest_per_key_type1(canonical_rows)
+    return rows.select(*[c for c, _ in spec.serving_columns])
+
+
 class Warehouse:
     """Canonical and serving tables of every tenant, built from one source folder."""
 
@@ -164,20 +173,12 @@ class Warehouse:
         """The serving table: newest row per key (type 1) or full history (type 2)."""
         def build():
             spec = SPECS[table]
-            if spec.scd_type == 2:
-                df = self._history(table)
-            else:
-                df = newest_per_key_type1(self.canonical(table)).select(*[c for c, _ in spec.serving_columns])
+            df = serving_rows(self.canonical(table), spec)
             path = self._path("serving", table)
             write_serving(df, path)
             return self._read_back(df, path).select(*[c for c, _ in spec.serving_columns])
         return self._once(f"serving:{table}", build)
 
-    def _history(self, table: str) -> DataFrame:
-        spec = SPECS[table]
-        rows = dedup_replays_latest_landed(self.canonical(table))
-        return version_history(rows, change_columns(spec)).select(*[c for c, _ in spec.serving_columns])
-
     def build(self, tables: list[str] | None = None, threads: int = 4) -> None:
         """Write the canonical and serving tables of ``tables`` as concurrent Spark jobs.
 
