@@ -11,8 +11,9 @@ the one document that most of its prefix tokens name. What is left are tokens
 whose documents still lie in several groups. The rare of these are indexed one
 by one. The frequent ones fall into classes, whose number grows with the size
 of the set, and are indexed in pairs of one class: prefixes are so long that
-two similar sets share such a pair. All documents that meet in this index across
-groups are compared.
+two similar sets share such a pair. Documents that meet in this index across
+groups are compared, unless bitmaps of their tokens show that they differ in too
+many.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ FREQUENT = 16
 CLASS_BITS = 4
 #: Rounds in which every document is compared with one other before all that are left meet.
 HUB_ROUNDS = 1
+#: 64-bit words of a set's bitmap.
+BITMAP_WORDS = 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -204,6 +207,30 @@ def similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
         .filter(100 * common >= PERCENT * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
+def token_bitmaps(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``known``, the number of tokens, and ``bits``, a bitmap of their hashes, of every set."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            known = lists.value_lengths().to_numpy(zero_copy_only=False)
+            tokens = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint64)
+            marks = np.zeros((len(lists), 64 * BITMAP_WORDS), bool)
+            marks[np.repeat(np.arange(len(lists)), known), (_mix(tokens) % np.uint64(64 * BITMAP_WORDS)).astype(int)] = True
+            words = np.packbits(marks, axis=1).view(np.int64)
+            ends = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * BITMAP_WORDS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(known, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(words.ravel()))],
+                ["doc_id", "known", "bits"])
+    return sets.select("doc_id", "tokens").mapInArrow(mark, "doc_id long, known int, bits array<long>")
+
+
+def most_common(own: str, other: str) -> Column:
+    """The most tokens that set ``own`` can share with ``other``: all but one for every bit that the other lacks."""
+    lacking = [F.bit_count(F.col(f"bits_{own}")[i].bitwiseAND(F.bitwise_not(F.col(f"bits_{other}")[i])))
+               for i in range(BITMAP_WORDS)]
+    return F.col(f"known_{own}") - sum(lacking[1:], lacking[0])
+
+
 def nearest_hubs(grouped: DataFrame) -> DataFrame:
     """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
 
@@ -218,8 +245,10 @@ def nearest_hubs(grouped: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("a"), "b")
 
 
-def meeting_across(grouped: DataFrame, folder: str) -> DataFrame:
-    """All pairs of documents of different groups that share a rare token or two frequent ones of a class.
+def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Pairs of documents of different groups that share a rare token or two frequent ones of a class.
+
+    Pairs that can't be similar by the place of that token or by their bitmaps are left out.
 
     Classes of a smaller number are unions of those of a larger one, so two
     frequent tokens that are together for the larger set are so for the smaller.
@@ -239,10 +268,14 @@ def meeting_across(grouped: DataFrame, folder: str) -> DataFrame:
         y["most"].alias("most")))))
     index = contested.filter("not frequent").select(*document, "token", "most") \
         .unionByName(many.select(*document, F.inline(two)))
-    left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in [*document, "most"])) for s in "ab")
+    index = index.join(token_bitmaps(sets.join(contested.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
+    left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in [*document, "most", "known", "bits"]))
+                   for s in "ab")
     # Similar sets share at least this part of their summed sizes.
-    enough = (100 + PERCENT) * F.least("most_a", "most_b") >= PERCENT * (F.col("size_a") + F.col("size_b"))
-    return left.join(right, "token").filter((F.col("component_a") < F.col("component_b")) & enough) \
+    enough = lambda common: (100 + PERCENT) * common >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    return left.join(right, "token").filter((F.col("component_a") < F.col("component_b"))
+                                            & enough(F.least("most_a", "most_b"))
+                                            & enough(most_common("a", "b")) & enough(most_common("b", "a"))) \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
@@ -279,7 +312,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         links = links.unionByName(spark.read.parquet(f"{folder}/near-{step}"))
         found = connected_components(links).withColumnRenamed("node", "doc_id")
         grouped = entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    similar(sets, meeting_across(grouped, folder)).write.parquet(f"{folder}/far")
+    similar(sets, meeting_across(grouped, sets, folder)).write.parquet(f"{folder}/far")
     links = links.unionByName(spark.read.parquet(f"{folder}/far"))
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     return sizes.join(found, "doc_id", "left") \
