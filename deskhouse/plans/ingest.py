@@ -37,7 +37,6 @@ def land_api_pages(spark: SparkSession, source_dir: str, raw_root: str | None =
 
     The raw layer is partitioned by tenant, service and table with a new
     file every 25 pages; the landed records are read back and returned.
-    ``land_api_pages_report`` gives the records per tenant and endpoint.
     """
     root = raw_root or new_workspace(spark, "raw")
     records = P.landed_records(Lake(spark, source_dir).table("api_pages"))
@@ -55,11 +54,7 @@ def route_endpoints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enabled_tenant_rows(spark: SparkSession, source_dir: str, tenant: str | None = None) -> DataFrame:
-    """Pages of tenant and service pairs that are enabled (or of one named tenant).
-
-    The service table has one row per tenant and service, so it is small by
-    construction and broadcast to a semi join.
-    """
+    """Pages of tenant and service pairs that are enabled (or of one named tenant)."""
     lake = Lake(spark, source_dir)
     pages = lake.table("api_pages")
     if tenant is not None:
@@ -345,8 +340,8 @@ def incremental_sync(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A missing or null mark means a full load; otherwise rows with
     ``last_updated >= mark`` are selected, and the replay dedup of the load
-    absorbs the overlap at the mark. The marks table is small (one row per
-    tenant and table) and broadcast.
+    absorbs the overlap at the mark. This job only reports;
+    ``loads.load_increment`` loads the rows and stores the marks.
     """
     wh = _wh(spark, source_dir)
     marks = wh.lake.table("sync_marks").select("tenant_id", "table_name", F.col("last_updated").alias("mark")) \
@@ -385,8 +380,8 @@ def backfill_windows(jobs: DataFrame) -> DataFrame:
 def backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """True record counts per window of each ticket and time backfill request.
 
-    Each raw row is matched to the requests of its tenant and table (a
-    small broadcast table) and placed in its window by arithmetic, so the
+    Each raw row is matched to the requests of its tenant and table
+    and placed in its window by arithmetic, so the
     count needs no range join; empty windows are kept.
     """
     lake = Lake(spark, source_dir)
