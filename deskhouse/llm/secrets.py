@@ -114,8 +114,8 @@ def scan_secrets(docs: DataFrame, model: list[float], text_col: str = "text") ->
 
     A span has ``start``, ``end`` (exclusive, in code points) and ``kind``:
     assign, access and hex for the patterns, random for tokens that only the
-    models find. Those overlap no span of a pattern. Null and empty texts have
-    no spans. All rows and columns are kept; an input column named ``secrets``
+    models find. Such a token may overlap spans of patterns, but is left out if
+    they cover all of it. Null and empty texts have no spans. All rows and columns are kept; an input column named ``secrets``
     is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -124,8 +124,11 @@ def scan_secrets(docs: DataFrame, model: list[float], text_col: str = "text") ->
     base = reduce(F.concat, [find_spans(text, p, kind, i, long_enough(p, group, least))
                              for i, (kind, (p, group, least)) in enumerate(PATTERNS.items())])
     random = find_spans(text, TOKEN, "random", len(PATTERNS), lambda token: log_ratio(token, model) >= LEAST_RATIO)
-    free = lambda span: ~F.exists("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    return docs.withColumn("_base", base).withColumn("_random", random) \
+    # How far the patterns' spans, ordered by start, cover the token without a gap.
+    covered = lambda span: F.aggregate("_base", span["start"], lambda at, b: F.when(
+        b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+    free = lambda span: covered(span) < span["end"]
+    return docs.withColumn("_base", F.array_sort(base)).withColumn("_random", random) \
         .withColumn("secrets", F.array_sort(F.concat("_base", F.filter("_random", free)))).drop("_base", "_random")
 
 
