@@ -24,6 +24,30 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_RATIO = 18.0
 #: Labelled tokens of each kind to train on, about, and the documents that ordinary words come from.
 TRAINING_TOKENS, TRAINING_DOCUMENTS = 20_000, 500
+#: Words of ordinary identifiers that the models always learn, whatever the documents hold.
+IDENTIFIER_WORDS = """
+    access account action active address agent alert amount archive array asset async audit author backup balance batch
+    before begin binary block board body branch bridge browser buffer build bundle button cache callback cancel catalog
+    category channel check child client cluster code column command comment commit company config connection contact
+    container content context control copy count country create credit current customer cycle data database date debug
+    default delete delivery detail device digest directory disk display document domain download driver edge editor email
+    enable engine entry error event example execute export extension factory failure feature field file filter final
+    folder format forward frame function gateway global graph group handler hash header health height history host hour
+    image import index info input insert instance integer interface internal invoice item java job journal json junior
+    kernel key keyboard label language layer layout length level library license limit link list local location lock log
+    machine manager mapping market master matrix maximum member memory menu message method metric minimum mobile model
+    module monitor month mount name namespace network node notice number object office offset operation option order
+    organization output owner package page parameter parent partition password path pattern payment permission picture
+    pipeline platform player plugin policy pool position power prefix price primary process product profile project
+    property protocol proxy public python quality quantity query question queue quick random range rate reader record
+    region register release remote report request reset resource response result return review role root route rule
+    sample schedule schema scope screen script search second section security select sequence server service session
+    setting shadow share size snapshot socket source space stage standard start state static status storage stream string
+    style subject success summary support switch symbol system table target task team template test text theme thread
+    ticket time title token topic total trace track transaction transfer trigger type unique unit update upload usage user
+    utility value variable vector vendor version video view visible volume warehouse warning watch website week weight
+    widget width window worker workflow wrapper write xml yaml year yellow zero zone zoom
+""".split()
 PLACEHOLDER = "[secret]"
 
 SPANS = "array<struct<start:int,end:int,order:int,kind:string>>"
@@ -67,8 +91,10 @@ def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Tokens with ``random`` true or false, of which the models learn.
 
     Random strings are digests of numbers in hexadecimal, base64 and mixed
-    writing. Ordinary identifiers are words of at most ``TRAINING_DOCUMENTS``
-    documents, alone and joined as in code, paths and dates.
+    writing. Ordinary identifiers are words, alone and joined as in code, paths
+    and dates: a fixed list, and words from all over the texts of at most
+    ``TRAINING_DOCUMENTS`` documents. A hash picks both, so that neither the
+    order of the rows nor texts in other scripts matter.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.base64(F.unhex(digest))
@@ -76,10 +102,16 @@ def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     drawn = spark.range(TRAINING_TOKENS).select(F.explode(F.array(
         F.substring(digest, 1, 32), F.upper(F.substring(digest, 1, 32)), F.substring(base64, 1, 40),
         F.substring(F.regexp_replace(base64, "[+/=]", ""), 1, 32))).alias("token"), F.lit(True).alias("random"))
-    some = docs.select(F.substring(text_col, 1, 20_000).alias("text")).filter(F.length("text") > 0).limit(TRAINING_DOCUMENTS)
+    latin = docs.select(F.col(text_col).alias("text")).filter(F.col("text").rlike("[A-Za-z]{3}")) \
+        .withColumn("key", F.xxhash64("text"))
+    picked = latin.select("key").distinct().orderBy("key").limit(TRAINING_DOCUMENTS)
     words = F.filter(F.split("text", "[^A-Za-z]+"), lambda w: F.length(w).between(3, 30))
-    pairs = some.select(F.posexplode(words)).limit(TRAINING_TOKENS) \
-        .select(F.col("col").alias("a"), F.lower("col").alias("b"), F.col("pos").cast("string").alias("n"))
+    # Copies of a text yield equal rows, which count once.
+    found = latin.join(F.broadcast(picked), "key").select("key", F.posexplode(words).alias("pos", "word")).distinct() \
+        .orderBy(F.xxhash64("key", "pos"), "key", "pos").limit(TRAINING_TOKENS).select("pos", "word")
+    fixed = spark.range(1).select(F.posexplode(F.lit(IDENTIFIER_WORDS)).alias("pos", "word"))
+    pairs = found.unionByName(fixed) \
+        .select(F.col("word").alias("a"), F.lower("word").alias("b"), F.col("pos").cast("string").alias("n"))
     ordinary = pairs.select(F.explode(F.array(
         "a", F.concat("b", F.lit("_"), "b", F.lit("_"), "n"), F.concat("b", F.initcap("b"), "n"), F.upper("a"),
         F.concat(F.lit("/"), "b", F.lit("/"), "b", F.lit("-"), "b"), F.concat(F.lit("20"), "n", F.lit("-01-10-"), "n", "n"),
