@@ -2,7 +2,7 @@
 
 Documents of a source get random places and are cut into blocks by place. Each
 source's target decides how many of its blocks are drawn, whole passes
-first. A splitting tree then shares the block quotas among output shards: every
+first. Documents too long for what is left of the target are skipped. A splitting tree then shares the block quotas among output shards: every
 node halves its blocks at random, which for each source is a multivariate
 hypergeometric draw, until the leaves hold exact quotas. A shard takes the next
 blocks of each source, disjoint from all others, and shuffles them locally.
@@ -27,6 +27,8 @@ MOST_PASSES = 3
 #: Binary levels of the splitting tree: 2 ** LEVELS shards.
 LEVELS = 6
 WEIGHTS = (5, 2, 1)
+#: A target counts as reached when no more than this part of it is missing.
+NEAR = 0.001
 SEED = 17
 
 
@@ -126,27 +128,17 @@ def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return left.join(renamed, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
-def plan_mix(sized: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0,
-             levels: int = LEVELS) -> DataFrame:
-    """Decide per source what is drawn, from ``source``, ``size`` and ``place`` of all documents.
+def _draw_next(placed: DataFrame, state: DataFrame, folder: str) -> DataFrame:
+    """Go on drawing each source of ``state`` from block ``low``, until the next document would exceed ``rest``.
 
-    Returns one row per source: ``source_size``, ``target``, ``blocks``,
-    ``passes`` (whole ones), ``border`` (the block in which the last pass
-    ends), ``picked`` (places drawn in that block) and ``ends`` of the shards.
-    In the last block the largest documents that still fit are drawn first.
+    Documents longer than ``rest`` are skipped. All others are drawn, up to the
+    block in which their running sum passes ``rest``; there the largest that
+    still fit are drawn first. Returns the state after that.
     """
-    spark = sized.sparkSession
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    passes = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MOST_PASSES))
-    sources = weighted_targets(sizes, weights, share) \
-        .withColumn("blocks", F.ceil(F.col("documents") / BLOCK_DOCUMENTS)).withColumn("passes", passes) \
-        .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
-    sources.write.parquet(f"{folder}/sources")
-    sources = spark.read.parquet(f"{folder}/sources")
-
-    placed = _same_source(sized, sources.select("source", "blocks")) \
-        .withColumn("block", F.floor(F.col("place") * F.col("blocks")))
-    placed.groupBy("source", "block").agg(F.sum("size").alias("size")).write.parquet(f"{folder}/blocks")
+    spark = placed.sparkSession
+    at = state.select("source", "low", "rest")
+    fitting = _same_source(placed, at).filter((F.col("block") >= F.col("low")) & (F.col("size") <= F.col("rest")))
+    fitting.groupBy("source", "block").agg(F.sum("size").alias("size")).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks").withColumn("group", F.floor(F.col("block") / BLOCKS_TOGETHER))
 
     def reach(parts: DataFrame, at: DataFrame, key: str) -> DataFrame:
@@ -156,8 +148,7 @@ def plan_mix(sized: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS
         return found.filter((F.col("sum") > F.col("rest")) & (F.col("sum") - F.col("size") <= F.col("rest"))) \
             .select("source", key, (F.col("rest") - F.col("sum") + F.col("size")).alias("rest"))
 
-    group = reach(blocks.groupBy("source", "group").agg(F.sum("size").alias("size")), sources.select("source", "rest"),
-                  "group")
+    group = reach(blocks.groupBy("source", "group").agg(F.sum("size").alias("size")), at.select("source", "rest"), "group")
     within = _same_source(blocks, group.select("source", F.col("group").alias("border_group"))) \
         .filter(F.col("group") == F.col("border_group")).select("source", "block", "size")
     border = reach(within, group.select("source", "rest"), "block").withColumnRenamed("block", "border")
@@ -169,16 +160,57 @@ def plan_mix(sized: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS
         .groupBy("source", "border", "rest", "place").agg(F.sum("size").alias("size"))
     begin = F.struct(F.col("rest").alias("rest"), F.array().cast("array<double>").alias("picked"))
     fits = lambda s, d: (d["size"] <= s["rest"]) & (d["size"] > 0)
-    picked = last.groupBy("source", "border", "rest") \
+    ended = last.groupBy("source", "border", "rest") \
         .agg(F.sort_array(F.collect_list(F.struct("size", "place")), asc=False).alias("docs")) \
         .select("source", "border", F.aggregate("docs", begin, lambda s, d: F.struct(
             F.when(fits(s, d), s["rest"] - d["size"]).otherwise(s["rest"]).alias("rest"),
-            F.when(fits(s, d), F.array_append(s["picked"], d["place"])).otherwise(s["picked"]).alias("picked")),
-            lambda s: s["picked"]).alias("picked"))
-    drawn = _same_source(sources.drop("rest"), picked, "left") \
-        .withColumn("border", F.coalesce("border", F.lit(0))).withColumn("picked", F.coalesce("picked", F.array()))
-    quotas = drawn.select("source", (F.col("passes") * F.col("blocks") + F.col("border") + 1).alias("blocks"))
-    _same_source(drawn, split_quotas(quotas, levels)).write.parquet(f"{folder}/plan")
+            F.when(fits(s, d), F.array_append(s["picked"], d["place"])).otherwise(s["picked"]).alias("picked"))).alias("end"))
+    # Without a border, everything that fits is drawn.
+    sums = blocks.groupBy("source").agg(F.sum("size").alias("sum"))
+    high = F.coalesce("border", "blocks")
+    run = F.struct("low", high.alias("high"), F.col("rest").alias("most"))
+    return _same_source(_same_source(state, ended, "left"), sums, "left").select(
+        "source", "target", "blocks", F.least(high + 1, "blocks").alias("low"),
+        F.coalesce("end.rest", F.col("rest") - F.coalesce("sum", F.lit(0))).alias("rest"),
+        F.array_append("runs", run).alias("runs"),
+        F.concat("picked", F.coalesce("end.picked", F.array().cast("array<double>"))).alias("picked"))
+
+
+def plan_mix(sized: DataFrame, folder: str, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0,
+             levels: int = LEVELS) -> DataFrame:
+    """Decide per source what is drawn, from ``source``, ``size`` and ``place`` of all documents.
+
+    Returns one row per source: ``source_size``, ``target``, ``blocks``,
+    ``passes`` (whole ones) and ``ends`` of the shards. The last pass draws
+    the documents of at most ``most`` words in the blocks from ``low`` up to
+    ``high`` of each of the ``runs``, and the places ``picked``. It goes on
+    until the target is nearly reached or nothing that is left fits.
+    """
+    spark = sized.sparkSession
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    passes = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MOST_PASSES))
+    sources = weighted_targets(sizes, weights, share) \
+        .withColumn("blocks", F.ceil(F.col("documents") / BLOCK_DOCUMENTS)).withColumn("passes", passes) \
+        .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
+    sources.write.parquet(f"{folder}/sources")
+    sources = spark.read.parquet(f"{folder}/sources")
+
+    placed = _same_source(sized, sources.select("source", "blocks")) \
+        .withColumn("block", F.floor(F.col("place") * F.col("blocks"))).drop("blocks")
+    state = sources.select("source", "target", "blocks", F.lit(0).cast("long").alias("low"), "rest",
+                           F.array().cast("array<struct<low:bigint,high:bigint,most:bigint>>").alias("runs"),
+                           F.array().cast("array<double>").alias("picked"))
+    # Each step leaves less than the shortest document that it had to skip.
+    step, missing = 0, F.col("rest") > 0
+    while not state.filter(missing).isEmpty():
+        _draw_next(placed, state.filter(missing), f"{folder}/{step}").unionByName(state.filter(~missing)) \
+            .write.parquet(f"{folder}/{step}/state")
+        state = spark.read.parquet(f"{folder}/{step}/state")
+        step, missing = step + 1, (F.col("rest") > NEAR * F.col("target")) & (F.col("low") < F.col("blocks"))
+
+    drawn = _same_source(sources.drop("rest"), state.select("source", "low", "runs", "picked"))
+    quotas = drawn.select("source", (F.col("passes") * F.col("blocks") + F.greatest("low", F.lit(1))).alias("blocks"))
+    _same_source(drawn.drop("low"), split_quotas(quotas, levels)).write.parquet(f"{folder}/plan")
     return spark.read.parquet(f"{folder}/plan")
 
 
@@ -199,10 +231,11 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     docs.select("source", size.alias("size"), place.alias("place")).write.parquet(f"{folder}/sizes")
     plan = plan_mix(docs.sparkSession.read.parquet(f"{folder}/sizes"), folder, weights, share, levels)
 
-    plan = plan.select("source", "source_size", "target", F.struct("blocks", "passes", "border", "picked", "ends").alias("_plan"))
+    plan = plan.select("source", "source_size", "target", F.struct("blocks", "passes", "runs", "picked", "ends").alias("_plan"))
     drawn = _same_source(docs.withColumn("size", size).withColumn("_place", place), plan) \
         .withColumn("_block", F.floor(F.col("_place") * F.col("_plan.blocks")))
-    again = (F.col("_block") < F.col("_plan.border")) | F.array_contains("_plan.picked", F.col("_place"))
+    in_run = lambda r: (F.col("_block") >= r["low"]) & (F.col("_block") < r["high"]) & (F.col("size") <= r["most"])
+    again = F.exists("_plan.runs", in_run) | F.array_contains("_plan.picked", F.col("_place"))
     count = F.col("_plan.passes") + again.cast("long")
 
     def draw(i: Column) -> Column:
