@@ -91,10 +91,19 @@ def train_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
 
 
 def training_sample(docs: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
-    """Text and language of at most ``most`` documents that have both, picked by a hash of their id."""
-    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    picked = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return usable.join(F.broadcast(picked), "doc_id").select("text", "lang")
+    """Text and language of at most ``most`` documents that have both, picked by a hash of their id.
+
+    Languages get about equal shares; what a rare one leaves goes to the
+    others. Each has one document at least while there are at most ``most``.
+    """
+    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    langs = usable.groupBy("lang").agg(F.count("*").alias("documents"), F.min(draw).alias("first"))
+    # About the document's rank among those of its language.
+    rank = F.when(draw == F.col("first"), 0.0).otherwise(draw / float(1 << 40) * F.col("documents"))
+    picked = usable.select("doc_id", "lang").join(F.broadcast(langs), "lang").select("doc_id", "lang", rank.alias("rank")) \
+        .distinct().orderBy("rank", "doc_id", "lang").limit(most).select("doc_id", "lang")
+    return usable.join(F.broadcast(picked), ["doc_id", "lang"]).select("text", "lang")
 
 
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
