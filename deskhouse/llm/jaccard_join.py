@@ -325,6 +325,16 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id, as it was; rows without an id stay."""
-    groups = link_documents(docs).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, that with the smallest id, null last, as it was.
+
+    Rows count by themselves, whether their ids are null, repeated or unique.
+    They are numbered in a written table, so that the numbers stay the same.
+    """
+    spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "copies")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = link_documents(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(*docs.columns)
