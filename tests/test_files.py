@@ -5,7 +5,7 @@ import os
 from pyspark.sql import types as T
 
 from deskhouse.operators.schema import align
-from deskhouse.sources.files import read_raw_files
+from deskhouse.sources.files import json_scan, read_raw_files, write_bodies_as_json
 
 
 def test_raw_files_take_tenant_from_path_and_skip_unreadable(spark, tmp_path):
@@ -27,3 +27,11 @@ def test_align_drops_adds_and_fills_tenant(spark):
     assert row.asDict() == {"tenant_id": "t1", "id": "7", "hours": None}
     kept = align(spark.createDataFrame([("t9", "1")], "tenant_id string, id string"), target, tenant_id="t1")
     assert kept.collect()[0]["tenant_id"] == "t9"
+
+
+def test_json_files_hold_few_pages_of_many_fetches(spark, tmp_path):
+    pages = spark.range(120).selectExpr("'t' tenant_id", "'e' endpoint", "int(id % 2 + 1) page_number",
+                                        "timestamp_seconds(id) fetched_at", "concat('[{\"id\":', id, '}]') body")
+    write_bodies_as_json(pages, str(tmp_path / "json"))
+    records = [r.records for r in json_scan(spark, [str(tmp_path / "json")]).collect()]
+    assert sum(records) == 120 and max(records) <= 25
