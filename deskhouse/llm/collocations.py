@@ -28,8 +28,10 @@ TOP = 2_000
 #: A phrase that always occurs whole scores half of this.
 SCALE = 2_000_000
 #: Words that are sorted together before the shuffle, and suffixes that a group gets after it, about.
-BATCH_WORDS = 2_000_000
-GROUP_WORDS = 3_000_000
+BATCH_WORDS = 1_000_000
+GROUP_WORDS = 2_000_000
+#: Distinct words that a task counts in memory before it hands them on.
+COUNTED_WORDS = 200_000
 #: Most words that routing treats as common; every other counts as frequent as the rarest of these.
 COMMON_WORDS = 65_536
 #: Suffixes that are sorted outright, without further partitioning.
@@ -93,13 +95,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
                         found[code][2] += n
                     else:
                         found[code] = [lang, data[starts[at]:ends[at]].tobytes(), n]
-            if len(found) > BATCH_WORDS // 4:
+            if len(found) > COUNTED_WORDS:
                 yield _counted(found)
                 found = {}
         if found:
             yield _counted(found)
     return texts.mapInArrow(count, "code long, lang string, word string, n long") \
-        .groupBy("code").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
+        .groupBy("code", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def _counted(found: dict[int, list]) -> pa.RecordBatch:
@@ -248,7 +250,7 @@ def phrase_counts(suffixes: DataFrame, least: int) -> DataFrame:
         for c, s, n in zip(*(table.column(name).to_pylist() for name in ("codes", "suffixes", "counts"))):
             counts.append(np.frombuffer(n, np.uint32).astype(np.int64))
             kind = np.uint16 if len(s) == 2 * MOST_WORDS * len(counts[-1]) else np.uint32
-            columns.append(np.frombuffer(s, kind).reshape(MOST_WORDS, -1).astype(np.int64) + offset)
+            columns.append(np.frombuffer(s, kind).reshape(MOST_WORDS, -1).astype(np.uint32) + np.uint32(offset))
             codes.append(np.frombuffer(c, np.uint64))
             offset += len(codes[-1])
         # The end of a suffix has code 0, the smallest.
