@@ -32,8 +32,8 @@ BATCH_WORDS = 1_000_000
 GROUP_WORDS = 2_000_000
 #: Distinct words that a task counts in memory before it hands them on.
 COUNTED_WORDS = 200_000
-#: Most words that routing treats as common; every other counts as frequent as the rarest of these.
-COMMON_WORDS = 65_536
+#: The most frequent words, which all tasks know: they have two-byte numbers, and their shares guide the routing.
+COMMON_WORDS = 49_000
 #: Suffixes that are sorted outright, without further partitioning.
 SMALL_PART = 100_000
 #: Bits of the map of frequent words.
@@ -146,9 +146,10 @@ def _suffixes(codes: np.ndarray, pieces: np.ndarray, frequent: np.ndarray) -> tu
 
 
 def routed_suffixes(texts: DataFrame, frequent: np.ndarray, common: dict[int, float], groups: int) -> DataFrame:
-    """Suffixes of all texts packed by group: ``part``, the ``codes`` of their words, ``suffixes`` and ``counts``.
+    """Suffixes of all texts packed by group: ``part``, the ``codes`` of their rarer words, ``suffixes`` and ``counts``.
 
-    A suffix is routed by as many leading words as it takes to make them rare:
+    Words are numbered: 0 is the end, then come the ``common`` ones in the order
+    of their codes, then those in ``codes``. A suffix is routed by as many leading words as it takes to make them rare:
     the shares of the words, multiplied, fall to a part of a group. The last
     digit of ``part`` in base ``MOST_WORDS`` is that number less one.
     """
@@ -163,7 +164,8 @@ def routed_suffixes(texts: DataFrame, frequent: np.ndarray, common: dict[int, fl
                                             np.concatenate([p + a for (_, p), a in zip(held, after)]), frequent)
         at = np.searchsorted(known, codes).clip(0, max(len(known) - 1, 0))
         share = np.where(known[at] == codes, shares[at], shares.min()) if len(known) else np.zeros(len(codes))
-        share, codes = np.append(1.0, share), np.append(np.uint64(0), codes)
+        number = np.where(known[at] == codes, at + 1, 0) if len(known) else np.zeros(len(codes), np.int64)
+        share, codes, number = np.append(1.0, share), np.append(np.uint64(0), codes), np.append(0, number)
         route, product = np.zeros(len(suffixes), np.uint64), np.ones(len(suffixes))
         depth, open_ = np.zeros(len(suffixes), np.uint64), np.ones(len(suffixes), bool)
         for i in range(MOST_WORDS):
@@ -177,10 +179,13 @@ def routed_suffixes(texts: DataFrame, frequent: np.ndarray, common: dict[int, fl
         bounds = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) > 0)), len(order)) if len(order) else []
         for start, end in zip(bounds, bounds[1:]):
             own = order[start:end]
-            used, places = np.unique(suffixes[own], return_inverse=True)
-            kind = np.uint16 if len(used) < 65536 else np.uint32
             # Word by word: the first words are in order and compress well.
-            columns = np.ascontiguousarray(places.reshape(len(own), MOST_WORDS).T.astype(kind))
+            words = np.ascontiguousarray(suffixes[own].T)
+            numbers = number[words]
+            rare = (numbers == 0) & (words > 0)
+            used, places = np.unique(words[rare], return_inverse=True)
+            numbers[rare] = places + len(known) + 1
+            columns = numbers.astype(np.uint16 if len(known) + len(used) < 65535 else np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(part[own[0]])], pa.int64())] + [pa.array([x.tobytes()], pa.binary()) for x in (
                     codes[used], columns, counts[own].astype(np.uint32))], ["part", "codes", "suffixes", "counts"])
@@ -243,18 +248,22 @@ def _sorted_prefixes(columns: np.ndarray, counts: np.ndarray, depth: int, least:
             yield columns[:, first[keep]].T * (np.arange(MOST_WORDS) <= i), totals[keep]
 
 
-def phrase_counts(suffixes: DataFrame, least: int) -> DataFrame:
+def phrase_counts(suffixes: DataFrame, common: dict[int, float], least: int) -> DataFrame:
     """``phrase``, the codes of its words, and ``a``, its occurrences, for all phrases of two or more words."""
+    known = np.array([0, *sorted(common)], np.uint64)
+
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        codes, columns, counts, offset = [], [], [], 0
+        codes, columns, counts, offset = [known], [], [], 0
         for c, s, n in zip(*(table.column(name).to_pylist() for name in ("codes", "suffixes", "counts"))):
             counts.append(np.frombuffer(n, np.uint32).astype(np.int64))
             kind = np.uint16 if len(s) == 2 * MOST_WORDS * len(counts[-1]) else np.uint32
-            columns.append(np.frombuffer(s, kind).reshape(MOST_WORDS, -1).astype(np.uint32) + np.uint32(offset))
+            numbers = np.frombuffer(s, kind).reshape(MOST_WORDS, -1).astype(np.uint32)
+            numbers[numbers >= len(known)] += np.uint32(offset)
+            columns.append(numbers)
             codes.append(np.frombuffer(c, np.uint64))
             offset += len(codes[-1])
         # The end of a suffix has code 0, the smallest.
-        codes, places = np.unique(np.append(np.concatenate(codes), np.uint64(0)), return_inverse=True)
+        codes, places = np.unique(np.concatenate(codes), return_inverse=True)
         columns = places.astype(np.uint32)[np.concatenate(columns, 1)]
         found = list(frequent_prefixes(columns, np.concatenate(counts), least, key[0].as_py() % MOST_WORDS + 1))
         rows = np.concatenate([r for r, _ in found] or [np.zeros((0, MOST_WORDS), np.int64)])
@@ -315,11 +324,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     words = every_word.filter(F.col("n") >= least)
     total = every_word.agg(F.sum("n")).first()[0] or 0
     groups = 12 + total // GROUP_WORDS
-    # At most four times as many words as groups can be that common.
-    often = every_word.filter(F.col("n") * COMMON_WORDS >= total).filter(F.col("n") * 4 * groups >= total)
-    common = {r["code"] % 2 ** 64: r["n"] / total for r in often.select("code", "n").toLocalIterator()}
+    often = words.select("n", "code").orderBy(F.desc("n"), "code").limit(COMMON_WORDS).collect()
+    common = {r["code"] % 2 ** 64: r["n"] / total for r in often}
     suffixes = routed_suffixes(texts, frequent_words_map(words, least), common, groups)
-    phrase_counts(suffixes, least).write.parquet(f"{folder}/phrases")
+    phrase_counts(suffixes, common, least).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
 
     best = scored_phrases(phrases, words).join(covered_phrases(phrases), "phrase", "left_anti")

@@ -49,8 +49,9 @@ def _rows():
     return rows + [(300, None, "en", None, 1), (301, "", "fr", None, 1), (302, " .. ", "fr", None, 1), (302, "the of", "fr", None, 1)]
 
 
-@pytest.mark.parametrize("groups, small", [(3_000_000, 100_000), (40, 20), (2, 3)])
-def test_equals_counting_in_memory(spark, groups, small, monkeypatch):
+@pytest.mark.parametrize("groups, small, common", [(3_000_000, 100_000, 49_000), (40, 20, 10), (2, 3, 1)])
+def test_equals_counting_in_memory(spark, groups, small, common, monkeypatch):
+    monkeypatch.setattr(collocations, "COMMON_WORDS", common)
     monkeypatch.setattr(collocations, "GROUP_WORDS", groups)
     monkeypatch.setattr(collocations, "SMALL_PART", small)
     monkeypatch.setattr(collocations, "BATCH_WORDS", 500)
