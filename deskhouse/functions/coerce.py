@@ -28,9 +28,13 @@ EPOCH_MILLIS_MIN, EPOCH_MILLIS_MAX = 1_000_000_000_000, 2_147_483_647_000
 # Calendar years a parsed date may fall in.
 YEAR_MIN, YEAR_MAX = 1900, 2100
 
-# Four-digit years 1900 to 2100; text patterns only accept these, so a parsed value is always in range.
+# Four-digit years 1900 to 2100; text without an offset only matches these, so its value is always in range.
 YEAR_RE = r"(19\d{2}|20\d{2}|2100)"
-ISO_RE = rf"^{YEAR_RE}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?\s*(Z|[+-]\d{{2}}(:?\d{{2}})?)?)?$"
+_ISO_REST = r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+ISO_RE = rf"^{YEAR_RE}-\d{{2}}-\d{{2}}{_ISO_REST}"
+ANY_YEAR_ISO_RE = rf"^\d{{4}}-\d{{2}}-\d{{2}}{_ISO_REST}"
+# Days on which an offset can move a time into or out of the accepted years.
+EDGE_ISO_RE = rf"^(1899-12-31|1900-01-01|2100-12-31|2101-01-01){_ISO_REST}"
 MDY_HMS_RE = rf"^\d{{1,2}}/\d{{1,2}}/{YEAR_RE}[ T]\d{{1,2}}:\d{{1,2}}:\d{{1,2}}$"
 MDY_RE = rf"^\d{{1,2}}/\d{{1,2}}/{YEAR_RE}$"
 YMD_SLASH_RE = rf"^{YEAR_RE}/\d{{1,2}}/\d{{1,2}}$"
@@ -66,17 +70,31 @@ def _epoch_sql(t: str) -> str:
             f"WHEN {n} BETWEEN {EPOCH_MILLIS_MIN} AND {EPOCH_MILLIS_MAX} THEN timestamp_millis({n}) END END")
 
 
-def _iso_sql(t: str) -> str:
+def _iso_value_sql(t: str) -> str:
     """ISO date or date-time, completed with seconds and a zone (UTC if none) before the cast."""
     with_time = f"regexp_replace({t}, r'^(\\d{{4}}-\\d{{2}}-\\d{{2}})$', '$1T00:00:00')"
     with_secs = f"regexp_replace({with_time}, r'^(\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}})(?=$|Z|[+-]|\\s)', '$1:00')"
     zoned = f"CASE WHEN {with_secs} RLIKE r'(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$' THEN {with_secs} ELSE {with_secs} || 'Z' END"
-    return f"CASE WHEN {t} RLIKE r'{ISO_RE}' THEN try_cast({zoned} AS TIMESTAMP) END"
+    return f"try_cast({zoned} AS TIMESTAMP)"
+
+
+def _iso_sql(t: str) -> str:
+    """ISO text whose instant lies in the accepted years, in UTC."""
+    value = _iso_value_sql(t)
+    # The lambda looks at the parsed value twice without parsing it twice.
+    in_range = (f"filter(array({value}), v -> v >= TIMESTAMP '{YEAR_MIN}-01-01 00:00:00Z' "
+                f"AND v < TIMESTAMP '{YEAR_MAX + 1}-01-01 00:00:00Z')")
+    return (f"CASE WHEN {t} RLIKE r'{EDGE_ISO_RE}' THEN get({in_range}, 0) "
+            f"WHEN {t} RLIKE r'{ISO_RE}' THEN {value} END")
+
+
+def _any_year_iso_sql(t: str) -> str:
+    return f"CASE WHEN {t} RLIKE r'{ANY_YEAR_ISO_RE}' THEN {_iso_value_sql(t)} END"
 
 
 def iso_sql(x: str) -> str:
-    """SQL for ISO-8601 text as a UTC timestamp (null when it is not ISO or not a real instant)."""
-    return _iso_sql(trim_sql(x))
+    """SQL for ISO-8601 text of any year as a UTC timestamp (null when it is not ISO or not a real instant)."""
+    return _any_year_iso_sql(trim_sql(x))
 
 
 def _pattern_sql(t: str, regex: str, *formats: str) -> str:
@@ -212,6 +230,8 @@ def format_utc(ts: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
 
 _NORM_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 _NORM_ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+_NORM_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_NORM_MDY_HMS = r"^\d{1,2}/\d{1,2}/\d{4}[ T]\d{1,2}:\d{1,2}:\d{1,2}$"
 
 
 def normalize_datetime(x: str) -> Column:
@@ -222,8 +242,8 @@ def normalize_datetime(x: str) -> Column:
     Empty text gives null; any other text is returned unchanged.
     """
     t = f"CAST({x} AS STRING)"
-    parsed = (f"CASE WHEN {t} RLIKE r'{_NORM_ISO_Z}' OR {t} RLIKE r'{_NORM_ISO_LOCAL}' OR {t} RLIKE r'{YMD_RE}' "
-              f"THEN {_iso_sql(t)} WHEN {t} RLIKE r'{MDY_HMS_RE}' "
+    parsed = (f"CASE WHEN {t} RLIKE r'{_NORM_ISO_Z}' OR {t} RLIKE r'{_NORM_ISO_LOCAL}' OR {t} RLIKE r'{_NORM_DATE}' "
+              f"THEN {_any_year_iso_sql(t)} WHEN {t} RLIKE r'{_NORM_MDY_HMS}' "
               f"THEN try_to_timestamp({t} || ' +0000', 'M/d/yyyy H:m:s XX') END")
     text = (f"date_format(convert_timezone(current_timezone(), 'UTC', CAST({parsed} AS TIMESTAMP_NTZ)), "
             "\"yyyy-MM-dd'T'HH:mm:ss'Z'\")")

@@ -1,68 +1,111 @@
-"""Stream metric points into tumbling five-minute windows.
-
-A point belongs to ``[floor(ts, 5 min), +5 min)`` and counts only if it was
-received before the window end plus one hour; later points are dropped
-row by row. A watermark on ``ts`` bounds the state: once it passes a
-window's end the window is final and its state is released.
-Each micro-batch upserts the windows it changed into a results table
-(replacing its own output on replay), and the success rate of
-ChunksCompleted is computed there, next to ChunkErrors of the same window.
+"""Stream metric points into tumbling windows, each reported once.
+
+A point belongs to the window of its event time and counts only if it was
+received within an hour of the window's end. So the stream's clock is the
+greatest time of receipt, not of events: a point dated ahead waits for its
+window and moves nothing. Every micro-batch writes its points by window,
+then the figures of the windows whose hour has passed on the clock since the
+last batch, and then the new clock. A window falls due once, so it is reported
+once, also after a restart; a batch that is repeated overwrites its own output.
+Late points are kept apart and counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.plans.telemetry import with_success_rate
+from deskhouse.plans.telemetry import metric_window_stats
 from deskhouse.sources.lake import SCHEMAS
+from deskhouse.sources.published import read_or_empty
+
+WINDOW_MINUTES = 5
+LATENESS = timedelta(hours=1)
+#: Points may arrive this much out of order; a window is reported that much after its hour.
+DISORDER = timedelta(minutes=15)
+
+GROUP = ["window_start", "name", "tenant_id", "table_name"]
+POINTS = f"{SCHEMAS['metric_points']}, window_start timestamp, due timestamp, batch long, is_late boolean"
+FIGURES = ("window_start timestamp, name string, tenant_id string, table_name string, points long, sum double, avg double, "
+           "p95 double, p99 double, success_rate double, batch long")
+#: The clock after each batch, in microseconds since 1970.
+CLOCK = "batch long, time long"
+
+
+def _micros(wait: timedelta) -> int:
+    return wait // timedelta(microseconds=1)
+
+
+def _after(instant: Column, wait: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + _micros(wait))
+
+
+def _reported_by(time: int) -> Column:
+    """Whether a window has been reported once the clock shows ``time``."""
+    return F.col("due") <= F.timestamp_micros(F.lit(time - _micros(DISORDER)))
+
+
+def _figures(points: DataFrame, minutes: int) -> DataFrame:
+    return metric_window_stats(points.filter("not is_late"), minutes, LATENESS // timedelta(hours=1))
+
+
+def apply_batch(batch: DataFrame, batch_id: int, root: str, minutes: int = WINDOW_MINUTES) -> None:
+    """Take in one batch of points and report the windows that have fallen due."""
+    spark = batch.sparkSession
+    clock = read_or_empty(spark, f"{root}/clock", CLOCK)
+    before, applied = clock.agg(F.max("time"), F.max(F.col("batch") == batch_id)).first()
+    if applied:
+        return
+    start = F.window("ts", f"{minutes} minutes")
+    placed = batch.withColumn("window_start", start["start"]).withColumn("due", _after(start["end"], LATENESS))
+    # What comes after its window has been reported is late too.
+    reported = F.lit(False) if before is None else _reported_by(before)
+    path = f"{root}/points/batch={batch_id}"
+    placed.withColumn("is_late", (F.col("received_at") >= F.col("due")) | reported) \
+        .repartitionByRange("window_start", "name").sortWithinPartitions("window_start") \
+        .write.mode("overwrite").partitionBy("is_late").parquet(path)
+    newest = spark.read.schema("received_at timestamp").parquet(path).agg(F.unix_micros(F.max("received_at"))).first()[0]
+    now = max((t for t in (before, newest) if t is not None), default=None)
+    if now is not None:
+        passed = _reported_by(now) if before is None else _reported_by(now) & ~_reported_by(before)
+        points = spark.read.schema(POINTS).parquet(f"{root}/points").filter(passed)
+        _figures(points, minutes).write.mode("overwrite").parquet(f"{root}/figures/batch={batch_id}")
+    spark.createDataFrame([(batch_id, now)], CLOCK).write.mode("append").parquet(f"{root}/clock")
+
+
+def window_figures(spark: SparkSession, root: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The figures of every window: those reported, and those still open with their points so far."""
+    clock = read_or_empty(spark, f"{root}/clock", CLOCK)
+    reported = read_or_empty(spark, f"{root}/figures", FIGURES).join(clock.select("batch"), "batch", "left_semi")
+    now = clock.agg(F.max("time")).first()[0]
+    points = read_or_empty(spark, f"{root}/points", POINTS).join(clock.select("batch"), "batch", "left_semi")
+    still_open = points if now is None else points.filter(~_reported_by(now))
+    return reported.select(*_figures(still_open, minutes).columns).unionByName(_figures(still_open, minutes))
+
+
+def window_lateness(spark: SparkSession, root: str, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """For every window with any point: ``points`` in its figures, ``late_points`` and whether it is ``final``.
+
+    A window is final once something was received an hour after its end.
+    """
+    now = read_or_empty(spark, f"{root}/clock", CLOCK).agg(F.max("time")).first()[0]
+    late = read_or_empty(spark, f"{root}/points", POINTS).filter("is_late and value is not null").select(
+        "window_start", "name", F.col("dimensions.tenant_id").alias("tenant_id"),
+        F.col("dimensions.table_name").alias("table_name"), F.lit(0).alias("points"), F.lit(1).alias("late_points"))
+    counted = window_figures(spark, root, minutes).select(*GROUP, "points", F.lit(0).alias("late_points"))
+    due = _after(F.col("window_start"), timedelta(minutes=minutes) + LATENESS)
+    return counted.unionByName(late).groupBy(*GROUP).agg(
+        F.sum("points").alias("points"), F.sum("late_points").alias("late_points")) \
+        .withColumn("final", F.lit(False) if now is None else due <= F.timestamp_micros(F.lit(now)))
+
 
-WINDOW = "5 minutes"
-LATENESS = "1 hour"
-# How far event time may run ahead before a window's state is released. Lateness itself is enforced per
-# row on received_at, so this margin only bounds state; it is wide so that files read slightly out of
-# arrival order never lose a point that arrived in time.
-STATE_MARGIN = "3 days"
-
-
-def windowed(points: DataFrame, window: str = WINDOW) -> DataFrame:
-    """Streaming aggregate of points per window (1, 5 or 60 minutes), metric, tenant and table."""
-    p = points.filter(F.col("value").isNotNull()).withWatermark("ts", STATE_MARGIN) \
-        .withColumn("w", F.window("ts", window))
-    p = p.filter(F.col("received_at") < F.col("w.end") + F.expr(f"INTERVAL {LATENESS}"))
-    return p.groupBy("w", "name", F.col("dimensions.tenant_id").alias("tenant_id"),
-                     F.col("dimensions.table_name").alias("table_name")).agg(
-        F.count(F.lit(1)).alias("points"), F.sum("value").alias("sum"), F.avg("value").alias("avg"),
-        F.percentile("value", F.array(F.lit(0.95), F.lit(0.99))).alias("_q"))
-
-
-def _upsert(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select(F.col("w.start").alias("window_start"), "name", "tenant_id", "table_name", "points",
-                             "sum", "avg", F.col("_q")[0].alias("p95"), F.col("_q")[1].alias("p99"))
-        try:
-            current = spark.read.parquet(f"{root}/results")
-        except Exception:
-            current = None
-        keys = ["window_start", "name", "tenant_id", "table_name"]
-        if current is not None:
-            cond = [current[k].eqNullSafe(fresh[k]) for k in keys]
-            kept = current.join(fresh.select(*keys), cond, "left_anti").drop("success_rate")
-            fresh = kept.unionByName(fresh)
-        out = with_success_rate(fresh)
-        out.write.mode("overwrite").parquet(f"{root}/next-{batch_id}")
-        spark.read.parquet(f"{root}/next-{batch_id}").write.mode("overwrite").parquet(f"{root}/results")
-    return write
-
-
-def run_to_end(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
-               max_files_per_trigger: int | None = None, window: str = WINDOW) -> DataFrame:
-    """Process every landed metric file and return the window statistics."""
+def run(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
+        max_files_per_trigger: int | None = None, minutes: int = WINDOW_MINUTES) -> None:
+    """Take in every metric file that has landed since the last run."""
     reader = spark.readStream.schema(SCHEMAS["metric_points"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (windowed(reader.parquet(landing_dir), window).writeStream.outputMode("update").foreachBatch(_upsert(root))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/results")
+    (reader.parquet(landing_dir).writeStream.foreachBatch(lambda df, n: apply_batch(df, n, root, minutes))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())

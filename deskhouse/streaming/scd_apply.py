@@ -2,99 +2,96 @@
 
 State lives in tables, not in the stream. Every micro-batch:
 
-1. appends its canonical rows to a change log (one partition per batch id,
-   overwritten if the batch is replayed);
-2. rebuilds the history of the keys it touches from the whole change log,
-   so late rows split intervals exactly as a full rebuild would;
-3. writes new versions of only the table parts it touches (a part is a
-   tenant and a hash bucket of the ticket id) under its own batch folder;
-4. publishes them by appending ``(batch_id, tenant_id, bucket)`` rows to the
-   publication log, last. Readers take, per part, the newest published
-   batch. A batch id already in the log is skipped, so a retried batch
-   never duplicates rows, and a half-written batch is never read.
-
-The work per batch grows with the parts it touches, not with the table.
+1. writes its canonical rows to the change log, in hash buckets of the ticket
+   key (a replayed batch overwrites its own folder);
+2. rebuilds the history of the tickets it touches from the buckets they are
+   in, so late rows split intervals exactly as a full rebuild would;
+3. writes the new history of these tickets, and of no others, as a change file;
+4. publishes it by appending its number to a log, last.
+
+Readers take for every ticket the newest published batch that has it. From time
+to time the merged table is written as a new base, so that readers merge few
+change files. A batch whose number is published is skipped, and one that failed
+halfway is never read. Folders are named by numbers only, so tenants may have
+any name.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskhouse.operators import scd
+from deskhouse.operators.scd import KEY
 from deskhouse.plans.mappings import SPECS
 from deskhouse.plans.warehouse import change_columns
 from deskhouse.sources.lake import SCHEMAS
+from deskhouse.sources.published import read_or_empty
 from deskhouse.streaming.canonicalize import map_batch
 
-# Hash buckets of ticket ids within a tenant: the unit a batch rewrites.
-BUCKETS = 4
+#: Hash buckets of ticket keys in the change log.
+BUCKETS = 16
+#: Batches after which the merged table is written as a new base.
+COMPACT_EVERY = 20
 
+PUBLISHED = "batch long, is_base boolean"
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("tenant_id", "id"), F.lit(BUCKETS)).cast("int")
 
+def _with(schema: T.StructType, **partitions: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, *(T.StructField(n, k) for n, k in partitions.items())])
 
-def _published(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/published")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
 
+def _serving_schema() -> T.StructType:
+    return T.StructType.fromDDL(", ".join(f"{c} {kind}" for c, kind in SPECS["tickets"].serving_columns))
 
-def _part_paths(spark: SparkSession, root: str, parts: DataFrame | None = None) -> list[str]:
-    """Folders of the newest published version of each part (optionally only of ``parts``)."""
-    log = _published(spark, root)
-    if log is None:
-        return []
-    newest = log.groupBy("tenant_id", "bucket").agg(F.max("batch_id").alias("batch_id"))
-    if parts is not None:
-        newest = newest.join(parts, ["tenant_id", "bucket"], "left_semi")
-    # One row per tenant and bucket: a bounded list of folder names.
-    rows = newest.collect()
-    return [f"{root}/snapshots/batch={r['batch_id']}/tenant_id={r['tenant_id']}/bucket={r['bucket']}" for r in rows]
 
+def serving_table(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table as published so far: for each ticket the rows of its newest batch."""
+    log = read_or_empty(spark, f"{root}/published", PUBLISHED)
+    base = log.agg(F.max(F.when(F.col("is_base"), F.col("batch")))).first()[0]
+    schema = _with(_serving_schema(), batch=T.LongType())
+    rows = read_or_empty(spark, f"{root}/changes", schema) \
+        .join(log.filter("not is_base").select("batch"), "batch", "left_semi")
+    if base is not None:
+        rows = rows.filter(F.col("batch") > base).unionByName(
+            spark.read.schema(_serving_schema()).parquet(f"{root}/base/batch={base}").withColumn("batch", F.lit(base)))
+    newest = rows.groupBy(*KEY).agg(F.max("batch").alias("batch"))
+    return rows.join(newest, [*KEY, "batch"], "left_semi").select(*_serving_schema().names)
 
-def _read_parts(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    return spark.read.option("basePath", f"{root}/snapshots").parquet(*paths).drop("batch")
 
+def compact(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Write the merged table up to ``batch_id`` as the base that readers start from."""
+    (serving_table(spark, root).repartitionByRange(*KEY, "last_updated").sortWithinPartitions(*KEY)
+     .write.mode("overwrite").parquet(f"{root}/base/batch={batch_id}"))
+    _publish(spark, root, batch_id, True)
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The serving table as published so far, or None before the first batch."""
-    paths = _part_paths(spark, root)
-    return _read_parts(spark, root, paths).drop("bucket") if paths else None
+
+def _publish(spark: SparkSession, root: str, batch_id: int, is_base: bool) -> None:
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(is_base).alias("is_base")) \
+        .write.mode("append").parquet(f"{root}/published")
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Apply one batch of landed ticket rows to the serving table under ``root``."""
-    log = _published(spark, root)
-    if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    log = read_or_empty(spark, f"{root}/published", PUBLISHED)
+    if not log.filter((F.col("batch") == batch_id) & ~F.col("is_base")).isEmpty():
         return
     spec = SPECS["tickets"]
-    cols = [c for c, _ in spec.serving_columns]
-    rows = map_batch(batch, "tickets").filter(F.size("missing") == 0).drop("missing")
-    (rows.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(f"{root}/changelog"))
-    changelog = spark.read.parquet(f"{root}/changelog")
-    keys = rows.select("tenant_id", "id").distinct()
-    rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog.join(keys, ["tenant_id", "id"],
-                                                                                 "left_semi")),
-                                  change_columns(spec)).select(*cols)
-    parts = keys.select("tenant_id", _bucket().alias("bucket")).distinct()
-    old_paths = _part_paths(spark, root, parts)
-    fresh = rebuilt.withColumn("bucket", _bucket())
-    if old_paths:
-        kept = _read_parts(spark, root, old_paths).join(keys, ["tenant_id", "id"], "left_anti")
-        fresh = kept.select(*cols, "bucket").unionByName(fresh)
-    snapshot = f"{root}/snapshots/batch={batch_id}"
-    (fresh.repartitionByRange("tenant_id", "bucket", "id", "last_updated").write.mode("overwrite")
-     .partitionBy("tenant_id", "bucket").parquet(snapshot))
-    # A part whose tickets all lack an update time has no rows and no folder.
-    written = spark.read.schema("status string, tenant_id string, bucket int").parquet(snapshot)
-    written.select("tenant_id", "bucket").distinct().withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/published")
+    rows = map_batch(batch, "tickets").filter(F.size("missing") == 0).drop("missing") \
+        .withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int"))
+    path = f"{root}/changelog/batch={batch_id}"
+    rows.repartitionByRange("bucket", *KEY, "last_updated").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    keys = spark.read.schema(rows.schema).parquet(path).select("bucket", *KEY).distinct()
+    # There are no more of these than buckets.
+    touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
+    changelog = spark.read.schema(_with(rows.schema, batch=T.LongType())).parquet(f"{root}/changelog") \
+        .filter(F.col("bucket").isin(touched)).join(keys, ["bucket", *KEY], "left_semi").drop("batch", "bucket")
+    rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog), change_columns(spec))
+    rebuilt.select(*_serving_schema().names).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+    _publish(spark, root, batch_id, False)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact(spark, root, batch_id)
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
@@ -112,6 +109,5 @@ def run_to_end(spark: SparkSession, landing_dir: str, root: str, checkpoint: str
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply everything landed so far and return the serving table's keys, intervals and status."""
     start(spark, landing_dir, root, checkpoint, max_files_per_trigger).awaitTermination()
-    snap = latest_snapshot(spark, root)
-    return snap.select("tenant_id", "id", "effective_start_date", "effective_end_date", "is_current",
-                       "record_version", "status", "actual_hours")
+    return serving_table(spark, root).select("tenant_id", "id", "effective_start_date", "effective_end_date",
+                                             "is_current", "record_version", "status", "actual_hours")

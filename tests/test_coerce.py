@@ -112,3 +112,20 @@ def test_number_like_text_is_not_a_number(spark):
     texts = ["12d", "3f", "0x1p3", "NaN", "Infinity", " 1.5e3 ", "-.5", "7."]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string").selectExpr("i", f"{double_sql('x')} AS d")
     assert [r.d for r in sorted(rows.collect())] == [None] * 5 + [1500.0, -0.5, 7.0]
+
+
+def test_year_limit_holds_in_utc(spark):
+    texts = {"2100-12-31T23:30:00-05:00": None, "1899-12-31T23:00:00-05:00": "1900-01-01T04:00:00Z",
+             "1900-01-01T01:00:00+02:00": None, "2101-01-01T01:00:00+02:00": "2100-12-31T23:00:00Z",
+             "2100-12-31": "2100-12-31T00:00:00Z", "2101-01-01": None, "1899-12-31": None, "2024-02-30": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string")
+    found = rows.select("raw", C.format_utc(C.coerce_timestamp("raw")).alias("value"),
+                        C.coerce_date("raw").cast("string").alias("day")).collect()
+    assert {r.raw: r.value for r in found} == texts
+    assert {r.raw: r.day for r in found} == {t: v and v[:10] for t, v in texts.items()}
+
+
+def test_normalized_text_may_have_any_year(spark):
+    rows = spark.createDataFrame([("1650-01-02",), ("3/4/2500 5:06:07",), ("2650-01-02T03:04:05.5Z",)], "raw string")
+    assert [r[0] for r in rows.select(C.normalize_datetime("raw")).collect()] == \
+        ["1650-01-02T00:00:00Z", "2500-03-04T05:06:07Z", "2650-01-02T03:04:05Z"]
