@@ -7,7 +7,8 @@ and is done. Tokens are ordered from rare to frequent. The first tokens of two
 similar sets have several in common, if these prefixes are long enough.
 
 Large groups of near copies are joined first: every document is compared with
-the one document that most of its prefix tokens name. What is left are tokens
+the one document that most of its prefix tokens name. This is repeated, each
+time with other documents named, while it goes on joining groups. What is left are tokens
 whose documents still lie in several groups. The rare of these are indexed one
 by one. The frequent ones fall into classes, whose number grows with the size
 of the set, and are indexed in pairs of one class: prefixes are so long that
@@ -37,8 +38,8 @@ GROUP_TOKENS = 2_000_000
 FREQUENT = 16
 #: A set whose size has this many binary digits has one class of frequent tokens; each further digit doubles them.
 CLASS_BITS = 4
-#: Rounds in which every document is compared with one other before all that are left meet.
-HUB_ROUNDS = 1
+#: Rounds in which every document is compared with one other go on until one joins fewer than this part of all groups.
+WORTHWHILE = 0.002
 #: 64-bit words of a set's bitmap.
 BITMAP_WORDS = 16
 
@@ -231,16 +232,22 @@ def most_common(own: str, other: str) -> Column:
     return F.col(f"known_{own}") - sum(lacking[1:], lacking[0])
 
 
-def nearest_hubs(grouped: DataFrame) -> DataFrame:
+def nearest_hubs(grouped: DataFrame, step: int) -> DataFrame:
     """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
 
-    A token names the first document of the first group that it occurs in.
+    A token names a document of the largest group that it occurs in, and for the
+    documents of this group one of some other. Which documents these are, and
+    which of equally large groups, changes with ``step``.
     """
-    own = F.struct("component", "doc_id")
-    hubs = grouped.groupBy("token").agg(F.min(own).alias("hub"), F.max("component").alias("high")) \
-        .filter(F.col("hub.component") < F.col("high")).select("token", "hub")
-    named = grouped.join(hubs, "token").filter(F.col("hub.component") < F.col("component")) \
-        .groupBy("doc_id", F.col("hub.doc_id").alias("hub")).count()
+    shuffled = lambda name: F.xxhash64(name, F.lit(step))
+    largest = F.max(F.struct("members", shuffled("component").alias("order"), "component",
+                             shuffled("doc_id").alias("place"), "doc_id"))
+    some = [pick(F.struct(shuffled("component").alias("order"), "component", "doc_id")) for pick in (F.min, F.max)]
+    hubs = grouped.groupBy("token").agg(largest.alias("main"), *(s.alias(n) for s, n in zip(some, ("low", "high")))) \
+        .filter(F.col("low.component") != F.col("high.component"))
+    other = F.coalesce(*(F.when(F.col(f"{n}.component") != F.col("component"), F.col(f"{n}.doc_id"))
+                         for n in ("main", "low", "high")))
+    named = grouped.join(hubs, "token").groupBy("doc_id", other.alias("hub")).count()
     return named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")) \
         .select(F.col("doc_id").alias("a"), "b")
 
@@ -306,12 +313,30 @@ def link_documents(docs: DataFrame) -> DataFrame:
     prefix_tokens(sets).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    links, grouped = copies, entries.withColumn("component", F.col("doc_id"))
-    for step in range(HUB_ROUNDS):
-        similar(sets, nearest_hubs(grouped)).write.parquet(f"{folder}/near-{step}")
-        links = links.unionByName(spark.read.parquet(f"{folder}/near-{step}"))
-        found = connected_components(links).withColumnRenamed("node", "doc_id")
-        grouped = entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    links, grouped, step = copies, entries.withColumns({"component": F.col("doc_id"), "members": F.lit(1).cast("long")}), 0
+    while True:
+        similar(sets, nearest_hubs(grouped, step)).write.parquet(f"{folder}/near-{step}")
+        near = spark.read.parquet(f"{folder}/near-{step}")
+        links, joined = links.unionByName(near), near.count()
+        if not joined:
+            break
+        # Groups are joined as wholes, so each round works on fewer of them.
+        groups = grouped.select("doc_id", "component").distinct()
+        side = lambda name: groups.select(F.col("doc_id").alias(name), F.col("component").alias(f"group_{name}"))
+        merged = connected_components(near.join(side("a"), "a").join(side("b"), "b")
+                                      .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        merged = merged.select(F.col("component").alias("merged"), F.col("node").alias("component"))
+        groups = groups.join(merged, "component", "left") \
+            .select("doc_id", F.coalesce("merged", "component").alias("component"))
+        sizes_now = groups.groupBy("component").agg(F.count("*").alias("members"))
+        regrouped = grouped.drop("component", "members").join(groups.join(sizes_now, "component"), "doc_id")
+        # Tokens of one group only have nothing left to join.
+        contested = regrouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+            .filter("low < high").select("token")
+        regrouped.join(contested, "token", "left_semi").write.parquet(f"{folder}/grouped-{step}")
+        grouped, step = spark.read.parquet(f"{folder}/grouped-{step}"), step + 1
+        if joined < WORTHWHILE * grouped.select("component").distinct().count():
+            break
     similar(sets, meeting_across(grouped, sets, folder)).write.parquet(f"{folder}/far")
     links = links.unionByName(spark.read.parquet(f"{folder}/far"))
     found = connected_components(links).withColumnRenamed("node", "doc_id")
