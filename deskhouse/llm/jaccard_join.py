@@ -7,8 +7,7 @@ and is done. Tokens are ordered from rare to frequent. The first tokens of two
 similar sets have several in common, if these prefixes are long enough.
 
 Large groups of near copies are joined first: every document is compared with
-the one document that most of its prefix tokens name. This is repeated, each
-time with other documents named, while it goes on joining groups. What is left are tokens
+the one document that most of its prefix tokens name. What is left are tokens
 whose documents still lie in several groups. The rare of these are indexed one
 by one. The frequent ones fall into classes, whose number grows with the size
 of the set, and are indexed in pairs of one class: prefixes are so long that
@@ -38,7 +37,9 @@ GROUP_TOKENS = 2_000_000
 FREQUENT = 16
 #: A set whose size has this many binary digits has one class of frequent tokens; each further digit doubles them.
 CLASS_BITS = 4
-#: Rounds in which every document is compared with one other go on until one joins fewer than this part of all groups.
+#: Rounds in which every document is compared with one other before all that are left meet.
+HUB_ROUNDS = 1
+#: Further rounds, where they are wanted, end with one that joins fewer than this part of the groups left.
 WORTHWHILE = 0.002
 #: 64-bit words of a set's bitmap.
 BITMAP_WORDS = 16
@@ -232,7 +233,21 @@ def most_common(own: str, other: str) -> Column:
     return F.col(f"known_{own}") - sum(lacking[1:], lacking[0])
 
 
-def nearest_hubs(grouped: DataFrame, step: int) -> DataFrame:
+def nearest_hubs(grouped: DataFrame) -> DataFrame:
+    """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
+
+    A token names the first document of the first group that it occurs in.
+    """
+    own = F.struct("component", "doc_id")
+    hubs = grouped.groupBy("token").agg(F.min(own).alias("hub"), F.max("component").alias("high")) \
+        .filter(F.col("hub.component") < F.col("high")).select("token", "hub")
+    named = grouped.join(hubs, "token").filter(F.col("hub.component") < F.col("component")) \
+        .groupBy("doc_id", F.col("hub.doc_id").alias("hub")).count()
+    return named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")) \
+        .select(F.col("doc_id").alias("a"), "b")
+
+
+def changing_hubs(grouped: DataFrame, step: int) -> DataFrame:
     """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
 
     A token names a document of the largest group that it occurs in, and for the
@@ -252,6 +267,41 @@ def nearest_hubs(grouped: DataFrame, step: int) -> DataFrame:
         .select(F.col("doc_id").alias("a"), "b")
 
 
+def join_more_groups(sets: DataFrame, grouped: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Compare documents with changing hubs while that goes on joining groups.
+
+    Returns ``grouped`` with the new groups, without tokens that only one of
+    them has, and the links found.
+    """
+    spark, links, step = grouped.sparkSession, [], 0
+    sizes = grouped.select("doc_id", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
+    grouped = grouped.join(sizes, "component")
+    while True:
+        similar(sets, changing_hubs(grouped, step)).write.parquet(f"{folder}/more-{step}")
+        near = spark.read.parquet(f"{folder}/more-{step}")
+        joined = near.count()
+        if not joined:
+            return grouped.drop("members"), links
+        links.append(near)
+        # Groups are joined as wholes, so each round works on fewer of them.
+        groups = grouped.select("doc_id", "component").distinct()
+        side = lambda name: groups.select(F.col("doc_id").alias(name), F.col("component").alias(f"group_{name}"))
+        merged = connected_components(near.join(side("a"), "a").join(side("b"), "b")
+                                      .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        merged = merged.select(F.col("component").alias("merged"), F.col("node").alias("component"))
+        groups = groups.join(merged, "component", "left") \
+            .select("doc_id", F.coalesce("merged", "component").alias("component"))
+        sizes_now = groups.groupBy("component").agg(F.count("*").alias("members"))
+        regrouped = grouped.drop("component", "members").join(groups.join(sizes_now, "component"), "doc_id")
+        # Tokens of one group only have nothing left to join.
+        contested = regrouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+            .filter("low < high").select("token")
+        regrouped.join(contested, "token", "left_semi").write.parquet(f"{folder}/grouped-{step}")
+        grouped, step = spark.read.parquet(f"{folder}/grouped-{step}"), step + 1
+        if joined < WORTHWHILE * grouped.select("component").distinct().count():
+            return grouped.drop("members"), links
+
+
 def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Pairs of documents of different groups that share a rare token or two frequent ones of a class.
 
@@ -286,13 +336,15 @@ def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFram
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, more_rounds: bool = False) -> DataFrame:
     """Component of similar documents for every row of ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     reachable by links. Null, empty and wordless texts have no shingles and
     link with nothing. Rows of one id count as separate texts of one document;
     a null id keeps its row and a null component. Other columns are ignored.
+    ``more_rounds`` joins groups for longer before the documents left meet. The
+    result is the same; it pays where ids don't follow the order of copies.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "jaccard")
     set_sizes(docs).write.parquet(f"{folder}/sizes")
@@ -313,30 +365,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     prefix_tokens(sets).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    links, grouped, step = copies, entries.withColumns({"component": F.col("doc_id"), "members": F.lit(1).cast("long")}), 0
-    while True:
-        similar(sets, nearest_hubs(grouped, step)).write.parquet(f"{folder}/near-{step}")
-        near = spark.read.parquet(f"{folder}/near-{step}")
-        links, joined = links.unionByName(near), near.count()
-        if not joined:
-            break
-        # Groups are joined as wholes, so each round works on fewer of them.
-        groups = grouped.select("doc_id", "component").distinct()
-        side = lambda name: groups.select(F.col("doc_id").alias(name), F.col("component").alias(f"group_{name}"))
-        merged = connected_components(near.join(side("a"), "a").join(side("b"), "b")
-                                      .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-        merged = merged.select(F.col("component").alias("merged"), F.col("node").alias("component"))
-        groups = groups.join(merged, "component", "left") \
-            .select("doc_id", F.coalesce("merged", "component").alias("component"))
-        sizes_now = groups.groupBy("component").agg(F.count("*").alias("members"))
-        regrouped = grouped.drop("component", "members").join(groups.join(sizes_now, "component"), "doc_id")
-        # Tokens of one group only have nothing left to join.
-        contested = regrouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .filter("low < high").select("token")
-        regrouped.join(contested, "token", "left_semi").write.parquet(f"{folder}/grouped-{step}")
-        grouped, step = spark.read.parquet(f"{folder}/grouped-{step}"), step + 1
-        if joined < WORTHWHILE * grouped.select("component").distinct().count():
-            break
+    links, grouped = copies, entries.withColumn("component", F.col("doc_id"))
+    for step in range(HUB_ROUNDS):
+        similar(sets, nearest_hubs(grouped)).write.parquet(f"{folder}/near-{step}")
+        links = links.unionByName(spark.read.parquet(f"{folder}/near-{step}"))
+        found = connected_components(links).withColumnRenamed("node", "doc_id")
+        grouped = entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    if more_rounds:
+        grouped, more = join_more_groups(sets, grouped, folder)
+        for near in more:
+            links = links.unionByName(near)
     similar(sets, meeting_across(grouped, sets, folder)).write.parquet(f"{folder}/far")
     links = links.unionByName(spark.read.parquet(f"{folder}/far"))
     found = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -358,7 +396,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "copies")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = link_documents(rows.select(F.col("_row").alias("doc_id"), "text")) \
+    groups = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), more_rounds=True) \
         .select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
