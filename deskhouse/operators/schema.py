@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskhouse.functions.coerce import format_utc
 from deskhouse.functions.json_values import split_path
 from deskhouse.plans.mappings import SCD2_COLUMNS, TableSpec
 
@@ -90,3 +94,46 @@ def align(df: DataFrame, target: T.StructType, tenant_id: str | None = None) ->
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+SOURCE = ["tenant_id", "service", "endpoint"]
+
+
+def batch_fields(records: DataFrame) -> DataFrame:
+    """The top-level fields of each batch: the records of a source fetched on one UTC day.
+
+    One row per batch and field, and one with a null field for a batch whose
+    records are all empty. ``records`` has ``record_map`` and ``fetched_at``;
+    those without a fetch time belong to no batch.
+    """
+    return (records.filter(F.col("fetched_at").isNotNull())
+            .select(*SOURCE, F.to_date(format_utc(F.col("fetched_at"), "yyyy-MM-dd")).alias("day"),
+                    F.explode_outer(F.map_keys("record_map")).alias("field"))
+            .distinct())
+
+
+def field_changes(fields: DataFrame) -> DataFrame:
+    """Fields that a batch has and the one before it lacks (``appeared``), or the reverse (``vanished``).
+
+    ``fields`` holds the ``batch_fields`` of all batches, repeats allowed. The
+    batch before is the source's last earlier day with records.
+    """
+    fields = fields.distinct()
+    days = Window.partitionBy(*SOURCE).orderBy("day")
+    batches = fields.select(*SOURCE, "day").distinct().select(
+        *[F.col(c).alias(f"_{c}") for c in [*SOURCE, "day"]],
+        F.lag("day").over(days).alias("_before"), F.lead("day").over(days).alias("_after"))
+    of_field = Window.partitionBy(*SOURCE, "field").orderBy("day")
+    held = fields.filter(F.col("field").isNotNull()).select(
+        "*", F.lag("day").over(of_field).alias("held_before"), F.lead("day").over(of_field).alias("held_after"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*SOURCE, "day"]])
+
+    def change(here: Column, batch: str, previous: str, name: str) -> Column:
+        return F.when(here, F.struct(F.col(batch).alias("batch_day"), F.col(previous).alias("previous_day"),
+                                     F.lit(name).alias("change")))
+
+    appeared = F.col("_before").isNotNull() & ~F.col("held_before").eqNullSafe(F.col("_before"))
+    vanished = F.col("_after").isNotNull() & ~F.col("held_after").eqNullSafe(F.col("_after"))
+    found = held.join(batches, same).select(*SOURCE, "field", F.explode(F.array_compact(F.array(
+        change(appeared, "day", "_before", "appeared"), change(vanished, "_after", "day", "vanished")))).alias("c"))
+    return found.select(*SOURCE, "c.batch_day", "c.previous_day", "field", "c.change")

@@ -278,6 +278,18 @@ def flatten_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_ops.flatten(Lake(spark, source_dir).table("cw_ticket_records"))
 
 
+def schema_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The batch in which each field appeared in, or vanished from, a source's page records.
+
+    The field list of every batch is kept under ``root``. Lists kept there by
+    earlier runs take part, so new batches are compared with those before them.
+    """
+    root = root or new_workspace(spark, "batch-fields")
+    fields = schema_ops.batch_fields(_wh(spark, source_dir).page_records())
+    fields.write.mode("append").parquet(root)
+    return schema_ops.field_changes(spark.read.schema(fields.schema).parquet(root))
+
+
 def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw fields the mapping lacks (added) and mapped fields never present (missing)."""
     wh = _wh(spark, source_dir)

@@ -13,6 +13,7 @@ pruning.
 from __future__ import annotations
 
 from datetime import datetime
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ class Warehouse:
         self.workspace = workspace or new_workspace(spark, "warehouse")
         self.run_time = run_time or datetime.now().astimezone()
         self._memo: dict[str, DataFrame] = {}
+        self._locks: dict[str, RLock] = {}
 
     @classmethod
     def shared(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -100,9 +102,10 @@ class Warehouse:
         return "/".join([self.workspace.rstrip("/"), *parts])
 
     def _once(self, name: str, build) -> DataFrame:
-        if name not in self._memo:
-            self._memo[name] = build()
-        return self._memo[name]
+        with self._locks.setdefault(name, RLock()):
+            if name not in self._memo:
+                self._memo[name] = build()
+            return self._memo[name]
 
     def _read_back(self, written: DataFrame, path: str) -> DataFrame:
         """The written table with the columns it had, so tenants named by digits stay text and empty tables read."""
@@ -119,8 +122,16 @@ class Warehouse:
         return df.join(enabled, ["tenant_id", "service"], "left_semi")
 
     def page_records(self) -> DataFrame:
-        """Records of all successful recorded pages, parsed once (``record`` text and ``record_map``)."""
-        return self._once("page_records", lambda: unwrap_pages(self._enabled(self.lake.table("api_pages"))))
+        """Records of all successful recorded pages (``record`` text and ``record_map``), parsed and written once.
+
+        They lie sorted by service and endpoint, so a mapping reads little but its own endpoint's.
+        """
+        def build():
+            records = unwrap_pages(self._enabled(self.lake.table("api_pages")))
+            path = self._path("page_records")
+            records.sortWithinPartitions("service", "endpoint").write.parquet(path)
+            return self.spark.read.schema(records.schema).parquet(path)
+        return self._once("page_records", build)
 
     def landed(self, table: str) -> DataFrame:
         return self._enabled(self.lake.table(LANDED_TABLES[table]))

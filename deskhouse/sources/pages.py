@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskhouse.functions.coerce import format_utc
 from deskhouse.functions.json_values import parse_object
 from deskhouse.plans.mappings import DATA_CLASS, ENDPOINT_TABLES
+from deskhouse.session import new_workspace
 
 PAGES_PER_FILE = 25
 
@@ -78,18 +79,43 @@ def landed_records(pages: DataFrame) -> DataFrame:
         "tenant_id", "service", "endpoint", "canonical_table", "fetched_at", "page_number", "position", "record")
 
 
+def number_page_blocks(records: DataFrame) -> DataFrame:
+    """Add ``page_block``: the place of each record's page among its tenant, service and table's, in blocks of 25.
+
+    Pages are numbered in fetch order without gaps, over all fetches; a page
+    stored twice keeps one number. The records are written once in ranges of
+    that order. Each range numbers its own pages, from the sum of the page
+    counts of the ranges before it, so no task sees a whole endpoint.
+    """
+    spark = records.sparkSession
+    group, page = ["tenant_id", "service", "canonical_table"], ["fetched_at", "page_number", "endpoint"]
+    path = new_workspace(spark, "fetch-order")
+    ranged = records.repartitionByRange(*group, *page).withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (ranged.select("_range", *group, *page).distinct().groupBy("_range", *group).agg(F.count("*").alias("_n"))
+              .select(F.col("_range").alias("_r"), *[F.col(c).alias(f"_{c}") for c in group],
+                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    same = F.col("_range") == F.col("_r")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    place = F.dense_rank().over(Window.partitionBy("_range", *group).orderBy(*page))
+    return (ranged.withColumn("_place", place).join(counts, same)
+            .withColumn("page_block", F.floor((F.col("_before") + F.col("_place") - 1) / PAGES_PER_FILE).cast("int"))
+            .select(*records.columns, "page_block"))
+
+
 def write_raw_layer(records: DataFrame, root: str) -> DataFrame:
     """Append records under ``tenant_id=/service=/table=/page_block=``.
 
-    A new file starts every ``PAGES_PER_FILE`` pages: the page block is a
-    partition column and each block is written by one task. Returns the
-    records landed per tenant and endpoint, counted from the written files.
+    A new file starts every ``PAGES_PER_FILE`` pages in fetch order: the page
+    block is a partition column and each block is written by one task. Returns
+    the records landed per tenant and endpoint, counted from the written files.
     """
-    staged = (records
-              .withColumn("table", F.col("canonical_table"))
-              .withColumn("page_block", F.floor((F.col("page_number") - 1) / PAGES_PER_FILE).cast("int")))
+    staged = number_page_blocks(records).withColumn("table", F.col("canonical_table"))
     (staged.repartition("tenant_id", "service", "table", "page_block")
-     .sortWithinPartitions("fetched_at", "page_number", "position")
+     .sortWithinPartitions("tenant_id", "service", "table", "page_block", "fetched_at", "page_number", "position")
      .write.mode("append").partitionBy("tenant_id", "service", "table", "page_block").parquet(root))
     landed = records.sparkSession.read.parquet(root)
     return landed.groupBy("tenant_id", "endpoint").agg(F.count(F.lit(1)).alias("records"))
