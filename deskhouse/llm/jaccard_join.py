@@ -7,8 +7,9 @@ and is done. Tokens are ordered from rare to frequent. The first tokens of two
 similar sets have several in common, if these prefixes are long enough.
 
 Large groups of near copies are joined first: every document is compared with
-the one document that most of its prefix tokens name. What is left are tokens
-whose documents still lie in several groups. The rare of these are indexed one
+the one document that most of its prefix tokens name, the most typical one that
+has them. In a group of copies that is the text they were made from, whatever
+its id. What is left are tokens whose documents still lie in several groups. The rare of these are indexed one
 by one. The frequent ones fall into classes, whose number grows with the size
 of the set, and are indexed in pairs of one class: prefixes are so long that
 two similar sets share such a pair. Documents that meet in this index across
@@ -39,8 +40,6 @@ FREQUENT = 16
 CLASS_BITS = 4
 #: Rounds in which every document is compared with one other before all that are left meet.
 HUB_ROUNDS = 1
-#: Further rounds, where they are wanted, end with one that joins fewer than this part of the groups left.
-WORTHWHILE = 0.002
 #: 64-bit words of a set's bitmap.
 BITMAP_WORDS = 16
 
@@ -140,7 +139,10 @@ def packed_tokens(docs: DataFrame, groups: int) -> DataFrame:
 
 
 def _repeated(key: tuple, table: pa.Table) -> pa.Table:
-    """For each set of a group of tokens, those that other sets have too, with their counts."""
+    """For each set of a group of tokens, those that other sets have too, with their counts.
+
+    ``weight`` sums the logarithms of these counts.
+    """
     keys, tokens, owners, offset = [], [], [], 0
     for k, t, o in zip(*(table.column(c).to_pylist() for c in ("keys", "tokens", "owners"))):
         keys.append(np.frombuffer(k, np.int64))
@@ -158,20 +160,24 @@ def _repeated(key: tuple, table: pa.Table) -> pa.Table:
     used, starts = np.unique(owners[keep], return_index=True)
     full = (np.int64(key[0].as_py()) << np.int64(32)) | tokens[keep].astype(np.int64)
     lists = lambda v, kind: pa.ListArray.from_arrays(pa.array(np.append(starts, len(keep)), pa.int32()), pa.array(v, kind))
-    return pa.table({"set_key": keys[used], "counts": lists(counts[places[keep]].astype(np.int32), pa.int32()),
+    weight = np.add.reduceat(np.log2(counts[places[keep]]), starts) if len(keep) else np.zeros(0)
+    return pa.table({"set_key": keys[used], "weight": weight, "counts": lists(counts[places[keep]].astype(np.int32), pa.int32()),
                      "tokens": lists(full, pa.int64())})
 
 
 def shared_tokens(docs: DataFrame, first: DataFrame, groups: int) -> DataFrame:
     """Sets that may have a partner: ``doc_id``, ``size`` and ``tokens``, those of several sets, rare first.
 
-    ``first`` names the document and the size of every ``set_key``.
+    ``typical`` is high if many sets have the tokens of this one. ``first`` names
+    the document and the size of every ``set_key``.
     """
     parts = packed_tokens(docs, groups).groupBy("part").applyInArrow(
-        _repeated, "set_key long, counts array<int>, tokens array<long>")
-    whole = parts.groupBy("set_key").agg(F.flatten(F.collect_list(F.arrays_zip("counts", "tokens"))).alias("pairs"))
+        _repeated, "set_key long, weight double, counts array<int>, tokens array<long>")
+    whole = parts.groupBy("set_key").agg(
+        F.sum("weight").alias("weight"), F.flatten(F.collect_list(F.arrays_zip("counts", "tokens"))).alias("pairs"))
     return whole.join(first, "set_key").filter(100 * F.size("pairs") >= PERCENT * F.col("size")) \
-        .select("doc_id", "size", F.transform(F.sort_array("pairs"), lambda p: p["tokens"]).alias("tokens"))
+        .select("doc_id", "size", (F.col("weight") / F.col("size")).alias("typical"),
+                F.transform(F.sort_array("pairs"), lambda p: p["tokens"]).alias("tokens"))
 
 
 def _classes(size: Column) -> Column:
@@ -185,7 +191,7 @@ def _least_partner(size: Column) -> Column:
 
 
 def prefix_tokens(sets: DataFrame) -> DataFrame:
-    """The first tokens of every set, as ``doc_id``, ``size``, ``token`` and ``most``.
+    """The first tokens of every set, as ``doc_id``, ``size``, ``typical``, ``token`` and ``most``.
 
     Two similar sets share one token more there than they have classes, so two
     of these are in the same class. Tokens that a document has alone come first
@@ -195,8 +201,9 @@ def prefix_tokens(sets: DataFrame) -> DataFrame:
     classes = _classes(F.col("size"))
     length = F.size("tokens") - _least_partner(F.col("size")) + classes + 1
     first = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
-    return sets.select("doc_id", "size", F.size("tokens").alias("known"), F.posexplode(first).alias("place", "token")) \
-        .select("doc_id", "size", "token",
+    return sets.select("doc_id", "size", "typical", F.size("tokens").alias("known"),
+                       F.posexplode(first).alias("place", "token")) \
+        .select("doc_id", "size", "typical", "token",
                 F.least("known", (F.col("known") - F.col("place") + classes).cast("int")).alias("most"))
 
 
@@ -236,72 +243,17 @@ def most_common(own: str, other: str) -> Column:
 def nearest_hubs(grouped: DataFrame) -> DataFrame:
     """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
 
-    A token names the first document of the first group that it occurs in.
+    A token names the most typical document that it occurs in.
     """
-    own = F.struct("component", "doc_id")
-    hubs = grouped.groupBy("token").agg(F.min(own).alias("hub"), F.max("component").alias("high")) \
-        .filter(F.col("hub.component") < F.col("high")).select("token", "hub")
-    named = grouped.join(hubs, "token").filter(F.col("hub.component") < F.col("component")) \
+    hubs = grouped.groupBy("token").agg(F.max(F.struct("typical", "doc_id", "component")).alias("hub"),
+                                        F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter("low < high").select("token", "hub")
+    named = grouped.join(hubs, "token").filter(F.col("hub.component") != F.col("component")) \
         .groupBy("doc_id", F.col("hub.doc_id").alias("hub")).count()
-    return named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")) \
-        .select(F.col("doc_id").alias("a"), "b")
-
-
-def changing_hubs(grouped: DataFrame, step: int) -> DataFrame:
-    """For each document the one of another group that most of its tokens name, as pairs ``a`` and ``b``.
-
-    A token names a document of the largest group that it occurs in, and for the
-    documents of this group one of some other. Which documents these are, and
-    which of equally large groups, changes with ``step``.
-    """
-    shuffled = lambda name: F.xxhash64(name, F.lit(step))
-    largest = F.max(F.struct("members", shuffled("component").alias("order"), "component",
-                             shuffled("doc_id").alias("place"), "doc_id"))
-    some = [pick(F.struct(shuffled("component").alias("order"), "component", "doc_id")) for pick in (F.min, F.max)]
-    hubs = grouped.groupBy("token").agg(largest.alias("main"), *(s.alias(n) for s, n in zip(some, ("low", "high")))) \
-        .filter(F.col("low.component") != F.col("high.component"))
-    other = F.coalesce(*(F.when(F.col(f"{n}.component") != F.col("component"), F.col(f"{n}.doc_id"))
-                         for n in ("main", "low", "high")))
-    named = grouped.join(hubs, "token").groupBy("doc_id", other.alias("hub")).count()
-    return named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")) \
+    return named.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", "hub")).alias("b")) \
         .select(F.col("doc_id").alias("a"), "b")
 
 
-def join_more_groups(sets: DataFrame, grouped: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Compare documents with changing hubs while that goes on joining groups.
-
-    Returns ``grouped`` with the new groups, without tokens that only one of
-    them has, and the links found.
-    """
-    spark, links, step = grouped.sparkSession, [], 0
-    sizes = grouped.select("doc_id", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
-    grouped = grouped.join(sizes, "component")
-    while True:
-        similar(sets, changing_hubs(grouped, step)).write.parquet(f"{folder}/more-{step}")
-        near = spark.read.parquet(f"{folder}/more-{step}")
-        joined = near.count()
-        if not joined:
-            return grouped.drop("members"), links
-        links.append(near)
-        # Groups are joined as wholes, so each round works on fewer of them.
-        groups = grouped.select("doc_id", "component").distinct()
-        side = lambda name: groups.select(F.col("doc_id").alias(name), F.col("component").alias(f"group_{name}"))
-        merged = connected_components(near.join(side("a"), "a").join(side("b"), "b")
-                                      .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-        merged = merged.select(F.col("component").alias("merged"), F.col("node").alias("component"))
-        groups = groups.join(merged, "component", "left") \
-            .select("doc_id", F.coalesce("merged", "component").alias("component"))
-        sizes_now = groups.groupBy("component").agg(F.count("*").alias("members"))
-        regrouped = grouped.drop("component", "members").join(groups.join(sizes_now, "component"), "doc_id")
-        # Tokens of one group only have nothing left to join.
-        contested = regrouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .filter("low < high").select("token")
-        regrouped.join(contested, "token", "left_semi").write.parquet(f"{folder}/grouped-{step}")
-        grouped, step = spark.read.parquet(f"{folder}/grouped-{step}"), step + 1
-        if joined < WORTHWHILE * grouped.select("component").distinct().count():
-            return grouped.drop("members"), links
-
-
 def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Pairs of documents of different groups that share a rare token or two frequent ones of a class.
 
@@ -330,21 +282,22 @@ def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFram
                    for s in "ab")
     # Similar sets share at least this part of their summed sizes.
     enough = lambda common: (100 + PERCENT) * common >= PERCENT * (F.col("size_a") + F.col("size_b"))
-    return left.join(right, "token").filter((F.col("component_a") < F.col("component_b"))
+    # The smaller set of a pair must share more of itself, so fewer of its tokens can be the first in common.
+    left = left.filter((100 + PERCENT) * F.col("most_a") >= 2 * PERCENT * F.col("size_a"))
+    ordered = F.struct("size_a", "doc_id_a") < F.struct("size_b", "doc_id_b")
+    return left.join(right, "token").filter((F.col("component_a") != F.col("component_b")) & ordered
                                             & enough(F.least("most_a", "most_b"))
                                             & enough(most_common("a", "b")) & enough(most_common("b", "a"))) \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
-def link_documents(docs: DataFrame, more_rounds: bool = False) -> DataFrame:
+def link_documents(docs: DataFrame) -> DataFrame:
     """Component of similar documents for every row of ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
     reachable by links. Null, empty and wordless texts have no shingles and
     link with nothing. Rows of one id count as separate texts of one document;
     a null id keeps its row and a null component. Other columns are ignored.
-    ``more_rounds`` joins groups for longer before the documents left meet. The
-    result is the same; it pays where ids don't follow the order of copies.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "jaccard")
     set_sizes(docs).write.parquet(f"{folder}/sizes")
@@ -371,10 +324,6 @@ def link_documents(docs: DataFrame, more_rounds: bool = False) -> DataFrame:
         links = links.unionByName(spark.read.parquet(f"{folder}/near-{step}"))
         found = connected_components(links).withColumnRenamed("node", "doc_id")
         grouped = entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    if more_rounds:
-        grouped, more = join_more_groups(sets, grouped, folder)
-        for near in more:
-            links = links.unionByName(near)
     similar(sets, meeting_across(grouped, sets, folder)).write.parquet(f"{folder}/far")
     links = links.unionByName(spark.read.parquet(f"{folder}/far"))
     found = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -396,7 +345,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "copies")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), more_rounds=True) \
+    groups = link_documents(rows.select(F.col("_row").alias("doc_id"), "text")) \
         .select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
