@@ -217,7 +217,7 @@ def similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def token_bitmaps(sets: DataFrame) -> DataFrame:
-    """``doc_id``, ``known``, the number of tokens, and ``bits``, a bitmap of their hashes, of every set."""
+    """``doc_id``, ``bits``, a bitmap of the tokens' hashes, and ``spare``, tokens beyond its set bits, of every set."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(1)
@@ -228,16 +228,15 @@ def token_bitmaps(sets: DataFrame) -> DataFrame:
             words = np.packbits(marks, axis=1).view(np.int64)
             ends = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * BITMAP_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(known, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(words.ravel()))],
-                ["doc_id", "known", "bits"])
-    return sets.select("doc_id", "tokens").mapInArrow(mark, "doc_id long, known int, bits array<long>")
+                [batch.column(0), pa.array(known - marks.sum(1), pa.int32()), pa.ListArray.from_arrays(ends, pa.array(words.ravel()))],
+                ["doc_id", "spare", "bits"])
+    return sets.select("doc_id", "tokens").mapInArrow(mark, "doc_id long, spare int, bits array<long>")
 
 
-def most_common(own: str, other: str) -> Column:
-    """The most tokens that set ``own`` can share with ``other``: all but one for every bit that the other lacks."""
-    lacking = [F.bit_count(F.col(f"bits_{own}")[i].bitwiseAND(F.bitwise_not(F.col(f"bits_{other}")[i])))
-               for i in range(BITMAP_WORDS)]
-    return F.col(f"known_{own}") - sum(lacking[1:], lacking[0])
+def most_common() -> Column:
+    """The most tokens that the sets of a pair can share: one for each common bit, and those that share bits."""
+    common = [F.bit_count(F.get("bits_a", F.lit(i)).bitwiseAND(F.get("bits_b", F.lit(i)))) for i in range(BITMAP_WORDS)]
+    return F.least("spare_a", "spare_b") + sum(common[1:], common[0])
 
 
 def nearest_hubs(grouped: DataFrame) -> DataFrame:
@@ -278,7 +277,7 @@ def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFram
     index = contested.filter("not frequent").select(*document, "token", "most") \
         .unionByName(many.select(*document, F.inline(two)))
     index = index.join(token_bitmaps(sets.join(contested.select("doc_id").distinct(), "doc_id", "left_semi")), "doc_id")
-    left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in [*document, "most", "known", "bits"]))
+    left, right = (index.select("token", *(F.col(c).alias(f"{c}_{s}") for c in [*document, "most", "spare", "bits"]))
                    for s in "ab")
     # Similar sets share at least this part of their summed sizes.
     enough = lambda common: (100 + PERCENT) * common >= PERCENT * (F.col("size_a") + F.col("size_b"))
@@ -287,7 +286,7 @@ def meeting_across(grouped: DataFrame, sets: DataFrame, folder: str) -> DataFram
     ordered = F.struct("size_a", "doc_id_a") < F.struct("size_b", "doc_id_b")
     return left.join(right, "token").filter((F.col("component_a") != F.col("component_b")) & ordered
                                             & enough(F.least("most_a", "most_b"))
-                                            & enough(most_common("a", "b")) & enough(most_common("b", "a"))) \
+                                            & enough(most_common())) \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
