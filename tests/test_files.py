@@ -5,7 +5,7 @@ import os
 from pyspark.sql import types as T
 
 from deskhouse.operators.schema import align
-from deskhouse.sources.files import json_scan, read_raw_files, write_bodies_as_json
+from deskhouse.sources.files import json_scan, read_raw_files, scan, write_bodies_as_json
 
 
 def test_raw_files_take_tenant_from_path_and_skip_unreadable(spark, tmp_path):
@@ -35,3 +35,11 @@ def test_json_files_hold_few_pages_of_many_fetches(spark, tmp_path):
     write_bodies_as_json(pages, str(tmp_path / "json"))
     records = [r.records for r in json_scan(spark, [str(tmp_path / "json")]).collect()]
     assert sum(records) == 120 and max(records) <= 25
+
+
+def test_nan_in_json_is_null_but_stays_in_strings(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"hours": NaN, "name": "NaN", "note": "say \\": NaN, NaN"}, {"hours": 1.5}]')
+    (tmp_path / "b.json").write_text('{"hours":NaN,"rates":[NaN, 2]}')
+    found = {(r.source_file[-6:], r.position): r.record_map for r in scan(spark, str(tmp_path)).collect()}
+    assert found == {("a.json", 1): {"hours": None, "name": "NaN", "note": 'say ": NaN, NaN'},
+                     ("a.json", 2): {"hours": "1.5"}, ("b.json", 1): {"hours": None, "rates": "[null,2]"}}
