@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskhouse.llm.columns import beside_others
 from deskhouse.llm.components import connected_components
 from deskhouse.session import new_workspace
 
@@ -339,8 +340,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of each group of near copies, that with the smallest id, null last, as it was.
 
     Rows count by themselves, whether their ids are null, repeated or unique.
-    They are numbered in a written table, so that the numbers stay the same.
+    They are numbered in a written table, so that the numbers stay the same. Texts
+    without words all stay. Other columns may have any names.
     """
+    return beside_others(docs, ["doc_id", "text"], _first_rows)
+
+
+def _first_rows(docs: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "copies")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskhouse.llm.columns import beside_others
 from deskhouse.session import new_workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -248,10 +249,16 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
 
 
 def mixed_documents(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """The drawn documents, repeated as often as drawn, one task and random order per shard."""
-    mixed = mix_documents(docs, levels=levels).withColumn("_draw", F.explode("draws"))
-    return mixed.repartition(2 ** levels, "_draw.shard").sortWithinPartitions("_draw.shard", "_draw.position") \
-        .select(*docs.columns)
+    """The drawn documents, repeated as often as drawn, one task and random order per shard.
+
+    Their columns stay as they were, whatever their names. Equal rows are drawn
+    together, a null source is one of its own, and an empty table stays empty.
+    """
+    def draw(plain: DataFrame) -> DataFrame:
+        mixed = mix_documents(plain, levels=levels).withColumn("_draw", F.explode("draws"))
+        return mixed.repartition(2 ** levels, "_draw.shard").sortWithinPartitions("_draw.shard", "_draw.position")
+
+    return beside_others(docs, ["doc_id", "source", "text"], draw)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

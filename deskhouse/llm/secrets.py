@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskhouse.llm.columns import beside_others
+
 #: Patterns by kind. A match counts if the named group is at least so long.
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]{14,}", 0, 18), "hex": ("[0-9a-f]{16,}", 0, 16)}
@@ -165,7 +167,11 @@ def scan_secrets(docs: DataFrame, model: list[float], text_col: str = "text") ->
 
 
 def redact_secrets(docs: DataFrame, model: list[float], text_col: str = "text") -> DataFrame:
-    """Replace every secret in the texts by a placeholder; overlapping spans become one."""
+    """Replace every secret in the texts by a placeholder; overlapping spans become one.
+
+    All rows stay, repeated ones too, null and empty texts as they are, and all
+    other columns, whatever their names.
+    """
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -176,8 +182,8 @@ def redact_secrets(docs: DataFrame, model: list[float], text_col: str = "text")
 
     clean = F.aggregate("secrets", start, step, lambda state: F.concat(
         state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    return scan_secrets(docs, model, text_col) \
-        .withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    return beside_others(docs, [text_col], lambda texts: scan_secrets(texts, model, text_col)
+                         .withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets"))
 
 
 def _joined(spans: Column) -> Column:

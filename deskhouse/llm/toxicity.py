@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskhouse.llm.columns import beside_others
 from deskhouse.session import new_workspace
 
 # Letters of other scripts, digits and signs that are written for Latin letters.
@@ -247,7 +248,11 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents whose score stays below the limit, with their columns as they were."""
-    if "score" in docs.columns:
-        raise ValueError("documents have a column named score; rename it first")
-    return score_toxicity(docs, fit(spark, docs, labels)).filter(F.col("score") < TOXIC_SCORE).drop("score")
+    """Documents whose score stays below the limit, with their columns as they were, whatever their names.
+
+    Null and empty texts stay, and so does every one of repeated clean rows. An
+    empty table stays empty, and without labels nothing is dropped.
+    """
+    lexicon = fit(spark, docs, labels)
+    return beside_others(docs, ["text"], lambda texts: score_toxicity(texts, lexicon)
+                         .filter(F.col("score") < TOXIC_SCORE).drop("score"))
