@@ -28,7 +28,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets by a placeholder; every document stays."""
     clean = secrets.redact_secrets(docs, secrets.train(secrets.labelled_tokens(docs)))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
