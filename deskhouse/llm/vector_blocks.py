@@ -84,7 +84,9 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, slots: int, search: Ca
     asked = pack(queries.repartition(max(1, slots // 4)), QUERY_ROWS, carried) \
         .select("size", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"), "carried",
                 F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    pairs = vectors.drop("carried").repartition(slots, "slot").join(asked.repartition(slots, "slot"), ["slot", "size"])
+    # The copies of the queries outgrow every estimate, so a broadcast of them could fill the driver.
+    pairs = vectors.drop("carried").repartition(slots, "slot") \
+        .join(asked.repartition(slots, "slot").hint("merge"), ["slot", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskhouse.llm import collision_search, exact_topk
-from deskhouse.llm.vector_blocks import distinct_vectors
+from deskhouse.llm.vector_blocks import distinct_vectors, search_blocks, vector_blocks
 
 SCHEMA = "vec_id long, embedding array<float>, vector string"
 
@@ -57,3 +57,12 @@ def test_collision_search_recall(spark):
     got = _found(collision_search.search(spark, vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=20))
     want = _brute({i: np.array(p) for i, p, _ in rows}, range(0, 6000, 100), 20)
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
+
+
+def test_copied_queries_are_not_broadcast(spark, tmp_path):
+    vectors = distinct_vectors(spark.createDataFrame(_rows(50), SCHEMA), "vec_id", "embedding", zero_too=False)
+    vectors.write.parquet(f"{tmp_path}/queries")
+    vector_blocks(vectors, 40).write.parquet(f"{tmp_path}/blocks")
+    found = search_blocks(spark.read.parquet(f"{tmp_path}/blocks"), spark.read.parquet(f"{tmp_path}/queries"), 40,
+                          lambda ids, *_: [ids], "vec_id long")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
