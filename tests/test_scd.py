@@ -174,3 +174,16 @@ def test_upsert_equals_full_load(spark):
                                                                   ("4", "skip")}
     full = newest_per_key_type1(df)
     assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
+
+
+def test_history_of_landed_moves_no_content_before_the_end(spark):
+    at = lambda day: datetime(2025, 1, day, tzinfo=timezone.utc)
+    rows = [("t", "1", at(1), landed, "h1", "new", "long text") for landed in (at(5), at(5), None)] + \
+           [("t", "1", at(2), at(6), "h2", "new", "other text"), ("t", "1", at(3), at(7), "h3", "done", None),
+            ("t", "2", at(1), None, "h4", None, "text"), ("t", "2", None, at(1), "h5", "new", "text")]
+    log = spark.createDataFrame(rows, "tenant_id string, id string, last_updated timestamp, landed_at timestamp, "
+                                      "record_hash string, status string, description string")
+    assert "description" not in scd.landed_versions(log, ["status"]).columns
+    plain = scd.version_history(scd.dedup_replays_latest_landed(log), ["status"])
+    found = scd.history_of_landed(log, ["status"]).select(*plain.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect())) and found.count() == 3
