@@ -1,8 +1,9 @@
 """Physical plan checks: pushdown, partial limits, no Python UDFs, no cartesian products."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from deskhouse.plans import ingest, reports, telemetry
+from deskhouse.plans import ingest, reports, telemetry, warehouse
 
 
 def _plan(df):
@@ -33,3 +34,10 @@ def test_reports_read_only_needed_columns(spark, sf_small):
     plan = _plan(reports.ticket_status_now(spark, sf_small))
     schema = plan[plan.index("ReadSchema: struct<"):].split(">")[0]
     assert "description" not in schema and "status" in schema
+
+
+def test_canonical_rows_are_written_where_they_were_mapped(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr("'t' tenant_id", "'b' batch_id", "id", "spark_partition_id() part")
+    warehouse.write_canonical(rows, str(tmp_path / "rows"), by_batch=False)
+    files = spark.read.parquet(str(tmp_path / "rows")).groupBy(F.input_file_name()).agg(F.count_distinct("part").alias("n"))
+    assert [r.n for r in files.collect()] == [1, 1, 1, 1]
