@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskhouse.plans import ingest, reports, telemetry, warehouse
+from deskhouse.sources.lake import Lake
 
 
 def _plan(df):
@@ -36,6 +37,11 @@ def test_reports_read_only_needed_columns(spark, sf_small):
     assert "description" not in schema and "status" in schema
 
 
+def test_pages_are_sorted_before_their_records_are_parsed(spark, sf_small):
+    plan = _plan(warehouse.records_by_endpoint(Lake(spark, sf_small).table("api_pages")))
+    assert 0 < plan.index("Generate") < plan.index("Sort [service")
+
+
 def test_canonical_rows_are_written_where_they_were_mapped(spark, tmp_path):
     rows = spark.range(0, 40, 1, 4).selectExpr("'t' tenant_id", "'b' batch_id", "id", "spark_partition_id() part")
     warehouse.write_canonical(rows, str(tmp_path / "rows"), by_batch=False)
