@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskhouse.operators import scd
-from deskhouse.operators.scd import KEY
+from deskhouse.operators.dedup import whole_rows
+from deskhouse.operators.scd import KEY, VALIDITY
 from deskhouse.plans.mappings import SPECS
 from deskhouse.plans.warehouse import change_columns
 from deskhouse.sources.lake import SCHEMAS
@@ -81,13 +82,14 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     rows = map_batch(batch, "tickets").filter(F.size("missing") == 0).drop("missing") \
         .withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int"))
     path = f"{root}/changelog/batch={batch_id}"
-    rows.repartitionByRange("bucket", *KEY, "last_updated").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
     keys = spark.read.schema(rows.schema).parquet(path).select("bucket", *KEY).distinct()
     # There are no more of these than buckets.
     touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
     changelog = spark.read.schema(_with(rows.schema, batch=T.LongType())).parquet(f"{root}/changelog") \
-        .filter(F.col("bucket").isin(touched)).join(keys, ["bucket", *KEY], "left_semi").drop("batch", "bucket")
-    rebuilt = scd.version_history(scd.dedup_replays_latest_landed(changelog), change_columns(spec))
+        .filter(F.col("bucket").isin(touched))
+    versions = scd.landed_versions(changelog.join(keys, ["bucket", *KEY], "left_semi"), change_columns(spec))
+    rebuilt = whole_rows(changelog.drop("batch", "bucket"), versions.select("_version", *VALIDITY))
     rebuilt.select(*_serving_schema().names).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
     _publish(spark, root, batch_id, False)
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
