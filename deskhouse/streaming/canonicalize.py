@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.operators import canonical as canon
 from deskhouse.plans.mappings import SPECS
+from deskhouse.session import small_splits
 from deskhouse.sources.lake import SCHEMAS
 
 # Landed raw table of each streamed canonical table, with its source endpoint.
@@ -50,7 +51,7 @@ def start(spark: SparkSession, landing_dir: str, table: str, output: str, checkp
     ``landing_dir`` holds Parquet files of the landed schema of ``table``.
     """
     raw_name = STREAMED[table][0]
-    reader = spark.readStream.schema(SCHEMAS[raw_name])
+    reader = small_splits(spark).readStream.schema(SCHEMAS[raw_name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
