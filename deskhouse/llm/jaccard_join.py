@@ -174,8 +174,11 @@ def shared_tokens(docs: DataFrame, first: DataFrame, groups: int) -> DataFrame:
     """
     parts = packed_tokens(docs, groups).groupBy("part").applyInArrow(
         _repeated, "set_key long, weight double, counts array<int>, tokens array<long>")
+    # Plain arrays are shuffled; paired, each token would take several times the space.
     whole = parts.groupBy("set_key").agg(
-        F.sum("weight").alias("weight"), F.flatten(F.collect_list(F.arrays_zip("counts", "tokens"))).alias("pairs"))
+        F.sum("weight").alias("weight"), F.collect_list(F.struct("counts", "tokens")).alias("parts")) \
+        .withColumn("pairs", F.flatten(F.transform("parts", lambda p: F.arrays_zip(
+            p["counts"].alias("counts"), p["tokens"].alias("tokens")))))
     return whole.join(first, "set_key").filter(100 * F.size("pairs") >= PERCENT * F.col("size")) \
         .select("doc_id", "size", (F.col("weight") / F.col("size")).alias("typical"),
                 F.transform(F.sort_array("pairs"), lambda p: p["tokens"]).alias("tokens"))
@@ -313,9 +316,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .join(first.select("set_key", F.col("doc_id").alias("b")), "set_key").select("a", "b").filter("a != b")
     copies.write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    shared_tokens(docs, first, int(groups)).write.parquet(f"{folder}/sets")
+    shared_tokens(docs, first, int(groups)).write.option("compression", "zstd").parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    prefix_tokens(sets).write.parquet(f"{folder}/entries")
+    prefix_tokens(sets).write.option("compression", "zstd").parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
     links, grouped = copies, entries.withColumn("component", F.col("doc_id"))
