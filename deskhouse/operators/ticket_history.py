@@ -101,7 +101,7 @@ def state_at_event(events: DataFrame, states: DataFrame, keys: list[str], event_
     carried = (both.repartitionByRange(*bounds).withColumn("_piece", F.spark_partition_id())
                .withColumn("_seen", F.last("_state", ignorenulls=True).over(in_piece)))
     path = new_workspace(events.sparkSession, "state-at-event")
-    carried.write.parquet(path)
+    carried.write.option("compression", "zstd").parquet(path)
     log = events.sparkSession.read.schema(carried.schema).parquet(path)
     newest = F.max(F.when(F.col("_kind") == 0, F.struct("_time", "_state")))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
