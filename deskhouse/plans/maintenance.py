@@ -245,7 +245,8 @@ def publish_merge(spark: SparkSession, actions: DataFrame, table: DataFrame, out
     from what was written.
     """
     root = output_dir or new_workspace(spark, "merge-snapshot")
-    table.write.mode("errorifexists").partitionBy("tenant_id").parquet(f"{root}/table")
+    (table.write.mode("errorifexists").option("compression", "zstd").partitionBy("tenant_id")
+     .parquet(f"{root}/table"))
     actions.write.mode("errorifexists").parquet(f"{root}/actions")
     written = spark.read.parquet(f"{root}/actions")
     return written, written.groupBy("action").agg(F.count(F.lit(1)).alias("keys"))
