@@ -113,9 +113,9 @@ def set_sizes(docs: DataFrame) -> DataFrame:
 def packed_tokens(docs: DataFrame, groups: int) -> DataFrame:
     """Tokens of all different sets, dealt to groups by hash and packed per task batch.
 
-    A row holds for one group the ``keys`` of some sets and, for each token,
-    its low 32 bits in ``tokens`` and the place of its set in ``owners``.
-    Equal sets of a batch are packed once.
+    A row holds for one group the ``keys`` of some sets, how many tokens each
+    has there in ``lengths``, and the low 32 bits of these tokens, set by set,
+    in ``tokens``. Equal sets of a batch are packed once.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,41 +129,56 @@ def packed_tokens(docs: DataFrame, groups: int) -> DataFrame:
             bounds = np.searchsorted(part[order], np.arange(groups + 1))
             for g in np.flatnonzero(np.diff(bounds)):
                 own = order[bounds[g]:bounds[g + 1]]
-                used, places = np.unique(owners[own], return_inverse=True)
-                kind = np.uint16 if len(used) < 65536 else np.uint32
+                used, lengths = np.unique(owners[own], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(g)], pa.int64())] + [pa.array([x.tobytes()], pa.binary()) for x in (
-                        keys[used], tokens[own].astype(np.uint32), places.astype(kind))],
-                    ["part", "keys", "tokens", "owners"])
+                        keys[used], lengths.astype(np.min_scalar_type(lengths.max())), tokens[own].astype(np.uint32))],
+                    ["part", "keys", "lengths", "tokens"])
     return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()) \
-        .mapInArrow(deal, "part long, keys binary, tokens binary, owners binary")
+        .mapInArrow(deal, "part long, keys binary, lengths binary, tokens binary")
 
 
 def _repeated(key: tuple, table: pa.Table) -> pa.Table:
     """For each set of a group of tokens, those that other sets have too, with their counts.
 
-    ``weight`` sums the logarithms of these counts.
+    They are packed into ``found`` as 32-bit integers: the group, then each
+    token's low bits and its count.
     """
-    keys, tokens, owners, offset = [], [], [], 0
-    for k, t, o in zip(*(table.column(c).to_pylist() for c in ("keys", "tokens", "owners"))):
+    keys, tokens, lengths = [], [], []
+    for k, n, t in zip(*(table.column(c).to_pylist() for c in ("keys", "lengths", "tokens"))):
         keys.append(np.frombuffer(k, np.int64))
+        lengths.append(np.frombuffer(n, f"u{len(n) // len(keys[-1])}").astype(np.int64))
         tokens.append(np.frombuffer(t, np.uint32))
-        owners.append(np.frombuffer(o, np.uint16 if len(o) == len(t) // 2 else np.uint32).astype(np.int64) + offset)
-        offset += len(keys[-1])
     keys, places = np.unique(np.concatenate(keys), return_inverse=True)
     # Equal sets of different batches are one from here on.
     owned = np.unique(np.concatenate(tokens).astype(np.uint64) << np.uint64(32)
-                      | places[np.concatenate(owners)].astype(np.uint64))
+                      | np.repeat(places.astype(np.uint64), np.concatenate(lengths)))
     tokens, owners = owned >> np.uint64(32), (owned & np.uint64(0xFFFFFFFF)).astype(np.int64)
     _, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     keep = np.flatnonzero(counts[places] > 1)
     keep = keep[np.argsort(owners[keep], kind="stable")]
     used, starts = np.unique(owners[keep], return_index=True)
-    full = (np.int64(key[0].as_py()) << np.int64(32)) | tokens[keep].astype(np.int64)
-    lists = lambda v, kind: pa.ListArray.from_arrays(pa.array(np.append(starts, len(keep)), pa.int32()), pa.array(v, kind))
-    weight = np.add.reduceat(np.log2(counts[places[keep]]), starts) if len(keep) else np.zeros(0)
-    return pa.table({"set_key": keys[used], "weight": weight, "counts": lists(counts[places[keep]].astype(np.int32), pa.int32()),
-                     "tokens": lists(full, pa.int64())})
+    pairs = np.column_stack([tokens[keep].astype(np.uint32), counts[places[keep]].astype(np.uint32)]).ravel()
+    packed = np.insert(pairs, 2 * starts, np.uint32(key[0].as_py()))
+    ends = 4 * (2 * np.append(starts, len(keep)) + np.arange(len(used) + 1))
+    found = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+    return pa.table({"set_key": keys[used], "found": found})
+
+
+def _rare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the tokens of every set and sort them by their counts."""
+    for batch in batches:
+        typical, sets = [], []
+        for size, parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            parts = [np.frombuffer(p, np.uint32).astype(np.int64) for p in parts]
+            tokens = np.concatenate([(p[0] << 32) | p[1::2] for p in parts])
+            counts = np.concatenate([p[2::2] for p in parts])
+            order = np.lexsort((tokens, counts))
+            typical.append(float(np.log2(counts[order]).sum()) / size)
+            sets.append(tokens[order])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(typical, pa.float64()), pa.array(sets, pa.list_(pa.int64()))],
+            ["doc_id", "size", "typical", "tokens"])
 
 
 def shared_tokens(docs: DataFrame, first: DataFrame, groups: int) -> DataFrame:
@@ -172,16 +187,13 @@ def shared_tokens(docs: DataFrame, first: DataFrame, groups: int) -> DataFrame:
     ``typical`` is high if many sets have the tokens of this one. ``first`` names
     the document and the size of every ``set_key``.
     """
-    parts = packed_tokens(docs, groups).groupBy("part").applyInArrow(
-        _repeated, "set_key long, weight double, counts array<int>, tokens array<long>")
-    # Plain arrays are shuffled; paired, each token would take several times the space.
-    whole = parts.groupBy("set_key").agg(
-        F.sum("weight").alias("weight"), F.collect_list(F.struct("counts", "tokens")).alias("parts")) \
-        .withColumn("pairs", F.flatten(F.transform("parts", lambda p: F.arrays_zip(
-            p["counts"].alias("counts"), p["tokens"].alias("tokens")))))
-    return whole.join(first, "set_key").filter(100 * F.size("pairs") >= PERCENT * F.col("size")) \
-        .select("doc_id", "size", (F.col("weight") / F.col("size")).alias("typical"),
-                F.transform(F.sort_array("pairs"), lambda p: p["tokens"]).alias("tokens"))
+    # Most sets have a few such tokens in each of many groups, so what a group returns for a set is kept small.
+    parts = packed_tokens(docs, groups).groupBy("part").applyInArrow(_repeated, "set_key long, found binary")
+    whole = parts.groupBy("set_key").agg(F.collect_list("found").alias("parts"),
+                                         F.sum((F.length("found") - 4) / 8).alias("known"))
+    return whole.join(first, "set_key").filter(100 * F.col("known") >= PERCENT * F.col("size")) \
+        .select("doc_id", "size", "parts") \
+        .mapInArrow(_rare_first, "doc_id long, size long, typical double, tokens array<long>")
 
 
 def _classes(size: Column) -> Column:
